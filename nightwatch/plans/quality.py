@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightwatch.functions.conform import DEFAULT_CUTOFF, parse_number, since, ts_literal, whole_in_range
+from nightwatch.functions.conform import (DEFAULT_CUTOFF, month_key, parse_number, since, ts_literal,
+                                          whole_in_range)
 from nightwatch.operators.stats import seconds_between
 from nightwatch.operators.validate import count_violations
 from nightwatch.plans import builds
@@ -245,3 +246,26 @@ def rejected_rows(a: Archive) -> DataFrame:
 def validate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many kept source rows each validation rule of the load would reject."""
     return rejected_rows(Archive(spark, source_dir))
+
+
+def reconcile_months(event_data: DataFrame, stored_events: DataFrame,
+                     cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Per month: source events, stored events, and ids missing or extra in the store.
+
+    A full outer join of distinct (month, id) pairs from both sides, both
+    shuffled on the same keys, then one aggregate per month.
+    """
+    src = (event_data.where(since(F.col("DTTM"), cutoff))
+           .select(F.col("EVENTID").alias("event_id"), month_key(F.col("DTTM")).alias("yyyymm"))
+           .distinct().withColumn("__src", F.lit(True)))
+    st = stored_events.select("event_id", "yyyymm").withColumn("__st", F.lit(True))
+    st_ids = st.select("yyyymm", "event_id").distinct().withColumn("__st_any", F.lit(True))
+    rows = st.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("stored_events"))
+    both = src.join(st_ids, ["yyyymm", "event_id"], "full")
+    per = both.groupBy("yyyymm").agg(
+        F.count_if(F.col("__src").isNotNull()).alias("source_events"),
+        F.count_if(F.col("__src").isNotNull() & F.col("__st_any").isNull()).alias("missing"),
+        F.count_if(F.col("__src").isNull()).alias("extra"))
+    return per.join(rows, "yyyymm", "left").select(
+        "yyyymm", "source_events", F.coalesce(F.col("stored_events"), F.lit(0)).cast("bigint").alias("stored_events"),
+        "missing", "extra")

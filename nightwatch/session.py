@@ -67,3 +67,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder (not yet created)."""
     root = shared_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its ``FileSystem``, for lock files and existence checks."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
