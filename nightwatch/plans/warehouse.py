@@ -277,7 +277,7 @@ def lookup_events(spark: SparkSession, database: str, ids: Iterable[int] = (),
     are skipped by their statistics.  The two parts are disjoint, so no
     de-duplication is needed.
     """
-    table = spark.table(f"{database}.raw_events")
+    table = spark.table(f"{database}.raw_events").select(*WAREHOUSE["raw_events"].columns)
     ids = sorted({int(i) for i in ids})
     parts = []
     in_period = None
