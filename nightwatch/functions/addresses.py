@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightwatch.functions.text import WS, collapse, is_residential, strip
@@ -35,6 +35,35 @@ def normalize_address(address: Column) -> Column:
     return strip(s)
 
 
+def with_masked_address(df: DataFrame, address: str, category: str, out: str) -> DataFrame:
+    """Add column ``out``: ``address`` normalised then masked, as ``mask_address`` does.
+
+    The steps are projected as intermediate columns, so each regular
+    expression appears once in the plan instead of being copied into every
+    place that reads its result.
+    """
+    markers = "|".join(STREET_MARKERS)
+    steps = (df.withColumn("__addr", collapse(strip(normalize_address(F.col(address)))))
+             .withColumn("__parts", F.split(F.col("__addr"), rf"(?U){WS}+(?=(?:{markers})\.)|,", 2))
+             .withColumn("__town", F.rtrim(strip(F.get(F.col("__parts"), 0)), F.lit(",")))
+             .withColumn("__tail", F.get(F.col("__parts"), 1))
+             .withColumn("__street", _clean_street(F.col("__tail"))))
+    hidden = F.concat(F.col("__town"), F.lit(", " + HIDDEN))
+    masked = (F.when(F.col("__addr").isNull() | (F.length(F.col("__addr")) == 0), F.lit(None).cast("string"))
+              .when(is_residential(F.col(category)), hidden)
+              .when(F.col("__tail").isNotNull() & (F.length(F.col("__street")) > 3),
+                    F.concat(F.col("__town"), F.lit(", "), F.col("__street")))
+              .otherwise(hidden))
+    return steps.withColumn(out, masked).drop("__addr", "__parts", "__town", "__tail", "__street")
+
+
+def _clean_street(tail: Column) -> Column:
+    """The street part: the tail up to its first comma, cut before its first number or bracket."""
+    street = F.substring_index(strip(tail), ",", 1)
+    street = strip(F.regexp_replace(street, rf"(?U)([А-Яа-яЁё]){WS}*[\d()\"'«»/\\].*$", "$1"))
+    return strip(F.regexp_replace(street, rf"(?U)[,.\s\x{{1c}}-\x{{1f}}]+$", ""))
+
+
 def mask_address(address: Column, category: Column) -> Column:
     """Cut a normalised address to settlement and street, or settlement alone.
 
@@ -49,9 +78,7 @@ def mask_address(address: Column, category: Column) -> Column:
     parts = F.split(a, rf"(?U){WS}+(?=(?:{markers})\.)|,", 2)
     settlement = F.rtrim(strip(F.get(parts, 0)), F.lit(","))
     tail = F.get(parts, 1)
-    street = F.substring_index(strip(tail), ",", 1)
-    street = strip(F.regexp_replace(street, rf"(?U)([А-Яа-яЁё]){WS}*[\d()\"'«»/\\].*$", "$1"))
-    street = strip(F.regexp_replace(street, rf"(?U)[,.\s\x{{1c}}-\x{{1f}}]+$", ""))
+    street = _clean_street(tail)
     hidden = F.concat(settlement, F.lit(", " + HIDDEN))
     return (F.when(address.isNull() | (F.length(strip(address)) == 0), F.lit(None).cast("string"))
             .when(is_residential(category), hidden)

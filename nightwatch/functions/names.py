@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightwatch.functions.text import WS, is_residential, strip
@@ -23,6 +23,26 @@ BUSINESS_MARKERS = ("ип", "ао", "пао", "аптек", "магазин", "
 SOLE_TRADER_TOKEN = "ип"
 
 
+MARKER_PATTERN = "|".join(BUSINESS_MARKERS)
+
+
+def _masked(s: Column, low: Column, category: Column) -> Column:
+    person = s.rlike(SURNAME_WITH_INITIALS)
+    return (F.when(s.isNull() | (F.length(s) == 0), F.lit(None).cast("string"))
+            .when(is_residential(category), F.lit(PRIVATE_RESIDENT))
+            .when(low.contains(SOLE_TRADER_TOKEN), F.lit(SOLE_TRADER))
+            .when(person & low.rlike(MARKER_PATTERN), F.lit(SOLE_TRADER))
+            .when(person, F.lit(INDIVIDUAL))
+            .otherwise(s))
+
+
+def with_masked_name(df: DataFrame, name: str, category: str, out: str) -> DataFrame:
+    """Add column ``out``: ``name`` masked as ``mask_name`` does, with the
+    stripped and lowercased name projected once instead of copied per rule."""
+    steps = df.withColumn("__name", strip(F.col(name))).withColumn("__low", F.lower(F.col("__name")))
+    return steps.withColumn(out, _masked(F.col("__name"), F.col("__low"), F.col(category))).drop("__name", "__low")
+
+
 def mask_name(name: Column, category: Column) -> Column:
     """Masked object name; first rule wins.
 
@@ -33,14 +53,4 @@ def mask_name(name: Column, category: Column) -> Column:
     stripped.  Markers match inside words, so the rule over-masks on purpose.
     """
     s = strip(name)
-    low = F.lower(s)
-    person = s.rlike(SURNAME_WITH_INITIALS)
-    business = F.lit(False)
-    for marker in BUSINESS_MARKERS:
-        business = business | low.contains(marker)
-    return (F.when(s.isNull() | (F.length(s) == 0), F.lit(None).cast("string"))
-            .when(is_residential(category), F.lit(PRIVATE_RESIDENT))
-            .when(low.contains(SOLE_TRADER_TOKEN), F.lit(SOLE_TRADER))
-            .when(person & business, F.lit(SOLE_TRADER))
-            .when(person, F.lit(INDIVIDUAL))
-            .otherwise(s))
+    return _masked(s, F.lower(s), category)

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightwatch.functions.addresses import mask_address, normalize_address
+from nightwatch.functions.addresses import with_masked_address
 from nightwatch.functions.conform import (DEFAULT_CUTOFF, decode_flag, load_time, month_key,
                                           parse_number, since, whole_in_range, whole_second)
 from nightwatch.functions.keys import pseudonymize
-from nightwatch.functions.names import mask_name
+from nightwatch.functions.names import with_masked_name
 from nightwatch.operators.joins import (bound_links, broadcast_if_small, code_lookup, flag_existing,
                                         left_lookup, min_key)
 from nightwatch.operators.validate import Check, guard, is_null, out_of_range
@@ -98,11 +98,13 @@ def build_dim_objects(defobj: DataFrame, obj_property: DataFrame, sp_status: Dat
     hardware = broadcast_if_small(sp_blkhard.select(F.col("BLKHARDWARE").alias("__hw"),
                                                     F.col("DESCR").alias("hardware_name")))
     objs = left_lookup(objs, hardware, "BLKHARDWARE", "__hw")
+    objs = with_masked_name(objs, "NAIMOBJ", "kateg_name", "object_name")
+    objs = with_masked_address(objs, "ADROBJ", "kateg_name", "address")
     n = hardware_number()
     out = objs.select(
         pseudonymize("GRP", "MDM").alias("object_id_anon"),
-        mask_name(F.col("NAIMOBJ"), F.col("kateg_name")).alias("object_name"),
-        mask_address(normalize_address(F.col("ADROBJ")), F.col("kateg_name")).alias("address"),
+        "object_name",
+        "address",
         F.col("KODORG").alias("client_id"),
         F.col("KATEG").alias("kateg_code"),
         "kateg_name",

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightwatch.functions.addresses import mask_address, normalize_address
+from nightwatch.functions.addresses import normalize_address, with_masked_address
 from nightwatch.functions.keys import pseudonymize
-from nightwatch.functions.names import MASK_LABELS, mask_name
+from nightwatch.functions.names import MASK_LABELS, with_masked_name
 from nightwatch.functions.text import WS, strip
 from nightwatch.operators.joins import code_lookup, left_lookup
 from nightwatch.plans.archive import Archive
@@ -48,9 +48,8 @@ def with_category(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
 
 
 def masked_names(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
-    objs = with_category(defobj, obj_property)
-    return objs.select(F.col("GRP").alias("grp"), F.col("MDM").alias("mdm"),
-                       mask_name(F.col("NAIMOBJ"), F.col("kateg_name")).alias("object_name"))
+    objs = with_masked_name(with_category(defobj, obj_property), "NAIMOBJ", "kateg_name", "object_name")
+    return objs.select(F.col("GRP").alias("grp"), F.col("MDM").alias("mdm"), "object_name")
 
 
 def mask_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,9 +69,8 @@ def normalize_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def masked_addresses(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
-    objs = with_category(defobj, obj_property)
-    return objs.select(F.col("GRP").alias("grp"), F.col("MDM").alias("mdm"),
-                       mask_address(normalize_address(F.col("ADROBJ")), F.col("kateg_name")).alias("address"))
+    objs = with_masked_address(with_category(defobj, obj_property), "ADROBJ", "kateg_name", "address")
+    return objs.select(F.col("GRP").alias("grp"), F.col("MDM").alias("mdm"), "address")
 
 
 def mask_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,9 +125,8 @@ FROM h"""
 
 def address_audit(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
     """Per category code: masked addresses that still show a digit or a flat number."""
-    objs = with_category(defobj, obj_property)
-    masked = mask_address(normalize_address(F.col("ADROBJ")), F.col("kateg_name"))
-    out = objs.select(F.col("KATEG").alias("kateg_code"), masked.alias("m")).groupBy("kateg_code").agg(
+    objs = with_masked_address(with_category(defobj, obj_property), "ADROBJ", "kateg_name", "m")
+    out = objs.select(F.col("KATEG").alias("kateg_code"), "m").groupBy("kateg_code").agg(
         F.count(F.lit(1)).alias("objects"), F.count("m").alias("masked"),
         F.count_if(F.col("m").rlike("[0-9]")).alias("with_digit"),
         F.count_if(F.lower(F.col("m")).contains("кв.")).alias("with_flat"))

@@ -84,43 +84,62 @@ def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def _months(df: DataFrame, month_col: str) -> list[int]:
-    # Distinct calendar months of a batch: a list bounded by the calendar.
-    return sorted(r[0] for r in df.select(month_col).distinct().collect())
+def _months(staged: DataFrame, month_col: str) -> list[int]:
+    """Distinct months of a staged batch: one pass over a single column, and a
+    list bounded by the calendar."""
+    return sorted(r[0] for r in staged.select(month_col).distinct().collect())
 
 
-def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str, staging_dir: str) -> None:
+def _remove(spark: SparkSession, path: str) -> None:
+    hpath, fs = hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def default_staging(spark: SparkSession, database: str) -> str:
+    """Staging folder inside the database location, for callers that name none."""
+    return f"{database_location(spark, database).rstrip('/')}/_staging"
+
+
+def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
+           staging_dir: str | None = None) -> None:
     """Merge ``batch`` into a stored table by its version key.
 
     New keys are added, stored keys are replaced by their batch row when the
     batch's ``loaded_at`` is newer, and stored keys missing from the batch
-    stay.  For the monthly facts only the months the batch touches are read
-    and rewritten; other months' files are left alone.  Unpartitioned tables
-    are merged into ``staging_dir`` first, since Spark cannot overwrite a
-    table it is reading.  Only one writer may hold a table at a time.
+    stay.  The batch is computed once, into a staging folder under
+    ``staging_dir`` (its validation guards run there, before the table is
+    touched).  For the monthly facts only the months found in the staged
+    batch are read and rewritten, through dynamic partition overwrite; other
+    months' files are left alone.  Unpartitioned tables are merged into the
+    staging folder too, since Spark cannot overwrite a table it is reading.
+    Only one writer may hold a table at a time.  The staging folder is made
+    and removed by this call.
     """
     spec = WAREHOUSE[table]
     full = f"{database}.{table}"
-    batch = batch.select(*spec.columns)
+    staging_dir = staging_dir or default_staging(spark, database)
+    stage = f"{staging_dir.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, table):
-        stored = spark.table(full).select(*spec.columns)
-        if spec.month_col:
-            months = _months(batch, spec.month_col)
-            if not months:
-                return
-            touched = stored.where(F.col(spec.month_col).isin(months))
-            merged = latest_by_key_in_month(touched.unionByName(batch), spec.keys, spec.month_col)
-            with _dynamic_overwrite(spark):
-                insert(sorted_for_storage(merged, spec), full, overwrite=True)
-        else:
-            merged = latest_by_key(stored.unionByName(batch), spec.keys)
-            stage = f"{staging_dir.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-            sorted_for_storage(merged, spec).write.parquet(stage)
-            try:
-                insert(spark.read.parquet(stage), full, overwrite=True)
-            finally:
-                hpath, fs = hadoop_path(spark, stage)
-                fs.delete(hpath, True)
+        try:
+            stored = spark.table(full).select(*spec.columns)
+            if spec.month_col:
+                batch.select(*spec.columns).write.parquet(f"{stage}/batch")
+                staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
+                months = _months(staged, spec.month_col)
+                if not months:
+                    return
+                touched = stored.where(F.col(spec.month_col).isin(months))
+                merged = latest_by_key_in_month(touched.unionByName(staged), spec.keys, spec.month_col)
+                with _dynamic_overwrite(spark):
+                    insert(sorted_for_storage(merged, spec), full, overwrite=True)
+            else:
+                batch.select(*spec.columns).write.parquet(f"{stage}/batch")
+                staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
+                merged = latest_by_key(stored.unionByName(staged), spec.keys)
+                sorted_for_storage(merged, spec).write.parquet(f"{stage}/merged")
+                insert(spark.read.schema(spec.schema).parquet(f"{stage}/merged"), full, overwrite=True)
+        finally:
+            _remove(spark, stage)
 
 
 def validation_report(a: Archive) -> DataFrame:
@@ -190,38 +209,44 @@ def _last_mark(spark: SparkSession, database: str, table: str) -> int | None:
 
 def load_events_increment(spark: SparkSession, event_data: DataFrame, defobj: DataFrame, database: str, *,
                           loaded_at: str | dt.datetime | None = None,
-                          cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> int:
+                          cutoff: str | dt.datetime = DEFAULT_CUTOFF, staging_dir: str | None = None) -> int | None:
     """Append events newer than the stored high-water mark; returns the new mark.
 
     The mark is the largest event id of the last completed run (recorded in
-    ``_load_marks`` after each successful append), else the largest stored id.
-    Candidates above the mark are anti-joined with stored ids above it, so a
-    run that stopped after writing part of its rows is resumed without
-    duplicates or gaps.  Corrections to already stored ids are not picked up.
+    ``_load_marks`` after each successful append), else the largest stored id;
+    with an empty table everything is loaded.  The id filter is a literal, so
+    it reaches the Parquet scan of the source.  Candidates above the mark are
+    anti-joined with stored ids above it, so a run that stopped after writing
+    part of its rows is resumed without copies or gaps.  New rows are built
+    once into a staging folder, then appended in (month, id) order.
+    Corrections to already stored ids are not picked up.
     """
     spec = WAREHOUSE["raw_events"]
     full = f"{database}.raw_events"
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
+    stage = f"{(staging_dir or default_staging(spark, database)).rstrip('/')}/increment-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, "raw_events"):
-        mark = _last_mark(spark, database, "raw_events")
-        if mark is None:
-            mark = spark.table(full).agg(F.max("event_id")).first()[0]
-        source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
-        new = builds.build_raw_events(source, defobj, stamp, cutoff)
-        if mark is not None:
-            above = spark.table(full).where(F.col("event_id") > F.lit(mark)).select("yyyymm", "event_id")
-            new = new.join(above, ["yyyymm", "event_id"], "left_anti")
-        insert(sorted_for_storage(new.select(*spec.columns), spec), full)
-        stored_above = spark.table(full)
-        if mark is not None:
-            stored_above = stored_above.where(F.col("event_id") > F.lit(mark))
-        top = stored_above.agg(F.max("event_id")).first()[0]
-        high = top if top is not None else mark
-        if high is not None:
-            (spark.createDataFrame([("raw_events", int(high), str(stamp))],
-                                   "table_name string, high_water bigint, loaded_at string")
-             .write.mode("append").parquet(_marks_path(spark, database)))
-        return high
+        try:
+            mark = _last_mark(spark, database, "raw_events")
+            if mark is None:
+                mark = spark.table(full).agg(F.max("event_id")).first()[0]
+            source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
+            new = builds.build_raw_events(source, defobj, stamp, cutoff)
+            if mark is not None:
+                above = spark.table(full).where(F.col("event_id") > F.lit(mark)).select("yyyymm", "event_id")
+                new = new.join(above, ["yyyymm", "event_id"], "left_anti")
+            new.select(*spec.columns).write.parquet(stage)
+            staged = spark.read.schema(spec.schema).parquet(stage)
+            insert(sorted_for_storage(staged, spec), full)
+            top = staged.agg(F.max("event_id")).first()[0]
+            high = mark if top is None else (top if mark is None else max(top, mark))
+            if high is not None:
+                (spark.createDataFrame([("raw_events", int(high), str(stamp))],
+                                       "table_name string, high_water bigint, loaded_at string")
+                 .write.mode("append").parquet(_marks_path(spark, database)))
+            return high
+        finally:
+            _remove(spark, stage)
 
 
 def expire(spark: SparkSession, database: str, before_yyyymm: int,
