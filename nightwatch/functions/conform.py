@@ -33,9 +33,26 @@ def since(ts: Column, cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> Column:
     return ts >= ts_literal(cutoff)
 
 
+def truncate(ts: Column, unit: str) -> Column:
+    """Truncate a wall-clock timestamp to a ``second``, ``minute``, ``hour``, ``day`` or ``month``.
+
+    Built from the value's own fields, so no session time zone (and no
+    daylight-saving gap) is involved, unlike ``date_trunc``.
+    """
+    zero = F.lit(0)
+    fields = {
+        "second": (F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)),
+        "minute": (F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), zero),
+        "hour": (F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero),
+        "day": (F.year(ts), F.month(ts), F.dayofmonth(ts), zero, zero, zero),
+        "month": (F.year(ts), F.month(ts), F.lit(1), zero, zero, zero),
+    }[unit]
+    return F.make_timestamp_ntz(*fields)
+
+
 def whole_second(ts: Column) -> Column:
     """Truncate a wall-clock timestamp to the whole second, keeping its type."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+    return truncate(ts, "second")
 
 
 def month_key(ts: Column) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightwatch.functions.conform import truncate
+
 
 DEFAULT_BUCKET = "hour"
 
@@ -23,7 +25,7 @@ def with_previous_time(events: DataFrame, key: str, time: str, bucket: str = DEF
     ``__prev`` is NULL for the key's first event.  Rows with equal times are
     ordered arbitrarily among themselves, which leaves gaps of 0 between them.
     """
-    ev = events.withColumn("__bucket", F.date_trunc(bucket, F.col(time)).cast("timestamp_ntz"))
+    ev = events.withColumn("__bucket", truncate(F.col(time), bucket))
     summary = ev.groupBy(key, "__bucket").agg(F.max(time).alias("__bucket_last"))
     w_buckets = Window.partitionBy(key).orderBy("__bucket")
     carried = summary.select(key, "__bucket",

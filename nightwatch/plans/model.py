@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.text import is_residential
 from nightwatch.operators.joins import broadcast_if_small
+from nightwatch.operators.stats import seconds_between
 from nightwatch.plans.archive import Archive
 from nightwatch.session import shared_dir
 
@@ -80,9 +81,8 @@ def fit_and_score(features: DataFrame, train_share: float = 0.8, reg: float = 0.
     shared_dir(features.sparkSession)
     feats = features.na.fill(0.0).checkpoint()
     cols = feature_columns(feats)
-    split = feats.agg(F.percentile_approx(F.unix_seconds(F.col("created").cast("timestamp")).cast("double"),
-                                          train_share, 10000)).first()[0]
-    stamp = F.unix_seconds(F.col("created").cast("timestamp")).cast("double")
+    stamp = seconds_between(F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("created")).cast("double")
+    split = feats.agg(F.percentile_approx(stamp, train_share, 10000)).first()[0]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(
         feats.withColumn("label", F.col("needs_crew").cast("double")))
     train = assembled.where(stamp <= F.lit(split))

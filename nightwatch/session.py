@@ -7,11 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: wall-clock times are handled in UTC so that
-# truncation and month extraction never shift a value, AQE re-plans joins and
-# splits skewed partitions at runtime, and Java charsets such as
-# windows-1251 are accepted by the text readers.
+# Settings the jobs are tuned for.  AQE re-plans joins and splits skewed
+# partitions at runtime.  Broadcasts chosen from static size estimates are
+# off: a side is broadcast only when the code checked its size (or its key
+# type bounds it), or when AQE has measured its shuffled size at runtime.
+# Java charsets such as windows-1251 are accepted by the text readers.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

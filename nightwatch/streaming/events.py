@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightwatch.functions.conform import DEFAULT_CUTOFF
+from nightwatch.functions.conform import DEFAULT_CUTOFF, truncate
 from nightwatch.operators.joins import flag_existing
 from nightwatch.plans.builds import object_keys, prepare_events
 from nightwatch.plans.warehouse import insert, sorted_for_storage
@@ -161,7 +161,7 @@ def start_hourly_counts(spark: SparkSession, source_path: str, event_types: Data
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ev = prepare_events(batch, cutoff).join(F.broadcast(types), "mess_low", "left")
-        ev = ev.select("yyyymm", "event_id", F.date_trunc("hour", "dttm").cast("timestamp_ntz").alias("hour_start"),
+        ev = ev.select("yyyymm", "event_id", truncate(F.col("dttm"), "hour").alias("hour_start"),
                        F.coalesce(F.col("is_alarm"), F.lit(False)).alias("is_alarm")).persist()
         try:
             months = _batch_months(ev)
