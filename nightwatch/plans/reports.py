@@ -688,3 +688,45 @@ def monthly_kpi_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One monthly row of headline figures for the main dashboard."""
     a = Archive(spark, source_dir)
     return kpi_by_month(a.raw_events, a.raw_alarms, a.fact_alarm_events)
+
+
+# ---------------------------------------------------------------- code traffic and object segments
+
+def code_traffic(events: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Per event code: its description, category and alarm flag, events, distinct objects and orphans."""
+    per = events.groupBy("mess_low").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("object_id_anon").alias("objects"),
+        F.count_if(~F.col("has_object_ref")).alias("orphan_events"))
+    types = F.broadcast(event_types.select("mess_low", "alarm_mess", "category_name", "is_alarm"))
+    return per.join(types, "mess_low", "left").select(
+        "mess_low", "alarm_mess", "category_name", "is_alarm", "events", "objects", "orphan_events")
+
+
+def events_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which event codes carry the traffic, with their descriptions and orphan counts."""
+    a = Archive(spark, source_dir)
+    return code_traffic(a.raw_events, a.event_types_by_key)
+
+
+EVENTS_BY_CODE_SQL = with_tables("raw_events", "dim_event_types") + """
+SELECT e.mess_low, any_value(t.alarm_mess) AS alarm_mess, any_value(t.category_name) AS category_name,
+       any_value(t.is_alarm) AS is_alarm, count(*)::BIGINT AS events,
+       count(DISTINCT object_id_anon)::BIGINT AS objects, count_if(NOT has_object_ref)::BIGINT AS orphan_events
+FROM raw_events e LEFT JOIN dim_event_types t USING (mess_low) GROUP BY e.mess_low"""
+
+
+def incidents_by_segment(alarms: DataFrame, objects: DataFrame) -> DataFrame:
+    """Incidents per object category and guard status (NULL when the object is unknown), with dispatch share."""
+    objs = broadcast_if_small(objects.select("object_id_anon", "kateg_name", "status_name"))
+    al = alarms.select("object_id_anon", "dispatched_at", "arrived_at").join(objs, "object_id_anon", "left")
+    return (al.groupBy("kateg_name", "status_name")
+            .agg(F.count(F.lit(1)).alias("incidents"), F.count_distinct("object_id_anon").alias("objects"),
+                 F.count("dispatched_at").alias("dispatched"), F.count("arrived_at").alias("arrived"))
+            .select("kateg_name", "status_name", "incidents", "objects", "dispatched", "arrived",
+                    _share("dispatched", "incidents").alias("dispatched_share")))
+
+
+def incidents_by_object_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents by object category and guard status, for dispatch planning per segment."""
+    a = Archive(spark, source_dir)
+    return incidents_by_segment(a.raw_alarms, a.objects_by_key)

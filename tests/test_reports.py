@@ -35,6 +35,7 @@ SQL_REPORTS = {
     "incidents_without_links": (reports.incidents_without_links, reports.INCIDENTS_WITHOUT_LINKS_SQL),
     "dangling_links": (reports.dangling_links, reports.DANGLING_LINKS_SQL),
     "volume_report": (reports.volume_report, reports.VOLUME_REPORT_SQL),
+    "events_by_code": (reports.events_by_code, reports.EVENTS_BY_CODE_SQL),
     "pseudonymize_keys": (privacy.pseudonymize_keys, privacy.PSEUDONYMIZE_KEYS_SQL),
     "hash_collision_report": (privacy.hash_collision_report, privacy.HASH_COLLISION_REPORT_SQL),
     "duplicate_export_rows": (quality.duplicate_export_rows, quality.DUPLICATE_EXPORT_ROWS_SQL),
@@ -269,3 +270,19 @@ def test_stratified_sample_is_reproducible_and_sized(spark):
     got = collections.Counter(r.yyyymm for r in s1.select("yyyymm").collect())
     for m, n in sizes.items():
         assert abs(got.get(m, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_incidents_by_object_category(spark):
+    folder = data_dir("sf0.1")
+    a = Archive(spark, folder)
+    objs = {r.object_id_anon: r for r in a.objects_by_key.collect()}
+    exp = collections.Counter()
+    disp = collections.Counter()
+    for r in a.raw_alarms.collect():
+        o = objs.get(r.object_id_anon)
+        key = (o.kateg_name, o.status_name) if o else (None, None)
+        exp[key] += 1
+        disp[key] += r.dispatched_at is not None
+    got = {(r.kateg_name, r.status_name): (r.incidents, r.dispatched)
+           for r in reports.incidents_by_object_category(spark, folder).collect()}
+    assert got == {k: (v, disp[k]) for k, v in exp.items()}
