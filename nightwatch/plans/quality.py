@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import (DEFAULT_CUTOFF, month_key, parse_number, since, ts_literal,
                                           whole_in_range)
+from nightwatch.operators.joins import broadcast_if_small
 from nightwatch.operators.stats import seconds_between
 from nightwatch.operators.validate import count_violations
 from nightwatch.plans import builds
@@ -178,7 +179,7 @@ def hardware_audit(defobj: DataFrame, sp_blkhard: DataFrame) -> DataFrame:
     """Each distinct raw hardware code text, classified by whether it parses and has a model."""
     per = defobj.groupBy(F.col("BLKHARDWARE").alias("blkhardware")).agg(F.count(F.lit(1)).alias("objects"))
     models = sp_blkhard.select(F.col("BLKHARDWARE").alias("blkhardware"), F.lit(True).alias("__model"))
-    per = per.join(F.broadcast(models), "blkhardware", "left")
+    per = per.join(broadcast_if_small(models), "blkhardware", "left")
     n = parse_number(F.col("blkhardware"))
     code = F.when(whole_in_range(n, 0, 255), n.cast("smallint"))
     issue = (F.when(F.col("blkhardware").isNull(), "null")
