@@ -79,3 +79,21 @@ def decode_flag(col: Column, token: str = "*") -> Column:
 def load_time(loaded_at: str | dt.datetime) -> Column:
     """The run's load timestamp as a wall-clock literal, kept to microseconds."""
     return ts_literal(loaded_at)
+
+
+def coerce_whole(text: Column, low: int, high: int, to_type: str) -> tuple[Column, Column]:
+    """Lenient whole-number conversion: ``(value, violation)``.
+
+    Text that is not a number gives NULL; a number that is fractional or
+    outside ``[low, high]`` is a violation (for a guard or a report) and also
+    gives NULL.  ``'7.0'`` reads as 7, which a plain ``try_cast`` to an
+    integer would not.
+    """
+    n = parse_number(text.cast("string"))
+    ok = whole_in_range(n, low, high)
+    return F.when(ok, n.cast(to_type)), n.isNotNull() & ~ok
+
+
+def coerce_time(text: Column) -> Column:
+    """Lenient wall-clock time: unparsable text gives NULL, values are cut to whole seconds."""
+    return whole_second(text.cast("string").try_cast("timestamp_ntz"))

@@ -45,14 +45,19 @@ def fill_rate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_rows(event_data: DataFrame, alarm_event: DataFrame) -> DataFrame:
-    """Event ids and links that the extracts repeat, and whether all copies agree."""
+    """Event ids and links that the extracts repeat, and whether all copies agree.
+
+    Copies agree when the smallest and largest whole row of an id are equal
+    (NULL equal to NULL): one grouped aggregate, combined map-side, instead of
+    a distinct count that would shuffle twice.
+    """
+    row = F.struct(*event_data.columns)
     ev = (event_data.groupBy("EVENTID")
-          .agg(F.count(F.lit(1)).alias("copies"),
-               F.count_distinct(F.struct(*event_data.columns)).alias("__versions"))
+          .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("__lo"), F.max(row).alias("__hi"))
           .where(F.col("copies") > 1)
           .select(F.lit("event_data").alias("table_name"), F.col("EVENTID").alias("event_id"),
                   F.lit(None).cast("bigint").alias("alarm_id"), "copies",
-                  (F.col("__versions") == 1).alias("identical")))
+                  F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical")))
     ln = (alarm_event.groupBy("EVENTID", "ALARMID").agg(F.count(F.lit(1)).alias("copies"))
           .where(F.col("copies") > 1)
           .select(F.lit("alarm_event").alias("table_name"), F.col("EVENTID").alias("event_id"),

@@ -321,3 +321,59 @@ def lookup_events(spark: SparkSession, database: str, ids: Iterable[int] = (),
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+class StoredWarehouse:
+    """The stored warehouse tables, with the same attributes as ``Archive``.
+
+    Reports are functions of these tables, so they run unchanged over a
+    loaded warehouse: ``reports.dispatch_shares(StoredWarehouse(spark, db).raw_alarms)``.
+    Month filters on the facts prune partitions.  The dimension views keep
+    the current version of each key.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}").select(*WAREHOUSE[name].columns)
+
+    @property
+    def dim_objects(self) -> DataFrame:
+        return self.table("dim_objects")
+
+    @property
+    def dim_event_types(self) -> DataFrame:
+        return self.table("dim_event_types")
+
+    @property
+    def dim_outcomes(self) -> DataFrame:
+        return self.table("dim_outcomes")
+
+    @property
+    def raw_events(self) -> DataFrame:
+        return self.table("raw_events")
+
+    @property
+    def raw_alarms(self) -> DataFrame:
+        return self.table("raw_alarms")
+
+    @property
+    def fact_alarm_events(self) -> DataFrame:
+        return self.table("fact_alarm_events")
+
+    @property
+    def objects_by_key(self) -> DataFrame:
+        return latest_by_key(self.dim_objects, ["object_id_anon"])
+
+    @property
+    def event_types_by_key(self) -> DataFrame:
+        return latest_by_key(self.dim_event_types, ["mess_low"])
+
+    @property
+    def outcomes_by_key(self) -> DataFrame:
+        return latest_by_key(self.dim_outcomes, ["result_code"])
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in WAREHOUSE}

@@ -286,3 +286,16 @@ def test_incidents_by_object_category(spark):
     got = {(r.kateg_name, r.status_name): (r.incidents, r.dispatched)
            for r in reports.incidents_by_object_category(spark, folder).collect()}
     assert got == {k: (v, disp[k]) for k, v in exp.items()}
+
+
+def test_repeated_rows_tell_agreeing_from_differing_copies(spark):
+    from nightwatch.schemas import source_schema
+    from tests.conftest import ts
+    ev = spark.createDataFrame([(1, ts("2018-01-01"), 1, None, 5), (1, ts("2018-01-01"), 1, None, 5),
+                                (2, ts("2018-01-01"), 1, 1, 5), (2, ts("2018-01-01"), 1, 1, 6),
+                                (3, None, 1, 1, 5)], source_schema("event_data"))
+    links = spark.createDataFrame([(1, 10), (1, 10), (1, 11)], source_schema("alarm_event"))
+    got = {(r.table_name, r.event_id, r.alarm_id): (r.copies, r.identical)
+           for r in quality.repeated_rows(ev, links).collect()}
+    assert got == {("event_data", 1, None): (2, True), ("event_data", 2, None): (2, False),
+                   ("alarm_event", 1, 10): (2, True)}

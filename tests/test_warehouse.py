@@ -141,3 +141,16 @@ def test_one_writer_at_a_time(spark, wh):
             warehouse.upsert(spark, a.raw_events, database, "raw_events", staging)
     warehouse.upsert(spark, a.raw_events, database, "raw_events", staging)
     assert spark.table(f"{database}.raw_events").count() == a.raw_events.count()
+
+
+def test_reports_run_over_the_stored_warehouse(spark, wh):
+    from nightwatch.plans import reports
+    database, staging, location = wh
+    folder = data_dir("sf0.01")
+    warehouse.load_all(spark, folder, database, location=location, staging_dir=staging, loaded_at=T1)
+    w = warehouse.StoredWarehouse(spark, database)
+    a = Archive(spark, folder)
+    assert rows_of(reports.conversion_by_month(w.raw_events, w.fact_alarm_events, w.raw_alarms)) == rows_of(
+        reports.conversion_by_month(a.raw_events, a.fact_alarm_events, a.raw_alarms))
+    assert rows_of(reports.outcomes_by_month(w.raw_alarms, w.outcomes_by_key)) == rows_of(
+        reports.outcomes_by_month(a.raw_alarms, a.outcomes_by_key))
