@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions import mask_address, mask_name, normalize_address, pseudonymize
 
+# All names and addresses below are made up for the tests.
 KEYS = [
     ("1", "1", "59510d91"), ("12", "34", "c269008f"), ("012", "34", "c269008f"), ("12", "034", "11c2e298"),
     ("abc", "5", "bd43f1e7"), ("0", "1", "system_id"), ("0", "99", "system_id"), ("0", None, "unknown_id"),

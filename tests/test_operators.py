@@ -102,8 +102,7 @@ def test_nearest_rank_brute_force(spark):
     got = {r.g: (r.p50, r.p90, r.p100) for r in nearest_rank(df, ["g"], "v", {"p50": 50, "p90": 90, "p100": 100}).collect()}
     for g in "xyz":
         vals = sorted(v for k, v in rows if k == g and v is not None)
-        rank = lambda p: vals[-(-p * len(vals) // 100) - 1]
-        assert got[g] == (rank(50), rank(90), rank(100))
+        assert got[g] == tuple(vals[-(-p * len(vals) // 100) - 1] for p in (50, 90, 100))
 
 
 def union_find(nodes, edges):
