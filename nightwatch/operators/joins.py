@@ -34,18 +34,40 @@ def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str
     return joined.drop(lookup[lookup_key])
 
 
+# Buckets a hot key is spread over when a join to a large per-key table must shuffle.
+SALT_BUCKETS = 32
+
+
+def left_join_per_key(facts: DataFrame, per_key: DataFrame, key: str,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left join ``facts`` to ``per_key``, a table with at most one row per ``key``.
+
+    Facts are never dropped or multiplied.  A small ``per_key`` (checked by
+    counting) is broadcast.  A large one is joined on (key, salt): each fact
+    row gets a salt from a hash of the whole row, and each ``per_key`` row is
+    copied once per salt, so a key holding a large share of the facts is
+    spread over ``salt_buckets`` tasks instead of one.
+    """
+    other = [c for c in per_key.columns if c != key]
+    if per_key.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(per_key), key, "left").select(*facts.columns, *other)
+    salted = facts.withColumn("__salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+    copies = per_key.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    joined = salted.join(copies, [key, "__salt"], "left").drop("__salt")
+    return joined.select(*facts.columns, *other)
+
+
 def flag_existing(facts: DataFrame, keys: DataFrame, key: str, out: str,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Add boolean ``out``: whether ``facts[key]`` occurs among ``keys[key]``.
 
     An existence join: the key set is made distinct first, so rows are never
-    dropped or multiplied.  Small key sets are broadcast; large ones shuffle,
-    with AQE splitting hot keys such as the system marker.
+    dropped or multiplied.  Small key sets are broadcast; large ones are
+    joined with salted hot keys (see ``left_join_per_key``).
     """
-    hits = keys.select(F.col(key).alias("__hit_key")).distinct().withColumn("__hit", F.lit(True))
-    hits = broadcast_if_small(hits, max_broadcast_rows)
-    joined = facts.join(hits, facts[key] == hits["__hit_key"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit_key", "__hit")
+    hits = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("__hit", F.lit(True))
+    joined = left_join_per_key(facts, hits, key, max_broadcast_rows, salt_buckets)
+    return joined.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 
 
 def min_key(df: DataFrame, key: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightwatch.functions.text import is_residential
-from nightwatch.operators.joins import broadcast_if_small
+from nightwatch.operators.joins import left_join_per_key
 from nightwatch.operators.stats import seconds_between
 from nightwatch.plans.archive import Archive
 from nightwatch.session import shared_dir
@@ -44,10 +44,10 @@ def incident_features(alarms: DataFrame, objects: DataFrame, links: DataFrame, e
     totals = linked.groupBy("alarm_id").agg(
         F.count(F.lit(1)).alias("linked_events"),
         F.count_if(F.coalesce(F.col("is_alarm"), F.lit(False))).alias("linked_alarm_events"))
-    objs = broadcast_if_small(objects.select("object_id_anon", "kateg_code", "guard_code", "kateg_name"))
+    objs = objects.select("object_id_anon", "kateg_code", "guard_code", "kateg_name")
     base = alarms.select("alarm_id", "created", "yyyymm", "object_id_anon",
                          F.col("dispatched_at").isNotNull().alias("needs_crew"))
-    df = base.join(objs, "object_id_anon", "left").join(totals, "alarm_id", "left").join(per_cat, "alarm_id", "left")
+    df = left_join_per_key(base, objs, "object_id_anon").join(totals, "alarm_id", "left").join(per_cat, "alarm_id", "left")
     hour = F.hour("created") + F.minute("created") / 60.0
     weekday = (F.dayofweek("created") + 5) % 7
     cols = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.keys import SYSTEM_ID, UNKNOWN_ID, is_marker
 from nightwatch.functions.text import is_residential
-from nightwatch.operators.joins import broadcast_if_small, flag_existing
+from nightwatch.operators.joins import flag_existing, left_join_per_key
 from nightwatch.operators.stats import nearest_rank, seconds_between
 from nightwatch.plans.archive import Archive
 from nightwatch.plans.builds import with_tables
@@ -73,8 +73,8 @@ def enrich_events(events: DataFrame, objects: DataFrame, event_types: DataFrame,
     """
     ev = events.where(F.col("has_object_ref")) if drop_orphans else events
     ev = with_event_types(ev, event_types)
-    objs = broadcast_if_small(objects.select("object_id_anon", "object_name", "kateg_name", "status_name"))
-    ev = ev.join(objs, "object_id_anon", "left")
+    objs = objects.select("object_id_anon", "object_name", "kateg_name", "status_name")
+    ev = left_join_per_key(ev, objs, "object_id_anon")
     return ev.select("event_id", "dttm", "yyyymm", "object_id_anon", "has_object_ref", "mess_low",
                      "alarm_mess", "category_name", "is_alarm", "object_name", "kateg_name", "status_name")
 
@@ -89,8 +89,7 @@ def enrich_alarms(alarms: DataFrame, objects: DataFrame, outcomes: DataFrame) ->
     """Incidents with outcome description and object attributes; never multiplied."""
     outs = F.broadcast(outcomes.select("result_code", "result_description"))
     al = alarms.join(outs, "result_code", "left")
-    objs = broadcast_if_small(objects.select("object_id_anon", "object_name", "kateg_name"))
-    al = al.join(objs, "object_id_anon", "left")
+    al = left_join_per_key(al, objects.select("object_id_anon", "object_name", "kateg_name"), "object_id_anon")
     return al.select("alarm_id", "created", "closed_at", "dispatched_at", "arrived_at", "yyyymm",
                      "object_id_anon", "result_code", "result_description", "object_name", "kateg_name")
 
@@ -717,8 +716,8 @@ FROM raw_events e LEFT JOIN dim_event_types t USING (mess_low) GROUP BY e.mess_l
 
 def incidents_by_segment(alarms: DataFrame, objects: DataFrame) -> DataFrame:
     """Incidents per object category and guard status (NULL when the object is unknown), with dispatch share."""
-    objs = broadcast_if_small(objects.select("object_id_anon", "kateg_name", "status_name"))
-    al = alarms.select("object_id_anon", "dispatched_at", "arrived_at").join(objs, "object_id_anon", "left")
+    al = left_join_per_key(alarms.select("object_id_anon", "dispatched_at", "arrived_at"),
+                           objects.select("object_id_anon", "kateg_name", "status_name"), "object_id_anon")
     return (al.groupBy("kateg_name", "status_name")
             .agg(F.count(F.lit(1)).alias("incidents"), F.count_distinct("object_id_anon").alias("objects"),
                  F.count("dispatched_at").alias("dispatched"), F.count("arrived_at").alias("arrived"))
