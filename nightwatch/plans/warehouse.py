@@ -377,3 +377,15 @@ class StoredWarehouse:
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE}
+
+
+# The summary a full load returns, stated in DuckDB SQL over the source tables.
+LOAD_WAREHOUSE_SQL = builds.with_tables("object_keys", "dim_event_types", "dim_outcomes", "raw_events",
+                                        "raw_alarms", "fact_alarm_events") + """
+SELECT 'dim_objects' AS table_name, count(*)::BIGINT AS row_count, NULL::BIGINT AS min_key, NULL::BIGINT AS max_key
+FROM object_keys
+UNION ALL SELECT 'dim_event_types', count(DISTINCT mess_low), min(mess_low), max(mess_low) FROM dim_event_types
+UNION ALL SELECT 'dim_outcomes', count(DISTINCT result_code), min(result_code), max(result_code) FROM dim_outcomes
+UNION ALL SELECT 'raw_events', count(*), min(event_id), max(event_id) FROM raw_events
+UNION ALL SELECT 'raw_alarms', count(*), min(alarm_id), max(alarm_id) FROM raw_alarms
+UNION ALL SELECT 'fact_alarm_events', count(*), min(alarm_id), max(alarm_id) FROM fact_alarm_events"""
