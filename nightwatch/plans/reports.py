@@ -393,6 +393,18 @@ def crew_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return response_times(Archive(spark, source_dir).raw_alarms)
 
 
+CREW_RESPONSE_TIMES_SQL = with_tables("raw_alarms") + """
+, d AS (SELECT yyyymm, dispatched_at, arrived_at, date_diff('second', created, dispatched_at) AS delay,
+               date_diff('second', dispatched_at, arrived_at) AS travel FROM raw_alarms)
+SELECT yyyymm, count(dispatched_at)::BIGINT AS dispatched, count(arrived_at)::BIGINT AS arrived,
+       quantile_disc(delay, 0.5) FILTER (WHERE delay >= 0)::BIGINT AS dispatch_p50,
+       quantile_disc(delay, 0.9) FILTER (WHERE delay >= 0)::BIGINT AS dispatch_p90,
+       quantile_disc(travel, 0.5) FILTER (WHERE travel >= 0)::BIGINT AS travel_p50,
+       quantile_disc(travel, 0.9) FILTER (WHERE travel >= 0)::BIGINT AS travel_p90,
+       (count_if(coalesce(delay < 0, false)) + count_if(coalesce(travel < 0, false)))::BIGINT AS bad_intervals
+FROM d GROUP BY yyyymm"""
+
+
 def durations(alarms: DataFrame) -> DataFrame:
     """Per month: how long incidents stay open (mean, nearest-rank p50 and p95, max)."""
     al = alarms.select("yyyymm", seconds_between(F.col("created"), F.col("closed_at")).alias("d"))
@@ -504,11 +516,11 @@ def incident_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 INCIDENT_TIME_ANOMALIES_SQL = with_tables("raw_alarms") + """
-SELECT 'closed_before_created' AS anomaly, count_if(closed_at < created)::BIGINT AS incidents FROM raw_alarms
-UNION ALL SELECT 'dispatched_before_created', count_if(dispatched_at < created)::BIGINT FROM raw_alarms
+SELECT 'closed_before_created' AS anomaly, count_if(coalesce(closed_at < created, false))::BIGINT AS incidents FROM raw_alarms
+UNION ALL SELECT 'dispatched_before_created', count_if(coalesce(dispatched_at < created, false))::BIGINT FROM raw_alarms
 UNION ALL SELECT 'arrived_without_dispatch', count_if(arrived_at IS NOT NULL AND dispatched_at IS NULL)::BIGINT FROM raw_alarms
-UNION ALL SELECT 'arrived_before_dispatch', count_if(arrived_at < dispatched_at)::BIGINT FROM raw_alarms
-UNION ALL SELECT 'closed_before_arrival', count_if(arrived_at > closed_at)::BIGINT FROM raw_alarms"""
+UNION ALL SELECT 'arrived_before_dispatch', count_if(coalesce(arrived_at < dispatched_at, false))::BIGINT FROM raw_alarms
+UNION ALL SELECT 'closed_before_arrival', count_if(coalesce(arrived_at > closed_at, false))::BIGINT FROM raw_alarms"""
 
 
 # ---------------------------------------------------------------- links
@@ -613,6 +625,17 @@ def category_status_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_status_counts(Archive(spark, source_dir).dim_objects)
 
 
+# Objects with their category and status names, as the object dimension joins them.
+_OBJECT_LOOKUPS_SQL = """objs AS (SELECT o.*, p.PROPERTY AS kateg_name, s.STATUS AS status_name,
+                 lower(trim(p.PROPERTY)) IN ('квартира', 'мхиг') AS residential
+          FROM defobj o LEFT JOIN obj_property p ON p.KOD = o.KATEG LEFT JOIN sp_status s ON s.KOD = o.GUARD)"""
+
+CATEGORY_STATUS_ROLLUP_SQL = "WITH " + _OBJECT_LOOKUPS_SQL + """
+SELECT CASE grouping(kateg_name, status_name) WHEN 0 THEN 'pair' WHEN 1 THEN 'category' ELSE 'total' END AS level,
+       kateg_name, status_name, count(*)::BIGINT AS objects, count_if(coalesce(residential, false))::BIGINT AS residential
+FROM objs GROUP BY ROLLUP (kateg_name, status_name)"""
+
+
 def inventory_by_card_year(objects: DataFrame) -> DataFrame:
     """Objects by year of card creation: guarded, contracted, residential, without hardware."""
     return objects.groupBy(F.year("created_date").alias("year")).agg(
@@ -629,6 +652,16 @@ def object_inventory_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory_by_card_year(Archive(spark, source_dir).dim_objects)
 
 
+OBJECT_INVENTORY_SUMMARY_SQL = "WITH " + _OBJECT_LOOKUPS_SQL + r"""
+, hw AS (SELECT *, CASE WHEN regexp_matches(trim(BLKHARDWARE), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                        THEN TRY_CAST(trim(BLKHARDWARE) AS DOUBLE) END AS n FROM objs)
+SELECT year(CREATED)::INTEGER AS year, count(*)::BIGINT AS objects, count_if(coalesce(GUARD = 1, false))::BIGINT AS guarded,
+       count(DATAZAKL)::BIGINT AS with_contract, count_if(coalesce(DATAZAKL < CREATED, false))::BIGINT AS contract_before_card,
+       count_if(coalesce(residential, false))::BIGINT AS residential,
+       count_if(n IS NULL OR n <> floor(n) OR n < 0 OR n > 255)::BIGINT AS no_hardware_code
+FROM hw GROUP BY 1"""
+
+
 def table_volumes(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count and covered period of each warehouse table (one aggregate each)."""
     periods = {"raw_events": "dttm", "raw_alarms": "created"}
