@@ -117,7 +117,7 @@ def union_find(nodes, edges):
         a, b = find(u), find(v)
         if a != b:
             parent[max(a, b)] = min(a, b)
-    return {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    return {n: find(n) for n in nodes}
 
 
 def test_connected_components_brute_force(spark):

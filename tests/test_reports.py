@@ -299,3 +299,35 @@ def test_repeated_rows_tell_agreeing_from_differing_copies(spark):
            for r in quality.repeated_rows(ev, links).collect()}
     assert got == {("event_data", 1, None): (2, True), ("event_data", 2, None): (2, False),
                    ("alarm_event", 1, 10): (2, True)}
+
+
+def test_incident_clusters_match_union_find(spark):
+    from nightwatch.plans import clusters
+    from tests.test_operators import union_find
+    folder = data_dir("sf0.01")
+    a = Archive(spark, folder)
+    alarms = [r.alarm_id for r in a.raw_alarms.select("alarm_id").collect()]
+    loaded = set(alarms)
+    by_event = collections.defaultdict(list)
+    for r in a.fact_alarm_events.collect():
+        if r.alarm_id in loaded:
+            by_event[r.event_id].append(r.alarm_id)
+    edges = [(ids[0], x) for ids in by_event.values() for x in ids[1:]]
+    roots = union_find(alarms, edges)
+    sizes = collections.Counter(roots.values())
+    got = {r.alarm_id: (r.cluster_id, r.cluster_size) for r in clusters.incident_clusters(spark, folder).collect()}
+    assert got == {x: (roots[x], sizes[roots[x]]) for x in alarms}
+    assert max(sizes.values()) > 1
+
+
+def test_collision_report_finds_colliding_keys(spark):
+    from nightwatch.schemas import source_schema
+    from tests.conftest import ts
+    # made-up keys: (196, 42) and (226, 453) share the 8-digit hash 19ba0b73
+    objs = spark.createDataFrame([(196, 42) + (None,) * 10, (1, 1) + (None,) * 10], source_schema("defobj"))
+    ev = spark.createDataFrame([(1, ts("2018-01-01"), 226, 453, 5), (2, ts("2018-01-01"), 226, 453, 5),
+                                (3, ts("2018-01-01"), 196, 42, 5), (4, ts("2018-01-01"), 0, 1, 5)],
+                               source_schema("event_data"))
+    al = spark.createDataFrame([], source_schema("alarm"))
+    got = [tuple(r) for r in privacy.collisions(objs, ev, al).collect()]
+    assert got == [("19ba0b73", 2, 1, 3)]
