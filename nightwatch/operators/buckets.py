@@ -1,11 +1,13 @@
-"""Per-object timelines split into time buckets, so a hot object never lands in one task.
+"""Per-object timelines split into buckets, so a hot object never lands in one task.
 
 Consecutive-event logic (gaps, bursts) needs each object's events in time
 order.  Ordering an object's whole history in one window partition breaks
 when one object holds a large share of all rows, so the timeline is cut into
 buckets: ordering happens inside (object, bucket) partitions, and the few
 values that cross a bucket border are carried over by a window over the
-small per-bucket summary table.
+small per-bucket summary table.  By default buckets are range partitions of
+(object, time), so their size is bounded even when one object floods a
+single hour.
 """
 
 from __future__ import annotations
@@ -16,7 +18,21 @@ from pyspark.sql import functions as F
 from nightwatch.functions.conform import truncate
 
 
-DEFAULT_BUCKET = "hour"
+DEFAULT_BUCKET = "range"
+
+
+def with_bucket(events: DataFrame, key: str, time: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``__bucket``: consecutive stretches of each key's timeline.
+
+    ``"range"`` range-partitions the rows by (key, time) and uses the
+    partition index, so every bucket holds about the same number of rows
+    however skewed the keys or times are, and bucket order follows time
+    order within a key.  A calendar unit (``"minute"``, ``"hour"``, ``"day"``,
+    ``"month"``) cuts each timeline at fixed time borders instead.
+    """
+    if bucket == "range":
+        return events.repartitionByRange(key, time).withColumn("__bucket", F.spark_partition_id())
+    return events.withColumn("__bucket", truncate(F.col(time), bucket))
 
 
 def with_previous_time(events: DataFrame, key: str, time: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
@@ -25,7 +41,7 @@ def with_previous_time(events: DataFrame, key: str, time: str, bucket: str = DEF
     ``__prev`` is NULL for the key's first event.  Rows with equal times are
     ordered arbitrarily among themselves, which leaves gaps of 0 between them.
     """
-    ev = events.withColumn("__bucket", truncate(F.col(time), bucket))
+    ev = with_bucket(events, key, time, bucket)
     summary = ev.groupBy(key, "__bucket").agg(F.max(time).alias("__bucket_last"))
     w_buckets = Window.partitionBy(key).orderBy("__bucket")
     carried = summary.select(key, "__bucket",

@@ -46,7 +46,7 @@ def brute_runs(rows, gap):
 def test_runs_cross_bucket_borders(spark):
     rows = timeline()
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
-    for bucket in ("hour", "day", "month"):
+    for bucket in ("range", "hour", "day", "month"):
         runs = number_runs(df, "k", "t", 300, bucket=bucket)
         got = {}
         for r in runs.groupBy("k", "run_no").agg(F.min("t").alias("s"), F.max("t").alias("e"),
@@ -58,8 +58,9 @@ def test_runs_cross_bucket_borders(spark):
 def test_previous_time_and_longest_silence(spark):
     rows = timeline(seed=3)
     df = spark.createDataFrame(rows, "object_id_anon string, dttm timestamp_ntz")
-    prev = with_previous_time(df, "object_id_anon", "dttm", bucket="hour")
-    assert prev.where(F.col("__prev").isNull()).count() == 4
+    for bucket in ("range", "hour"):
+        prev = with_previous_time(df, "object_id_anon", "dttm", bucket=bucket)
+        assert prev.where(F.col("__prev").isNull()).count() == 4
     got = {r.object_id_anon: (r.events, r.max_gap_seconds, r.gap_start) for r in longest_silence(df).collect()}
     for key in {k for k, _ in rows}:
         times = sorted(t for k, t in rows if k == key)
