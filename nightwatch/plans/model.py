@@ -99,3 +99,26 @@ def dispatch_need_model(spark: SparkSession, source_dir: str) -> DataFrame:
     a = Archive(spark, source_dir)
     feats = incident_features(a.raw_alarms, a.objects_by_key, a.fact_alarm_events, a.raw_events, a.event_types_by_key)
     return fit_and_score(feats)
+
+
+def evaluate(scored: DataFrame) -> DataFrame:
+    """One row of held-out quality: incidents, crew share, ROC AUC, log loss and the base-rate log loss.
+
+    The base rate is the held-out crew share itself, so ``log_loss`` below
+    ``baseline_log_loss`` means the model knows more than the rate alone.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    eps = 1e-12
+    p = F.least(F.greatest(F.col("crew_probability"), F.lit(eps)), F.lit(1 - eps))
+    y = F.col("needs_crew").cast("double")
+    stats = scored.agg(F.count(F.lit(1)).alias("incidents"), F.avg(y).alias("crew_share"),
+                       F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss")).first()
+    rate = min(max(stats.crew_share or 0.0, eps), 1 - eps)
+    base = -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+    auc = None
+    if 0 < (stats.crew_share or 0) < 1:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="crew_probability", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(scored.withColumn("label", y))
+    return scored.sparkSession.createDataFrame(
+        [(stats.incidents, stats.crew_share, auc, stats.log_loss, base)],
+        "incidents bigint, crew_share double, auc double, log_loss double, baseline_log_loss double")

@@ -29,14 +29,21 @@ def test_learns_planted_signal(spark):
     links = spark.createDataFrame([], "alarm_id long, event_id long")
     events = spark.createDataFrame([], "event_id long, mess_low smallint")
     types = spark.createDataFrame([], "mess_low smallint, category_id smallint, is_alarm boolean")
-    scored = fit_and_score(incident_features(al, objs, links, events, types)).collect()
+    scored_df = fit_and_score(incident_features(al, objs, links, events, types))
+    scored = scored_df.collect()
     assert len(scored) > 500
+    quality = model.evaluate(scored_df).first()
+    assert quality.auc > 0.98 and quality.log_loss < quality.baseline_log_loss
     accuracy = sum(r.predicted_need == r.needs_crew for r in scored) / len(scored)
     assert accuracy > 0.98
 
 
 def test_archive_predictions_are_calibrated(spark):
-    out = model.dispatch_need_model(spark, data_dir("sf0.01")).collect()
+    scored = model.dispatch_need_model(spark, data_dir("sf0.01"))
+    quality = model.evaluate(scored).first()
+    # dispatch is random in the archive: no worse than the base rate by more than a little
+    assert quality.log_loss < quality.baseline_log_loss * 1.1
+    out = scored.collect()
     assert out and all(0.0 <= r.crew_probability <= 1.0 for r in out)
     rate = sum(r.needs_crew for r in out) / len(out)
     mean_p = sum(r.crew_probability for r in out) / len(out)
