@@ -135,6 +135,10 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
             else:
                 batch.select(*spec.columns).write.parquet(f"{stage}/batch")
                 staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
+                if stored.limit(1).count() == 0:
+                    # Nothing stored yet: the staged batch alone is the new table.
+                    insert(sorted_for_storage(latest_by_key(staged, spec.keys), spec), full, overwrite=True)
+                    return
                 merged = latest_by_key(stored.unionByName(staged), spec.keys)
                 sorted_for_storage(merged, spec).write.parquet(f"{stage}/merged")
                 insert(spark.read.schema(spec.schema).parquet(f"{stage}/merged"), full, overwrite=True)

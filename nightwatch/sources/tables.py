@@ -44,3 +44,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, *, properties: dict[str, str] | None = None,
+                num_partitions: int | None = None, batch_size: int = 10_000) -> None:
+    """Append a table to a database over JDBC, by column name, in parallel batches.
+
+    Each Spark partition opens its own connection and inserts in batches of
+    ``batch_size`` rows; ``num_partitions`` caps the number of concurrent
+    connections the database sees.
+    """
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = out.write.mode("append").option("batchsize", str(batch_size))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.jdbc(url, table)
