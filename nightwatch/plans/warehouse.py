@@ -57,10 +57,45 @@ def writer_lock(spark: SparkSession, database: str, table: str) -> Iterator[None
         fs.delete(hpath, False)
 
 
-def sorted_for_storage(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Range-partition and sort rows by (month, id) so every file covers a narrow id range."""
+# Bytes of Parquet each write task aims for; a task writes about one file.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def sorted_for_storage(df: DataFrame, spec: TableSpec, num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort rows by (month, id) so every file covers a narrow id range.
+
+    ``num_partitions`` (from ``partitions_for``) sizes the tasks by the bytes
+    being written; without it the session's shuffle partition count is used.
+    """
     order = ([spec.month_col] if spec.month_col else []) + list(spec.keys)
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
+
+
+def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Total size of the files under ``paths`` (missing paths count 0), from file system metadata."""
+    total = 0
+    for path in paths:
+        hpath, fs = hadoop_path(spark, path)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total
+
+
+def partitions_for(spark: SparkSession, byte_count: int, target: int = TARGET_FILE_BYTES) -> int | None:
+    """Write tasks for ``byte_count`` bytes of Parquet, one per ``target`` bytes.
+
+    ``None`` when the session's shuffle partitions already give tasks of at
+    most ``target`` bytes: then AQE is left free to coalesce small tasks.
+    """
+    needed = -(-byte_count // target)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return needed if needed > configured else None
+
+
+def table_location(spark: SparkSession, full_name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
 
 
 def insert(df: DataFrame, full_name: str, overwrite: bool = False) -> None:
@@ -130,17 +165,22 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
                     return
                 touched = stored.where(F.col(spec.month_col).isin(months))
                 merged = latest_by_key_in_month(touched.unionByName(staged), spec.keys, spec.month_col)
+                location = table_location(spark, full).rstrip("/")
+                size = stored_bytes(spark, [f"{stage}/batch"] + [f"{location}/{spec.month_col}={m}" for m in months])
                 with _dynamic_overwrite(spark):
-                    insert(sorted_for_storage(merged, spec), full, overwrite=True)
+                    insert(sorted_for_storage(merged, spec, partitions_for(spark, size)), full, overwrite=True)
             else:
                 batch.select(*spec.columns).write.parquet(f"{stage}/batch")
                 staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
+                location = table_location(spark, full).rstrip("/")
+                size = stored_bytes(spark, [f"{stage}/batch", location])
                 if stored.limit(1).count() == 0:
                     # Nothing stored yet: the staged batch alone is the new table.
-                    insert(sorted_for_storage(latest_by_key(staged, spec.keys), spec), full, overwrite=True)
+                    insert(sorted_for_storage(latest_by_key(staged, spec.keys), spec, partitions_for(spark, size)), full,
+                           overwrite=True)
                     return
                 merged = latest_by_key(stored.unionByName(staged), spec.keys)
-                sorted_for_storage(merged, spec).write.parquet(f"{stage}/merged")
+                sorted_for_storage(merged, spec, partitions_for(spark, size)).write.parquet(f"{stage}/merged")
                 insert(spark.read.schema(spec.schema).parquet(f"{stage}/merged"), full, overwrite=True)
         finally:
             _remove(spark, stage)
@@ -232,16 +272,18 @@ def load_events_increment(spark: SparkSession, event_data: DataFrame, defobj: Da
     with writer_lock(spark, database, "raw_events"):
         try:
             mark = _last_mark(spark, database, "raw_events")
+            logged = mark is not None
             if mark is None:
                 mark = spark.table(full).agg(F.max("event_id")).first()[0]
             source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
             new = builds.build_raw_events(source, defobj, stamp, cutoff)
-            if mark is not None:
+            if logged:
+                # Rows above a logged mark exist only if an earlier run stopped part-way.
                 above = spark.table(full).where(F.col("event_id") > F.lit(mark)).select("yyyymm", "event_id")
                 new = new.join(above, ["yyyymm", "event_id"], "left_anti")
             new.select(*spec.columns).write.parquet(stage)
             staged = spark.read.schema(spec.schema).parquet(stage)
-            insert(sorted_for_storage(staged, spec), full)
+            insert(sorted_for_storage(staged, spec, partitions_for(spark, stored_bytes(spark, [stage]))), full)
             top = staged.agg(F.max("event_id")).first()[0]
             high = mark if top is None else (top if mark is None else max(top, mark))
             if high is not None:

@@ -26,11 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 from nightwatch.functions.conform import DEFAULT_CUTOFF, truncate
 from nightwatch.operators.joins import flag_existing
 from nightwatch.plans.builds import object_keys, prepare_events
-from nightwatch.plans.warehouse import insert, sorted_for_storage
+from nightwatch.plans.warehouse import insert, partitions_for, sorted_for_storage
 from nightwatch.schemas import WAREHOUSE, source_schema
 from nightwatch.session import path_exists
 
 
+# Upper estimate of a stored event row's size in Parquet, for sizing write tasks.
+ROW_BYTES = 64
+
+
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event extract files (Parquet) under ``path`` as a stream, with the declared schema."""
     reader = spark.readStream.schema(source_schema("event_data"))
@@ -83,7 +87,9 @@ def start_raw_events_load(spark: SparkSession, source_path: str, defobj: DataFra
             session.catalog.refreshTable(full)
             stored = session.table(full).where(F.col("yyyymm").isin(months)).select("yyyymm", "event_id")
             new = ev.join(stored, ["yyyymm", "event_id"], "left_anti")
-            insert(sorted_for_storage(new, spec), full)
+            # The batch is cached, so its row count is cheap; it bounds the rows written.
+            tasks = partitions_for(session, ev.count() * ROW_BYTES)
+            insert(sorted_for_storage(new, spec, tasks), full)
         finally:
             ev.unpersist()
 

@@ -154,3 +154,17 @@ def test_reports_run_over_the_stored_warehouse(spark, wh):
         reports.conversion_by_month(a.raw_events, a.fact_alarm_events, a.raw_alarms))
     assert rows_of(reports.outcomes_by_month(w.raw_alarms, w.outcomes_by_key)) == rows_of(
         reports.outcomes_by_month(a.raw_alarms, a.outcomes_by_key))
+
+
+def test_write_tasks_follow_bytes(spark, wh):
+    database, staging, location = wh
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = warehouse.TARGET_FILE_BYTES
+    assert warehouse.partitions_for(spark, 10) is None
+    assert warehouse.partitions_for(spark, target * configured) is None
+    assert warehouse.partitions_for(spark, target * configured + 1) == configured + 1
+    assert warehouse.partitions_for(spark, target * 1000) == 1000
+    a = Archive(spark, data_dir("sf0.001"))
+    warehouse.upsert(spark, a.raw_events, database, "raw_events", staging)
+    assert warehouse.stored_bytes(spark, [f"{location}/raw_events", f"{location}/missing"]) > 0
+    assert warehouse.table_location(spark, f"{database}.raw_events").rstrip("/").endswith("raw_events")
