@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and splits skewed
 # partitions at runtime.  Broadcasts chosen from static size estimates are
@@ -82,3 +82,14 @@ def hadoop_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a result to the shared folder as Parquet and read it back.
+
+    Later steps then start from files that survive a lost executor, and each
+    of them shuffles the rows afresh, which lets Spark split a hot join key.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
