@@ -24,11 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightwatch.llm.words import (Words, column_bytes, hasher, join_words, ranges, slices, split_words, whole_windows,
-                                  window_hashes)
+from nightwatch.llm.words import (Words, column_bytes, expand, hasher, join_words, press, ranges, slices, split_words,
+                                  whole_windows, window_hashes)
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 3 << 20
 SHINGLE = 3
+TEXT_LEVEL = 3
 
 
 class _Collision(Exception):
@@ -99,13 +100,13 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:], len(breaks)) - 1
 
 
-PACKED = "bucket long, texts binary, docs binary, places binary, settled binary"
+PACKED = "bucket long, texts binary, lengths binary, docs binary, places binary, settled binary"
 SPANS = "doc_id long, first long, last long"
 
 
 def _pack(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send each slice's distinct windows to their buckets as packed runs of words."""
-    press = zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor(level=TEXT_LEVEL)
     shingle = min(SHINGLE, size)
     for batch in slices(batches, "text"):
         doc = np.asarray(batch.column("doc_id")).astype(np.int64)
@@ -132,12 +133,11 @@ def _pack(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterato
         rows = []
         for a, b in zip(head.tolist(), (tail + 1).tolist()):
             texts = b"".join([raw[s:e] for s, e in zip(begin[a:b].tolist(), end[a:b].tolist())])
-            lengths = (end[a:b] - begin[a:b]).tobytes()
-            rows.append((int(bucket[order[a]]), press.compress(lengths + texts), press.compress(who[a:b].tobytes()),
-                         press.compress(where[a:b].tobytes()), b"" if rows else press.compress(settled.tobytes())))
+            rows.append((int(bucket[order[a]]), packer.compress(texts), press(end[a:b] - begin[a:b]), press(who[a:b]),
+                         press(where[a:b]), b"" if rows else press(settled.ravel())))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 4])],
-            ["bucket", "texts", "docs", "places", "settled"])
+            [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 5])],
+            ["bucket", "texts", "lengths", "docs", "places", "settled"])
 
 
 def _spans(gone: np.ndarray, row: np.ndarray, doc: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
@@ -152,20 +152,12 @@ def _spans(gone: np.ndarray, row: np.ndarray, doc: np.ndarray, place: np.ndarray
 
 def _judge(table: pa.Table, size: int) -> pa.Table:
     """Ranges of words in one bucket whose windows also start in a smaller document."""
-    expand = zstandard.ZstdDecompressor()
-    texts, lengths, who, where, spans = [], [], [], [], []
-    for packed, docs, places, settled in zip(*(table.column(c).to_pylist() for c in
-                                               ("texts", "docs", "places", "settled"))):
-        who.append(np.frombuffer(expand.decompress(docs), np.int64))
-        where.append(np.frombuffer(expand.decompress(places), np.int64))
-        raw = expand.decompress(packed)
-        lengths.append(np.frombuffer(raw, np.int64, len(who[-1])))
-        texts.append(raw[8 * len(who[-1]):])
-        if settled:
-            spans.append(np.frombuffer(expand.decompress(settled), np.int64).reshape(-1, 3))
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    words = split_words(data, np.concatenate([[0], np.cumsum(np.concatenate(lengths))]))
-    doc, begin = np.concatenate(who), np.concatenate(where)
+    unpacker = zstandard.ZstdDecompressor()
+    columns = {c: table.column(c).to_pylist() for c in table.column_names}
+    doc, begin, lengths = (np.concatenate([expand(x) for x in columns[c]]) for c in ("docs", "places", "lengths"))
+    data = np.frombuffer(b"".join([unpacker.decompress(x) for x in columns["texts"]]), np.uint8)
+    spans = [expand(x).reshape(-1, 3) for x in columns["settled"] if x]
+    words = split_words(data, np.concatenate([[0], np.cumsum(lengths)]))
     place = np.arange(len(words.row)) - words.row_bounds()[words.row] + begin[words.row]
     windows, smallest, _ = _first_documents(words, doc, size)
     gone = windows[smallest < doc[words.row[windows]]]

@@ -15,9 +15,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -151,3 +152,15 @@ def join_words(words: Words, kept: np.ndarray | None = None) -> tuple[bytes, np.
     begin = stop - (last - first + 1)
     out[ranges(begin, last - first)] = words.data[ranges(first, last - first)]
     return out.tobytes(), begin, stop - 1
+
+
+def press(values: np.ndarray, level: int = 3) -> bytes:
+    """Compress whole numbers as differences, byte plane by byte plane."""
+    planes = np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=level).compress(planes.tobytes())
+
+
+def expand(raw: bytes) -> np.ndarray:
+    """The numbers that ``press`` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
