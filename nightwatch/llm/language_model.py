@@ -29,8 +29,8 @@ from nightwatch.session import store
 
 ORDER = 3
 BACKOFF = 0.4
-SLICE_TEXT = 8 << 20
-TEXT_PER_PARTITION = 12 << 20
+SLICE_TEXT = 2 << 20
+TEXT_PER_PARTITION = 6 << 20
 KEY_BITS = 40
 
 SLICES = "slice string, n_words long, docs binary, lengths binary, texts binary"

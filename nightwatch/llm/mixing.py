@@ -24,7 +24,7 @@ BLOCK_DOCUMENTS = 16
 SIZE_POWER = 0.7
 MIN_PERIOD, MAX_PERIOD = 1024, 1 << 18
 MAX_SOURCES = 10_000
-ROWS_PER_GROUP = 20_000
+ROWS_PER_GROUP = 4_000
 
 
 def shares_of(weights: dict[str, float]) -> dict[str, int]:

@@ -29,6 +29,8 @@ KINDS = {
     "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
+# Every entity holds one of these; texts without them need no closer look.
+HINT = f"[0-9@]|{TITLES}"
 # Letters are exchanged within these groups.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
              "àáâãäåèéêëìíîïòóôõöùúûü"]
@@ -131,7 +133,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     number and put together again from the pieces between their entities.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text")) \
-        .withColumn("found", F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
+        .withColumn("found", F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+                    .otherwise(F.array().cast("array<string>")))
     clean = rows.where(F.size("found") == 0).select("document", "text", F.lit(0).cast("long").alias("n_entities"))
     hit = store(rows.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()), "personal")
     mentions = hit.select("row", F.posexplode("found").alias("place", "entity")) \
