@@ -7,7 +7,8 @@ buckets: ordering happens inside (object, bucket) partitions, and the few
 values that cross a bucket border are carried over by a window over the
 small per-bucket summary table.  By default buckets are range partitions of
 (object, time), so their size is bounded even when one object floods a
-single hour.
+single hour.  Range borders are sampled anew whenever a plan runs, so the
+bucketed rows are stored once and every later step reads those files.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import truncate
+from nightwatch.session import store
 
 
 DEFAULT_BUCKET = "range"
@@ -31,7 +33,8 @@ def with_bucket(events: DataFrame, key: str, time: str, bucket: str = DEFAULT_BU
     ``"month"``) cuts each timeline at fixed time borders instead.
     """
     if bucket == "range":
-        return events.repartitionByRange(key, time).withColumn("__bucket", F.spark_partition_id())
+        ranged = events.repartitionByRange(key, time).withColumn("__bucket", F.spark_partition_id())
+        return store(ranged, "timeline")
     return events.withColumn("__bucket", truncate(F.col(time), bucket))
 
 

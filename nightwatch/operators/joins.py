@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is broadcast; above it the join shuffles
-# and AQE re-plans it (and splits skewed partitions) at runtime.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is broadcast if Spark estimates its plan at no more bytes than this.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan, from file sizes; no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The count is one cheap job over the small side; a large side is returned
-    unchanged so the join falls back to a shuffle.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is small.
+
+    A larger side is returned unchanged, so the join falls back to a shuffle.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def code_lookup(lookup: DataFrame, key: str, value: str, key_as: str, value_as: str) -> DataFrame:
@@ -39,17 +42,17 @@ SALT_BUCKETS = 32
 
 
 def left_join_per_key(facts: DataFrame, per_key: DataFrame, key: str,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                      max_broadcast_bytes: int = BROADCAST_MAX_BYTES, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Left join ``facts`` to ``per_key``, a table with at most one row per ``key``.
 
-    Facts are never dropped or multiplied.  A small ``per_key`` (checked by
-    counting) is broadcast.  A large one is joined on (key, salt): each fact
-    row gets a salt from a hash of the whole row, and each ``per_key`` row is
-    copied once per salt, so a key holding a large share of the facts is
-    spread over ``salt_buckets`` tasks instead of one.
+    For keys that may be hot, such as objects.  Facts are never dropped or
+    multiplied.  A small ``per_key`` is broadcast.  A large one is joined on
+    (key, salt): each fact row gets a salt from a hash of the whole row, and
+    each ``per_key`` row is copied once per salt, so a key holding a large
+    share of the facts is spread over ``salt_buckets`` tasks instead of one.
     """
     other = [c for c in per_key.columns if c != key]
-    if per_key.count() <= max_broadcast_rows:
+    if estimated_bytes(per_key) <= max_broadcast_bytes:
         return facts.join(F.broadcast(per_key), key, "left").select(*facts.columns, *other)
     salted = facts.withColumn("__salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
     copies = per_key.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
@@ -57,16 +60,27 @@ def left_join_per_key(facts: DataFrame, per_key: DataFrame, key: str,
     return joined.select(*facts.columns, *other)
 
 
+def _hits(keys: DataFrame, key: str) -> DataFrame:
+    return keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("__hit", F.lit(True))
+
+
 def flag_existing(facts: DataFrame, keys: DataFrame, key: str, out: str,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Add boolean ``out``: whether ``facts[key]`` occurs among ``keys[key]``.
+                  max_broadcast_bytes: int = BROADCAST_MAX_BYTES, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Add boolean ``out``: whether ``facts[key]``, a key that may be hot, occurs among ``keys[key]``.
 
     An existence join: the key set is made distinct first, so rows are never
-    dropped or multiplied.  Small key sets are broadcast; large ones are
-    joined with salted hot keys (see ``left_join_per_key``).
+    dropped or multiplied (see ``left_join_per_key``).
+    """
+    joined = left_join_per_key(facts, _hits(keys, key), key, max_broadcast_bytes, salt_buckets)
+    return joined.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
+
+
+def flag_existing_id(facts: DataFrame, ids: DataFrame, key: str, out: str) -> DataFrame:
+    """``flag_existing`` for ids, which few rows share: one plain join and no copies.
+
+    Facts already shuffled by the id, as after de-duplication, are not shuffled again.
     """
-    hits = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("__hit", F.lit(True))
-    joined = left_join_per_key(facts, hits, key, max_broadcast_rows, salt_buckets)
+    joined = facts.join(_hits(ids, key), key, "left").select(*facts.columns, "__hit")
     return joined.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 
 

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (fractions dropped), NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end`` (fractions dropped), NULL if either is NULL.
+
+    Wall-clock times are subtracted as they stand, so a clock change in the
+    session's time zone has no effect.
+    """
+    gap = end - start
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (part("DAY").cast("bigint") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60
+            + part("SECOND").cast("bigint")).cast("bigint")
 
 
 def nearest_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,26 @@ from nightwatch.sources.tables import read_source
 class Archive:
     """Source tables of one archive export and the warehouse tables they give.
 
+    The source is a folder of Parquet tables or a mapping from table name to
+    DataFrame, for instance tables read from a database with ``read_jdbc``.
+
     Every attribute is a lazy DataFrame; nothing runs until an action.  The
     same attribute returns the same plan, so Spark can reuse its exchanges
     when a job reads it twice.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, *,
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame], *,
                  loaded_at: str | dt.datetime = builds.DEFAULT_LOADED_AT,
                  cutoff: str | dt.datetime = DEFAULT_CUTOFF):
         self.spark = spark
-        self.source_dir = source_dir
+        self.origin = source
         self.loaded_at = loaded_at
         self.cutoff = cutoff
 
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        if isinstance(self.origin, str):
+            return read_source(self.spark, self.origin, name)
+        return self.origin[name]
 
     @cached_property
     def defobj(self) -> DataFrame:

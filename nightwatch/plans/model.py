@@ -1,10 +1,10 @@
 """Which incidents will need a crew: a logistic model on object, time and linked events.
 
-Features are known when an incident opens: the object's category and guard
-status, the hour and weekday of creation, and the codes of its linked events
-summed per event category.  They are built with grouped aggregates and a
-fixed-value pivot, assembled into vectors, and fitted with MLlib's
-distributed logistic regression.  The model is trained on the earlier 80% of
+Features are what is known when an incident opens: the object's category and
+guard status, the hour and weekday of creation, and the codes and categories
+of the linked events that happened up to then.  Codes of all kinds are counted
+as tokens, whose vocabulary is learned from the training incidents, so no
+list of codes has to be kept.  The model is trained on the earlier 80% of
 incidents by creation time and scored on the later 20%, so its output is a
 held-out prediction for incidents it has not seen.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,49 +25,45 @@ from nightwatch.operators.stats import seconds_between
 from nightwatch.plans.archive import Archive
 from nightwatch.session import shared_dir
 
-CATEGORY_IDS = list(range(0, 10))  # event category ids that occur in the archive's code table
-KATEG_CODES = (0, 1, 2, 3)
-GUARD_CODES = (0, 1, 2)
+NUMBERS = ("residential", "hour_sin", "hour_cos", "log_linked", "log_linked_alarm")
 
 
 def incident_features(alarms: DataFrame, objects: DataFrame, links: DataFrame, events: DataFrame,
                       event_types: DataFrame) -> DataFrame:
-    """One row per incident: label ``needs_crew`` and numeric feature columns."""
+    """One row per incident: label ``needs_crew``, ``tokens`` for its codes, and numeric columns.
+
+    An incident has at most one token per event code and category, so its
+    tokens stay few however many events are linked.
+    """
+    # Event types are keyed by a smallint code: at most 65,536 rows.
     types = F.broadcast(event_types.select("mess_low", "category_id", "is_alarm"))
     linked = (links.select("alarm_id", "event_id")
-              .join(events.select("event_id", "mess_low"), "event_id")
-              .join(types, "mess_low", "left")
-              .withColumn("category_id", F.coalesce(F.col("category_id"), F.lit(-1))))
-    per_cat = (linked.groupBy("alarm_id").pivot("category_id", [-1, *CATEGORY_IDS])
-               .agg(F.count(F.lit(1))).na.fill(0))
-    per_cat = per_cat.select("alarm_id", *[F.col(str(c)).alias(f"cat_{c}".replace("-", "m")) for c in [-1, *CATEGORY_IDS]])
-    totals = linked.groupBy("alarm_id").agg(
+              .join(events.select("event_id", "dttm", "mess_low"), "event_id")
+              .join(alarms.select("alarm_id", "created"), "alarm_id")
+              .where(F.col("dttm") <= F.col("created"))
+              .join(types, "mess_low", "left"))
+    per_incident = linked.groupBy("alarm_id").agg(
         F.count(F.lit(1)).alias("linked_events"),
-        F.count_if(F.coalesce(F.col("is_alarm"), F.lit(False))).alias("linked_alarm_events"))
+        F.count_if(F.coalesce(F.col("is_alarm"), F.lit(False))).alias("linked_alarm_events"),
+        F.collect_set(F.concat(F.lit("code "), F.col("mess_low").cast("string"))).alias("codes"),
+        F.collect_set(F.concat(F.lit("event category "), F.col("category_id").cast("string"))).alias("categories"))
     objs = objects.select("object_id_anon", "kateg_code", "guard_code", "kateg_name")
     base = alarms.select("alarm_id", "created", "yyyymm", "object_id_anon",
                          F.col("dispatched_at").isNotNull().alias("needs_crew"))
-    df = left_join_per_key(base, objs, "object_id_anon").join(totals, "alarm_id", "left").join(per_cat, "alarm_id", "left")
+    df = left_join_per_key(base, objs, "object_id_anon").join(per_incident, "alarm_id", "left")
     hour = F.hour("created") + F.minute("created") / 60.0
-    weekday = (F.dayofweek("created") + 5) % 7
-    cols = [
-        *[(F.col("kateg_code") == k).cast("double").alias(f"kateg_{k}") for k in KATEG_CODES],
-        F.col("kateg_code").isNull().cast("double").alias("kateg_unknown"),
-        *[(F.col("guard_code") == g).cast("double").alias(f"guard_{g}") for g in GUARD_CODES],
-        is_residential(F.col("kateg_name")).cast("double").alias("residential"),
+    token = lambda name, value: F.concat(F.lit(name + " "), F.coalesce(value.cast("string"), F.lit("unknown")))
+    own = F.array(token("object category", F.col("kateg_code")), token("guard status", F.col("guard_code")),
+                  token("weekday", F.dayofweek("created")))
+    none = F.array().cast("array<string>")
+    return df.select(
+        "alarm_id", "created", "yyyymm", "needs_crew",
+        F.concat(own, F.coalesce("codes", none), F.coalesce("categories", none)).alias("tokens"),
+        F.coalesce(is_residential(F.col("kateg_name")), F.lit(False)).cast("double").alias("residential"),
         F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"),
         F.cos(hour * (2 * math.pi / 24)).alias("hour_cos"),
-        *[(weekday == d).cast("double").alias(f"weekday_{d}") for d in range(7)],
         F.log1p(F.coalesce(F.col("linked_events"), F.lit(0))).alias("log_linked"),
-        F.log1p(F.coalesce(F.col("linked_alarm_events"), F.lit(0))).alias("log_linked_alarm"),
-        *[F.log1p(F.coalesce(F.col(f"cat_{c}".replace("-", "m")), F.lit(0))).alias(f"log_cat_{c}".replace("-", "m"))
-          for c in [-1, *CATEGORY_IDS]],
-    ]
-    return df.select("alarm_id", "created", "yyyymm", "needs_crew", *cols)
-
-
-def feature_columns(features: DataFrame) -> list[str]:
-    return [c for c in features.columns if c not in ("alarm_id", "created", "yyyymm", "needs_crew")]
+        F.log1p(F.coalesce(F.col("linked_alarm_events"), F.lit(0))).alias("log_linked_alarm"))
 
 
 def fit_and_score(features: DataFrame, train_share: float = 0.8, reg: float = 0.01) -> DataFrame:
@@ -80,11 +76,12 @@ def fit_and_score(features: DataFrame, train_share: float = 0.8, reg: float = 0.
     # once in the shared folder, so passes (and lost executors) reread files.
     shared_dir(features.sparkSession)
     feats = features.na.fill(0.0).checkpoint()
-    cols = feature_columns(feats)
     stamp = seconds_between(F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("created")).cast("double")
     split = feats.agg(F.percentile_approx(stamp, train_share, 10000)).first()[0]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(
-        feats.withColumn("label", F.col("needs_crew").cast("double")))
+    # Codes are smallints, so the vocabulary that reaches the driver is bounded.
+    codes = CountVectorizer(inputCol="tokens", outputCol="code_counts", binary=True).fit(feats.where(stamp <= F.lit(split)))
+    assembled = VectorAssembler(inputCols=["code_counts", *NUMBERS], outputCol="features").transform(
+        codes.transform(feats.withColumn("label", F.col("needs_crew").cast("double"))))
     train = assembled.where(stamp <= F.lit(split))
     test = assembled.where(stamp > F.lit(split))
     rate = train.agg(F.avg("label")).first()[0] or 0.0

@@ -84,17 +84,19 @@ def late_arrivals(event_data: DataFrame, start: str = "2016-01-01 00:00:00", end
     """Events whose time lies well behind the latest time of events that arrived before them.
 
     The high-water mark is a running maximum in id order, computed in two
-    levels so that no task sees the whole table: ids are cut into contiguous
-    blocks of about ``rows_per_block`` rows; each block takes a running max
+    levels so that no task sees the whole table: ids are cut at their quantiles
+    into blocks of about ``rows_per_block`` rows, however unevenly they lie; each block takes a running max
     inside itself, and the maxima of all earlier blocks come from a window
     over the small per-block table.
     """
     ev = (event_data.where((F.col("DTTM") >= ts_literal(start)) & (F.col("DTTM") < ts_literal(end)))
           .select("EVENTID", "DTTM").dropDuplicates(["EVENTID"]))
-    bounds = ev.agg(F.min("EVENTID").alias("lo"), F.max("EVENTID").alias("hi"), F.count(F.lit(1)).alias("n"))
-    blocks = F.greatest(F.ceil(bounds.select("n").scalar() / F.lit(rows_per_block)), F.lit(1))
-    width = (bounds.select(F.col("hi") - F.col("lo") + 1).scalar()) / blocks
-    ev = ev.withColumn("__block", F.floor((F.col("EVENTID") - bounds.select("lo").scalar()) / width))
+    rows = ev.count()
+    cuts = [k * rows_per_block / rows for k in range(1, -(-rows // rows_per_block))] if rows else []
+    borders = sorted(set(ev.approxQuantile("EVENTID", cuts, rows_per_block / rows / 4))) if cuts else []
+    # The borders, one per block, are sorted: a row's block is the number of borders below its id.
+    block = F.size(F.filter(F.lit(borders), lambda b: b < F.col("EVENTID"))) if borders else F.lit(0)
+    ev = ev.withColumn("__block", block)
     w_in = Window.partitionBy("__block").orderBy("EVENTID").rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("__in_block", F.max("DTTM").over(w_in))
     per_block = ev.groupBy("__block").agg(F.max("DTTM").alias("__block_max"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.keys import SYSTEM_ID, UNKNOWN_ID, is_marker
 from nightwatch.functions.text import is_residential
-from nightwatch.operators.joins import flag_existing, left_join_per_key
+from nightwatch.operators.joins import flag_existing, flag_existing_id, left_join_per_key
 from nightwatch.operators.stats import nearest_rank, seconds_between
 from nightwatch.plans.archive import Archive
 from nightwatch.plans.builds import with_tables
@@ -41,7 +41,7 @@ def loaded_links(links: DataFrame, alarms: DataFrame) -> DataFrame:
 
 def flag_converted(events: DataFrame, links: DataFrame, alarms: DataFrame, out: str = "converted") -> DataFrame:
     """Flag events linked to at least one loaded incident; several links count once."""
-    return flag_existing(events, loaded_links(links, alarms).select("event_id"), "event_id", out)
+    return flag_existing_id(events, loaded_links(links, alarms).select("event_id"), "event_id", out)
 
 
 # ---------------------------------------------------------------- events
@@ -589,8 +589,8 @@ WHERE alarm_id NOT IN (SELECT alarm_id FROM fact_alarm_events)"""
 
 def dangling(links: DataFrame, events: DataFrame, alarms: DataFrame) -> DataFrame:
     """Stored links whose event, incident or both are not stored."""
-    ln = flag_existing(links.select("alarm_id", "event_id"), events.select("event_id"), "event_id", "__ev")
-    ln = flag_existing(ln, alarms.select("alarm_id"), "alarm_id", "__al")
+    ln = flag_existing_id(links.select("alarm_id", "event_id"), events.select("event_id"), "event_id", "__ev")
+    ln = flag_existing_id(ln, alarms.select("alarm_id"), "alarm_id", "__al")
     missing = (F.when(~F.col("__ev") & ~F.col("__al"), "both")
                .when(~F.col("__ev"), "event").when(~F.col("__al"), "incident"))
     return ln.select("alarm_id", "event_id", missing.alias("missing")).where(F.col("missing").isNotNull())

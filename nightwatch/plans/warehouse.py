@@ -3,17 +3,19 @@
 Tables live in a Spark catalog database as managed Parquet tables.  The two
 facts are partitioned by month and sorted by id inside each month, so month
 filters prune folders and id filters skip files and row groups by their
-min/max statistics.  Writes replace whole months with dynamic partition
-overwrite, which makes every load idempotent: rerunning a batch rewrites the
-same months with the same rows.
+min/max statistics.  A rewrite puts its rows into a new folder and then
+switches the table, or each touched month, to that folder: readers see the old
+rows or the new ones, and a failed write leaves the old ones in place.  Folders
+of earlier versions stay on disk until the owner of the warehouse removes them.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +47,50 @@ def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri
 
 
+# A lock older than this was left by a job that died.
+LOCK_EXPIRY_SECONDS = 6 * 3600
+
+
+def _write_text(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
+    hpath, fs = hadoop_path(spark, path)
+    out = fs.create(hpath, overwrite)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    hpath, fs = hadoop_path(spark, path)
+    source = fs.open(hpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 @contextlib.contextmanager
-def writer_lock(spark: SparkSession, database: str, table: str) -> Iterator[None]:
-    """Allow one writer per table: a lock file created atomically, removed on exit."""
-    hpath, fs = hadoop_path(spark, f"{database_location(spark, database).rstrip('/')}/_locks/{table}.lock")
-    if not fs.createNewFile(hpath):
+def writer_lock(spark: SparkSession, database: str, table: str,
+                expiry_seconds: int = LOCK_EXPIRY_SECONDS) -> Iterator[None]:
+    """Allow one writer per table: a lock file that names its owner, removed on exit.
+
+    A lock older than ``expiry_seconds`` is taken over, so a job that died
+    does not block later ones.
+    """
+    path = f"{database_location(spark, database).rstrip('/')}/_locks/{table}.lock"
+    hpath, fs = hadoop_path(spark, path)
+    owner = uuid.uuid4().hex
+    try:
+        _write_text(spark, path, owner, overwrite=False)
+    except Exception:
+        if not fs.exists(hpath) or time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000 < expiry_seconds:
+            raise RuntimeError(f"{database}.{table} is being written by another job") from None
+        _write_text(spark, path, owner, overwrite=True)
+    if _read_text(spark, path) != owner:
         raise RuntimeError(f"{database}.{table} is being written by another job")
     try:
         yield
     finally:
-        fs.delete(hpath, False)
+        if fs.exists(hpath) and _read_text(spark, path) == owner:
+            fs.delete(hpath, False)
 
 
 # Bytes of Parquet each write task aims for; a task writes about one file.
@@ -108,15 +144,37 @@ def insert(df: DataFrame, full_name: str, overwrite: bool = False) -> None:
     df.select(*order).write.insertInto(full_name, overwrite=overwrite)
 
 
-@contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _month_locations(spark: SparkSession, full_name: str, months: Iterable[int], month_col: str) -> dict[int, str]:
+    """Folder of each of the given months that the table holds."""
+    held = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {full_name}").collect()}
+    out = {}
+    for m in held & set(months):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name} PARTITION ({month_col} = {m})").collect()
+        out[m] = next(r.data_type for r in rows if r.col_name == "Location")
+    return out
+
+
+def publish(df: DataFrame, spec: TableSpec, database: str, months: Iterable[int] = (), tasks: int | None = None) -> None:
+    """Write ``df`` into a new folder, then switch the table or its ``months`` to it.
+
+    ``df`` holds all rows of what is replaced.  Each switch is one change in
+    the catalog.
+    """
+    spark, full = df.sparkSession, f"{database}.{spec.name}"
+    root = database_location(spark, database).rstrip("/")
+    rows = sorted_for_storage(df.select(*spark.table(full).columns), spec, tasks)
+    if spec.month_col:
+        folder = f"{root}/{spec.name}/_version-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(spec.month_col).parquet(folder)
+        held = _month_locations(spark, full, months, spec.month_col)
+        for m in months:
+            part, place = f"PARTITION ({spec.month_col} = {m})", f"LOCATION '{folder}/{spec.month_col}={m}'"
+            spark.sql(f"ALTER TABLE {full} {part} SET {place}" if m in held else f"ALTER TABLE {full} ADD {part} {place}")
+    else:
+        folder = f"{root}/{spec.name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(full)
 
 
 def _months(staged: DataFrame, month_col: str) -> list[int]:
@@ -144,11 +202,10 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
     stay.  The batch is computed once, into a staging folder under
     ``staging_dir`` (its validation guards run there, before the table is
     touched).  For the monthly facts only the months found in the staged
-    batch are read and rewritten, through dynamic partition overwrite; other
-    months' files are left alone.  Unpartitioned tables are merged into the
-    staging folder too, since Spark cannot overwrite a table it is reading.
-    Only one writer may hold a table at a time.  The staging folder is made
-    and removed by this call.
+    batch are read and rewritten; other months' files are left alone.  The
+    merged rows are published as a new version (see ``publish``).  Only one
+    writer may hold a table at a time.  The staging folder is made and
+    removed by this call.
     """
     spec = WAREHOUSE[table]
     full = f"{database}.{table}"
@@ -156,32 +213,21 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
     stage = f"{staging_dir.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, table):
         try:
+            batch.select(*spec.columns).write.parquet(stage)
+            staged = spark.read.schema(spec.schema).parquet(stage)
             stored = spark.table(full).select(*spec.columns)
+            months: list[int] = []
             if spec.month_col:
-                batch.select(*spec.columns).write.parquet(f"{stage}/batch")
-                staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
                 months = _months(staged, spec.month_col)
                 if not months:
                     return
-                touched = stored.where(F.col(spec.month_col).isin(months))
-                merged = latest_by_key_in_month(touched.unionByName(staged), spec.keys, spec.month_col)
-                location = table_location(spark, full).rstrip("/")
-                size = stored_bytes(spark, [f"{stage}/batch"] + [f"{location}/{spec.month_col}={m}" for m in months])
-                with _dynamic_overwrite(spark):
-                    insert(sorted_for_storage(merged, spec, partitions_for(spark, size)), full, overwrite=True)
+                old = list(_month_locations(spark, full, months, spec.month_col).values())
+                merged = staged if not old else stored.where(F.col(spec.month_col).isin(months)).unionByName(staged)
+                merged = latest_by_key_in_month(merged, spec.keys, spec.month_col)
             else:
-                batch.select(*spec.columns).write.parquet(f"{stage}/batch")
-                staged = spark.read.schema(spec.schema).parquet(f"{stage}/batch")
-                location = table_location(spark, full).rstrip("/")
-                size = stored_bytes(spark, [f"{stage}/batch", location])
-                if stored.limit(1).count() == 0:
-                    # Nothing stored yet: the staged batch alone is the new table.
-                    insert(sorted_for_storage(latest_by_key(staged, spec.keys), spec, partitions_for(spark, size)), full,
-                           overwrite=True)
-                    return
+                old = [table_location(spark, full)]
                 merged = latest_by_key(stored.unionByName(staged), spec.keys)
-                sorted_for_storage(merged, spec, partitions_for(spark, size)).write.parquet(f"{stage}/merged")
-                insert(spark.read.schema(spec.schema).parquet(f"{stage}/merged"), full, overwrite=True)
+            publish(merged, spec, database, months, partitions_for(spark, stored_bytes(spark, [stage, *old])))
         finally:
             _remove(spark, stage)
 
@@ -206,17 +252,19 @@ def stored_summary(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
-def load_all(spark: SparkSession, source_dir: str, database: str, *, location: str | None = None,
+def load_all(spark: SparkSession, source: str | Mapping[str, DataFrame], database: str, *, location: str | None = None,
              staging_dir: str, loaded_at: str | dt.datetime | None = None,
              cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Full load: validate all six builds, then upsert each into the warehouse.
 
-    Nothing is written unless every check passes.  ``loaded_at`` defaults to
+    ``source`` is a folder of Parquet tables or a mapping from table name to
+    DataFrame, such as tables read from a database.  Nothing is written unless
+    every check passes.  ``loaded_at`` defaults to
     the current wall-clock time, one value for the whole run.  Returns the
     stored tables' summary.
     """
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
-    a = Archive(spark, source_dir, loaded_at=stamp, cutoff=cutoff)
+    a = Archive(spark, source, loaded_at=stamp, cutoff=cutoff)
     bad = [r for r in validation_report(a).collect() if r.violations]
     if bad:
         detail = "; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
@@ -235,64 +283,101 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
                     loaded_at=builds.DEFAULT_LOADED_AT)
 
 
-MARKS_TABLE = "_load_marks"
+APPENDS = "table_name string, folder string, state string"
+
+
+def _appends_path(spark: SparkSession, database: str) -> str:
+    return f"{database_location(spark, database).rstrip('/')}/_appends"
+
+
+def _log_append(spark: SparkSession, database: str, table: str, folder: str, state: str) -> None:
+    spark.createDataFrame([(table, folder, state)], APPENDS).write.mode("append").parquet(_appends_path(spark, database))
 
 
-def _marks_path(spark: SparkSession, database: str) -> str:
-    return f"{database_location(spark, database).rstrip('/')}/{MARKS_TABLE}"
+def append(rows: DataFrame, database: str, table: str, folder: str) -> None:
+    """Append rows so that a stop at any point is made good by ``finish_appends``.
 
+    The rows are written to ``folder`` first and the append is recorded, then
+    they go into the table and the record is closed.  The folder is removed
+    once the table holds them.
+    """
+    spark, spec = rows.sparkSession, WAREHOUSE[table]
+    rows.select(*spec.columns).write.parquet(folder)
+    _log_append(spark, database, table, folder, "begun")
+    staged = spark.read.schema(spec.schema).parquet(folder)
+    insert(sorted_for_storage(staged, spec, partitions_for(spark, stored_bytes(spark, [folder]))), f"{database}.{table}")
+    _log_append(spark, database, table, folder, "done")
+    _remove(spark, folder)
+
+
+def finish_appends(spark: SparkSession, database: str, table: str) -> None:
+    """Add the rows that an interrupted ``append`` has not stored yet.
 
-def _last_mark(spark: SparkSession, database: str, table: str) -> int | None:
-    """Highest id of the last completed incremental run of ``table``, if any."""
-    path = _marks_path(spark, database)
+    Afterwards the largest stored id is again the largest one ever loaded.
+    """
+    path, spec = _appends_path(spark, database), WAREHOUSE[table]
     if not path_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).where(F.col("table_name") == table).agg(F.max("high_water")).first()
-    return row[0]
+        return
+    log = spark.read.schema(APPENDS).parquet(path).where(F.col("table_name") == table)
+    begun = log.groupBy("folder").agg(F.max(F.col("state") == "done").alias("done")).where("not done").collect()
+    for folder in (r.folder for r in begun):
+        staged = spark.read.schema(spec.schema).parquet(folder)
+        stored, keys = spark.table(f"{database}.{table}"), list(spec.keys)
+        if spec.month_col:
+            stored = stored.where(F.col(spec.month_col).isin(_months(staged, spec.month_col)))
+            keys.append(spec.month_col)
+        insert(sorted_for_storage(staged.join(stored.select(*keys), keys, "left_anti"), spec), f"{database}.{table}")
+        _log_append(spark, database, table, folder, "done")
+
+
+def _stored_bound(spark: SparkSession, database: str, table: str, bound) -> int | None:
+    return spark.table(f"{database}.{table}").agg(bound(WAREHOUSE[table].id_col)).first()[0]
 
 
 def load_events_increment(spark: SparkSession, event_data: DataFrame, defobj: DataFrame, database: str, *,
                           loaded_at: str | dt.datetime | None = None,
                           cutoff: str | dt.datetime = DEFAULT_CUTOFF, staging_dir: str | None = None) -> int | None:
-    """Append events newer than the stored high-water mark; returns the new mark.
-
-    The mark is the largest event id of the last completed run (recorded in
-    ``_load_marks`` after each successful append), else the largest stored id;
-    with an empty table everything is loaded.  The id filter is a literal, so
-    it reaches the Parquet scan of the source.  Candidates above the mark are
-    anti-joined with stored ids above it, so a run that stopped after writing
-    part of its rows is resumed without copies or gaps.  New rows are built
-    once into a staging folder, then appended in (month, id) order.
-    Corrections to already stored ids are not picked up.
+    """Append events with an id above the largest stored one; returns the new largest id.
+
+    An append that an earlier run left unfinished is completed first.  With
+    an empty table everything is loaded.  The id filter is a literal, so it
+    reaches the Parquet scan of the source.  Corrections to already stored
+    ids are not picked up.
     """
-    spec = WAREHOUSE["raw_events"]
-    full = f"{database}.raw_events"
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
     stage = f"{(staging_dir or default_staging(spark, database)).rstrip('/')}/increment-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, "raw_events"):
-        try:
-            mark = _last_mark(spark, database, "raw_events")
-            logged = mark is not None
-            if mark is None:
-                mark = spark.table(full).agg(F.max("event_id")).first()[0]
-            source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
-            new = builds.build_raw_events(source, defobj, stamp, cutoff)
-            if logged:
-                # Rows above a logged mark exist only if an earlier run stopped part-way.
-                above = spark.table(full).where(F.col("event_id") > F.lit(mark)).select("yyyymm", "event_id")
-                new = new.join(above, ["yyyymm", "event_id"], "left_anti")
-            new.select(*spec.columns).write.parquet(stage)
-            staged = spark.read.schema(spec.schema).parquet(stage)
-            insert(sorted_for_storage(staged, spec, partitions_for(spark, stored_bytes(spark, [stage]))), full)
-            top = staged.agg(F.max("event_id")).first()[0]
-            high = mark if top is None else (top if mark is None else max(top, mark))
-            if high is not None:
-                (spark.createDataFrame([("raw_events", int(high), str(stamp))],
-                                       "table_name string, high_water bigint, loaded_at string")
-                 .write.mode("append").parquet(_marks_path(spark, database)))
-            return high
-        finally:
-            _remove(spark, stage)
+        finish_appends(spark, database, "raw_events")
+        mark = _stored_bound(spark, database, "raw_events", F.max)
+        source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
+        append(builds.build_raw_events(source, defobj, stamp, cutoff), database, "raw_events", stage)
+        return _stored_bound(spark, database, "raw_events", F.max)
+
+
+def load_incidents_increment(spark: SparkSession, alarm: DataFrame, alarm_event: DataFrame, database: str, *,
+                             loaded_at: str | dt.datetime | None = None,
+                             cutoff: str | dt.datetime = DEFAULT_CUTOFF, staging_dir: str | None = None) -> int | None:
+    """Append incidents above the largest stored id, and links not stored yet.
+
+    Links count from the smallest stored incident on, as in a full load, and
+    may name events or incidents that are absent.  Unfinished appends of an
+    earlier run are completed first.  Returns the largest stored incident id.
+    """
+    stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
+    stage = f"{(staging_dir or default_staging(spark, database)).rstrip('/')}/increment-{uuid.uuid4().hex[:12]}"
+    with writer_lock(spark, database, "raw_alarms"), writer_lock(spark, database, "fact_alarm_events"):
+        finish_appends(spark, database, "raw_alarms")
+        finish_appends(spark, database, "fact_alarm_events")
+        mark = _stored_bound(spark, database, "raw_alarms", F.max)
+        source = alarm if mark is None else alarm.where(F.col("ALARMID") > F.lit(mark))
+        append(builds.build_raw_alarms(source, stamp, cutoff), database, "raw_alarms", f"{stage}-incidents")
+        first = _stored_bound(spark, database, "raw_alarms", F.min)
+        known = spark.table(f"{database}.fact_alarm_events").select("alarm_id", "event_id")
+        links = alarm_event.where(F.col("ALARMID") >= F.lit(first)).select(
+            F.col("ALARMID").alias("alarm_id"), F.col("EVENTID").alias("event_id")).distinct() \
+            .join(known, ["alarm_id", "event_id"], "left_anti").withColumn("loaded_at", F.lit(str(stamp)).cast("timestamp_ntz"))
+        append(links, database, "fact_alarm_events", f"{stage}-links")
+        return _stored_bound(spark, database, "raw_alarms", F.max)
 
 
 def expire(spark: SparkSession, database: str, before_yyyymm: int,

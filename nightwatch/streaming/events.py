@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightwatch.functions.conform import DEFAULT_CUTOFF, truncate
 from nightwatch.operators.joins import flag_existing
 from nightwatch.plans.builds import object_keys, prepare_events
-from nightwatch.plans.warehouse import insert, partitions_for, sorted_for_storage
+from nightwatch.plans.warehouse import insert, partitions_for, sorted_for_storage, writer_lock
 from nightwatch.schemas import WAREHOUSE, source_schema
 from nightwatch.session import path_exists
 
@@ -48,6 +48,21 @@ def _batch_months(df: DataFrame) -> list[int]:
     return [r[0] for r in df.select("yyyymm").distinct().collect()]
 
 
+def _read_sink(session: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Rows a stream has written so far; none if its first write never finished."""
+    if not path_exists(session, path):
+        return session.createDataFrame([], ddl)
+    session.catalog.refreshByPath(path)
+    return session.read.schema(ddl).parquet(path)
+
+
+def _not_among(batch: DataFrame, earlier: DataFrame, months: list[int]) -> DataFrame:
+    """Rows of a batch whose id is not stored; only the batch's months and id range are read."""
+    low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+    known = earlier.where(F.col("yyyymm").isin(months) & F.col("event_id").between(low, high))
+    return batch.join(known.select("yyyymm", "event_id"), ["yyyymm", "event_id"], "left_anti")
+
+
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -85,11 +100,10 @@ def start_raw_events_load(spark: SparkSession, source_path: str, defobj: DataFra
                 return
             session = batch.sparkSession
             session.catalog.refreshTable(full)
-            stored = session.table(full).where(F.col("yyyymm").isin(months)).select("yyyymm", "event_id")
-            new = ev.join(stored, ["yyyymm", "event_id"], "left_anti")
             # The batch is cached, so its row count is cheap; it bounds the rows written.
             tasks = partitions_for(session, ev.count() * ROW_BYTES)
-            insert(sorted_for_storage(new, spec, tasks), full)
+            with writer_lock(session, database, "raw_events"):
+                insert(sorted_for_storage(_not_among(ev, session.table(full), months), spec, tasks), full)
         finally:
             ev.unpersist()
 
@@ -98,6 +112,9 @@ def start_raw_events_load(spark: SparkSession, source_path: str, defobj: DataFra
 
 
 ALERT_COLUMNS = ("event_id", "object_id_anon", "dttm", "mess_low")
+ALERTS = "event_id bigint, object_id_anon string, dttm timestamp_ntz, mess_low smallint, yyyymm int"
+COUNTED = "event_id bigint, hour_start timestamp_ntz, is_alarm boolean, yyyymm int, batch_id bigint"
+COUNTS = "hour_start timestamp_ntz, events bigint, alarm_events bigint, batch_id bigint"
 
 
 def start_orphan_alerts(spark: SparkSession, source_path: str, defobj: DataFrame, alerts_path: str,
@@ -118,12 +135,7 @@ def start_orphan_alerts(spark: SparkSession, source_path: str, defobj: DataFrame
             months = _batch_months(ev)
             if not months:
                 return
-            new = ev
-            session = batch.sparkSession
-            if path_exists(spark, alerts_path):
-                session.catalog.refreshByPath(alerts_path)
-                sent = session.read.parquet(alerts_path).where(F.col("yyyymm").isin(months)).select("yyyymm", "event_id")
-                new = ev.join(sent, ["yyyymm", "event_id"], "left_anti")
+            new = _not_among(ev, _read_sink(batch.sparkSession, alerts_path, ALERTS), months)
             new.write.mode("append").partitionBy("yyyymm").parquet(alerts_path)
         finally:
             ev.unpersist()
@@ -145,8 +157,7 @@ def read_stored_events(spark: SparkSession, database: str) -> DataFrame:
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """All alerts emitted so far."""
-    spark.catalog.refreshByPath(alerts_path)
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+    return _read_sink(spark, alerts_path, ALERTS).select(*ALERT_COLUMNS)
 
 
 def start_hourly_counts(spark: SparkSession, source_path: str, event_types: DataFrame, state_path: str,
@@ -173,18 +184,12 @@ def start_hourly_counts(spark: SparkSession, source_path: str, event_types: Data
             months = _batch_months(ev)
             if not months:
                 return
-            new = ev
             session = batch.sparkSession
-            if path_exists(spark, counted_path):
-                session.catalog.refreshByPath(counted_path)
-                prior = (session.read.parquet(counted_path)
-                         .where(F.col("yyyymm").isin(months) & (F.col("batch_id") < batch_id))
-                         .select("yyyymm", "event_id"))
-                new = ev.join(prior, ["yyyymm", "event_id"], "left_anti")
+            prior = _read_sink(session, counted_path, COUNTED).where(F.col("batch_id") < batch_id)
+            new = _not_among(ev, prior, months)
             (new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("yyyymm", "batch_id").parquet(counted_path))
-            session.catalog.refreshByPath(counted_path)
-            mine = session.read.parquet(counted_path).where(F.col("batch_id") == batch_id)
+            mine = _read_sink(session, counted_path, COUNTED).where(F.col("batch_id") == batch_id)
             counts = mine.groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"),
                                                     F.count_if("is_alarm").alias("alarm_events"))
             (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
@@ -198,8 +203,6 @@ def start_hourly_counts(spark: SparkSession, source_path: str, event_types: Data
 
 def hourly_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Current hourly counts: the sum of every batch's contribution."""
-    path = f"{state_path.rstrip('/')}/counts"
-    spark.catalog.refreshByPath(path)
-    counts = spark.read.parquet(path)
+    counts = _read_sink(spark, f"{state_path.rstrip('/')}/counts", COUNTS)
     return counts.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
                                             F.sum("alarm_events").cast("bigint").alias("alarm_events"))

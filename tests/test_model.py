@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightwatch.plans.model import fit_and_score, incident_features
@@ -27,7 +28,7 @@ def test_learns_planted_signal(spark):
                                        "dispatched_at timestamp_ntz, yyyymm int")
     objs = spark.createDataFrame(objects, "object_id_anon string, kateg_code smallint, guard_code smallint, kateg_name string")
     links = spark.createDataFrame([], "alarm_id long, event_id long")
-    events = spark.createDataFrame([], "event_id long, mess_low smallint")
+    events = spark.createDataFrame([], "event_id long, dttm timestamp_ntz, mess_low smallint")
     types = spark.createDataFrame([], "mess_low smallint, category_id smallint, is_alarm boolean")
     scored_df = fit_and_score(incident_features(al, objs, links, events, types))
     scored = scored_df.collect()
@@ -38,6 +39,29 @@ def test_learns_planted_signal(spark):
     assert accuracy > 0.98
 
 
+@pytest.mark.parametrize("minutes,learned", [(-1, True), (1, False)])
+def test_learns_from_event_codes_up_to_the_incident_only(spark, minutes, learned):
+    """Made-up incidents: those with an event of code 77, category 200, get a crew."""
+    rnd = random.Random(6)
+    base = dt.datetime(2018, 1, 1)
+    alarms, links, events = [], [], []
+    for i in range(3000):
+        created, code = base + dt.timedelta(minutes=41 * i), rnd.choice([5, 77])
+        alarms.append((i, "obj", created, created if code == 77 else None, 201801))
+        links.append((i, i + 10_000))
+        events.append((i + 10_000, created + dt.timedelta(minutes=minutes), code))
+    al = spark.createDataFrame(alarms, "alarm_id long, object_id_anon string, created timestamp_ntz, "
+                                       "dispatched_at timestamp_ntz, yyyymm int")
+    objs = spark.createDataFrame([("obj", 1, 1, "Объект")],
+                                 "object_id_anon string, kateg_code smallint, guard_code smallint, kateg_name string")
+    types = spark.createDataFrame([(77, 200, True), (5, 1, True)], "mess_low smallint, category_id smallint, is_alarm boolean")
+    scored = fit_and_score(incident_features(
+        al, objs, spark.createDataFrame(links, "alarm_id long, event_id long"),
+        spark.createDataFrame(events, "event_id long, dttm timestamp_ntz, mess_low smallint"), types))
+    auc = model.evaluate(scored).first().auc
+    assert auc > 0.98 if learned else auc < 0.6
+
+
 def test_archive_predictions_are_calibrated(spark):
     scored = model.dispatch_need_model(spark, data_dir("sf0.01"))
     quality = model.evaluate(scored).first()

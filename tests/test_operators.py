@@ -152,10 +152,10 @@ def test_salted_join_equals_broadcast_join(spark):
                                   + [(5000, None)], "id long, key string")
     per_key = spark.createDataFrame([(f"k{i}", i) for i in range(0, 50, 2)] + [("hot", -1)], "key string, v int")
     small = left_join_per_key(facts, per_key, "key")
-    salted = left_join_per_key(facts, per_key, "key", max_broadcast_rows=0, salt_buckets=7)
+    salted = left_join_per_key(facts, per_key, "key", max_broadcast_bytes=0, salt_buckets=7)
     assert salted.columns == small.columns == ["id", "key", "v"]
     assert sorted(salted.collect()) == sorted(small.collect()) and salted.count() == facts.count()
-    flagged = flag_existing(facts, per_key, "key", "known", max_broadcast_rows=0, salt_buckets=5)
+    flagged = flag_existing(facts, per_key, "key", "known", max_broadcast_bytes=0, salt_buckets=5)
     got = {r.id: r.known for r in flagged.collect()}
     keys = {r.key for r in per_key.collect()}
     assert got == {r.id: r.key in keys for r in facts.collect()}

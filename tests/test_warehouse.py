@@ -49,9 +49,6 @@ def test_full_load_twice_changes_only_loaded_at(spark, wh):
     counts = {r.table_name: r.row_count for r in warehouse.stored_summary(spark, database).collect()}
     assert counts["raw_events"] == a.raw_events.count()
     assert counts["dim_objects"] == a.dim_objects.select("object_id_anon").distinct().count()
-    # the month folders hold files sorted by id
-    files = os.listdir(f"{location}/raw_events")
-    assert any(f.startswith("yyyymm=") for f in files)
 
 
 def test_failed_validation_writes_nothing(spark, wh):
@@ -92,17 +89,62 @@ def test_incremental_equals_full_load(spark, wh):
     assert without_stamp(stored(spark, database, "raw_events")) == without_stamp(a.raw_events)
 
 
-def test_incremental_resumes_after_partial_write(spark, wh):
-    """A run that stopped after writing some of its rows is completed without copies."""
+@pytest.mark.parametrize("loaded_before", [False, True])
+def test_incremental_resumes_after_partial_write(spark, wh, monkeypatch, loaded_before):
+    """A run that stops after storing only its late months is completed without gaps or copies."""
     database, _, _ = wh
     a = Archive(spark, data_dir("sf0.001"))
-    warehouse.load_events_increment(spark, a.event_data.where(F.col("EVENTID") % 2 == 0), a.defobj, database,
-                                    loaded_at=T1)
-    part = builds.build_raw_events(a.event_data.where(F.col("EVENTID") % 2 == 1), a.defobj, T1).limit(50)
-    warehouse.insert(part, f"{database}.raw_events")   # made up: half of an interrupted run's rows
+    if loaded_before:
+        warehouse.load_events_increment(spark, a.event_data.where("EVENTID <= 1500"), a.defobj, database, loaded_at=T1)
+    whole = warehouse.insert
+
+    def half(df, full_name):
+        whole(df.where("yyyymm >= 201901"), full_name)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(warehouse, "insert", half)
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.load_events_increment(spark, a.event_data, a.defobj, database, loaded_at=T1)
+    monkeypatch.setattr(warehouse, "insert", whole)
     warehouse.load_events_increment(spark, a.event_data, a.defobj, database, loaded_at=T1)
-    got = stored(spark, database, "raw_events")
-    assert got.count() == got.select("event_id").distinct().count()
+    assert without_stamp(stored(spark, database, "raw_events")) == without_stamp(a.raw_events)
+
+
+def test_dead_writers_lock_expires(spark, wh):
+    database, _, _ = wh
+    path = f"{warehouse.database_location(spark, database)}/_locks/raw_events.lock"
+    warehouse._write_text(spark, path, "a job that died", overwrite=False)
+    with pytest.raises(RuntimeError, match="another job"), warehouse.writer_lock(spark, database, "raw_events"):
+        pass
+    with warehouse.writer_lock(spark, database, "raw_events", expiry_seconds=0):
+        pass
+    with warehouse.writer_lock(spark, database, "raw_events"):
+        pass
+
+
+@pytest.mark.parametrize("table", ["raw_alarms", "dim_outcomes"])
+def test_failed_rewrite_leaves_the_old_rows(spark, wh, monkeypatch, table):
+    database, staging, _ = wh
+    a = Archive(spark, data_dir("sf0.001"), loaded_at=T1)
+    warehouse.upsert(spark, a.tables()[table], database, table, staging)
+    before = rows_of(stored(spark, database, table))
+    broken = lambda df, *rest: df.withColumn("loaded_at", F.raise_error(F.lit("disk full")).cast("timestamp_ntz"))
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "sorted_for_storage", broken)
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.upsert(spark, Archive(spark, data_dir("sf0.001"), loaded_at=T2).tables()[table], database, table, staging)
+    assert before and rows_of(stored(spark, database, table)) == before
+
+
+def test_load_from_dataframes_equals_load_from_folder(spark, wh):
+    database, staging, location = wh
+    a = Archive(spark, data_dir("sf0.001"))
+    tables = {name: a.source(name) for name in ("obj_property", "sp_status", "sp_blkhard", "mess", "mess_cat", "otvet",
+                                                "defobj", "event_data", "alarm", "alarm_event")}
+    warehouse.load_all(spark, tables, database, location=location, staging_dir=staging, loaded_at=T1)
+    assert stored(spark, database, "dim_objects").count() == a.objects_by_key.count() > 0
+    for name in ("dim_event_types", "dim_outcomes", "raw_events", "raw_alarms", "fact_alarm_events"):
+        assert without_stamp(stored(spark, database, name)) == without_stamp(a.tables()[name])
 
 
 def test_expire_months_drops_files(spark, wh):
