@@ -1,12 +1,12 @@
 """Column expressions: key pseudonymisation, masking and conversions."""
 
-from nightwatch.functions.addresses import mask_address, normalize_address
+from nightwatch.functions.addresses import normalize_address, with_masked_address
 from nightwatch.functions.conform import (decode_flag, month_key, parse_number, since, ts_literal,
                                           whole_in_range, whole_second)
 from nightwatch.functions.keys import SYSTEM_ID, UNKNOWN_ID, is_marker, pseudonymize
-from nightwatch.functions.names import mask_name
+from nightwatch.functions.names import with_masked_name
 from nightwatch.functions.text import collapse, is_residential, strip
 
-__all__ = ["mask_address", "normalize_address", "decode_flag", "month_key", "parse_number", "since",
+__all__ = ["with_masked_address", "normalize_address", "decode_flag", "month_key", "parse_number", "since",
            "ts_literal", "whole_in_range", "whole_second", "SYSTEM_ID", "UNKNOWN_ID", "is_marker",
-           "pseudonymize", "mask_name", "collapse", "is_residential", "strip"]
+           "pseudonymize", "with_masked_name", "collapse", "is_residential", "strip"]

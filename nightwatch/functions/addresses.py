@@ -36,7 +36,13 @@ def normalize_address(address: Column) -> Column:
 
 
 def with_masked_address(df: DataFrame, address: str, category: str, out: str) -> DataFrame:
-    """Add column ``out``: ``address`` normalised then masked, as ``mask_address`` does.
+    """Add column ``out``: ``address`` normalised, then cut to settlement and street, or settlement alone.
+
+    The address splits once at its leftmost comma or at the leftmost white
+    space before a street marker.  Homes keep only the settlement; other
+    objects keep the street cut before its first number, bracket, quote or
+    slash, when longer than three characters.  Numbers after a dot and in the
+    settlement part survive, so the result is a pseudonym, not anonymous.
 
     The steps are projected as intermediate columns, so each regular
     expression appears once in the plan instead of being copied into every
@@ -45,7 +51,7 @@ def with_masked_address(df: DataFrame, address: str, category: str, out: str) ->
     markers = "|".join(STREET_MARKERS)
     steps = (df.withColumn("__addr", collapse(strip(normalize_address(F.col(address)))))
              .withColumn("__parts", F.split(F.col("__addr"), rf"(?U){WS}+(?=(?:{markers})\.)|,", 2))
-             .withColumn("__town", F.rtrim(strip(F.get(F.col("__parts"), 0)), F.lit(",")))
+             .withColumn("__town", strip(F.get(F.col("__parts"), 0)))
              .withColumn("__tail", F.get(F.col("__parts"), 1))
              .withColumn("__street", _clean_street(F.col("__tail"))))
     hidden = F.concat(F.col("__town"), F.lit(", " + HIDDEN))
@@ -62,25 +68,3 @@ def _clean_street(tail: Column) -> Column:
     street = F.substring_index(strip(tail), ",", 1)
     street = strip(F.regexp_replace(street, rf"(?U)([А-Яа-яЁё]){WS}*[\d()\"'«»/\\].*$", "$1"))
     return strip(F.regexp_replace(street, rf"(?U)[,.\s\x{{1c}}-\x{{1f}}]+$", ""))
-
-
-def mask_address(address: Column, category: Column) -> Column:
-    """Cut a normalised address to settlement and street, or settlement alone.
-
-    The address splits once at its leftmost comma or at the leftmost white
-    space before a street marker.  Homes keep only the settlement; other
-    objects keep the street cut before its first number, bracket, quote or
-    slash, when longer than three characters.  Numbers after a dot and in the
-    settlement part survive, so the result is a pseudonym, not anonymous.
-    """
-    a = collapse(strip(address))
-    markers = "|".join(STREET_MARKERS)
-    parts = F.split(a, rf"(?U){WS}+(?=(?:{markers})\.)|,", 2)
-    settlement = F.rtrim(strip(F.get(parts, 0)), F.lit(","))
-    tail = F.get(parts, 1)
-    street = _clean_street(tail)
-    hidden = F.concat(settlement, F.lit(", " + HIDDEN))
-    return (F.when(address.isNull() | (F.length(strip(address)) == 0), F.lit(None).cast("string"))
-            .when(is_residential(category), hidden)
-            .when(tail.isNotNull() & (F.length(street) > 3), F.concat(settlement, F.lit(", "), street))
-            .otherwise(hidden))

@@ -37,20 +37,14 @@ def _masked(s: Column, low: Column, category: Column) -> Column:
 
 
 def with_masked_name(df: DataFrame, name: str, category: str, out: str) -> DataFrame:
-    """Add column ``out``: ``name`` masked as ``mask_name`` does, with the
-    stripped and lowercased name projected once instead of copied per rule."""
-    steps = df.withColumn("__name", strip(F.col(name))).withColumn("__low", F.lower(F.col("__name")))
-    return steps.withColumn(out, _masked(F.col("__name"), F.col("__low"), F.col(category))).drop("__name", "__low")
-
-
-def mask_name(name: Column, category: Column) -> Column:
-    """Masked object name; first rule wins.
+    """Add column ``out``: the masked object name; the first rule wins.
 
     NULL or blank gives NULL; a residential category gives the resident
     label; ``ип`` anywhere in the lowercased name gives the sole-trader label;
     a surname with initials next to a business marker also gives it; a surname
     with initials alone gives the individual label; anything else is kept,
     stripped.  Markers match inside words, so the rule over-masks on purpose.
+    The stripped and lowercased name is projected once, not copied per rule.
     """
-    s = strip(name)
-    return _masked(s, F.lower(s), category)
+    steps = df.withColumn("__name", strip(F.col(name))).withColumn("__low", F.lower(F.col("__name")))
+    return steps.withColumn(out, _masked(F.col("__name"), F.col("__low"), F.col(category))).drop("__name", "__low")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nightwatch.functions import mask_address, mask_name, normalize_address, pseudonymize
+from nightwatch.functions import normalize_address, pseudonymize, with_masked_address, with_masked_name
 
 # All names and addresses below are made up for the tests.
 KEYS = [
@@ -67,12 +67,12 @@ def test_key_length_and_salt_are_parameters(spark):
 @pytest.mark.parametrize("name,category,expected", NAMES)
 def test_name_vectors(spark, name, category, expected):
     df = spark.createDataFrame([(name, category)], "n string, c string")
-    assert df.select(mask_name(F.col("n"), F.col("c"))).first()[0] == expected
+    assert with_masked_name(df, "n", "c", "masked").first().masked == expected
 
 
 def test_address_vectors(spark):
     df = spark.createDataFrame(ADDRESSES, "a string, c string, e3 string, e4 string")
     df = df.withColumn("g3", normalize_address(F.col("a")))
-    rows = df.withColumn("g4", mask_address(F.col("g3"), F.col("c"))).collect()
+    rows = with_masked_address(df, "a", "c", "g4").collect()
     for r in rows:
         assert (r.g3, r.g4) == (r.e3, r.e4), r.a

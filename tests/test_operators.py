@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightwatch.operators.buckets import number_runs, with_previous_time
@@ -159,3 +160,51 @@ def test_salted_join_equals_broadcast_join(spark):
     got = {r.id: r.known for r in flagged.collect()}
     keys = {r.key for r in per_key.collect()}
     assert got == {r.id: r.key in keys for r in facts.collect()}
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_runs_of_a_hot_key_with_extra_columns_equal_a_plain_window(spark, adaptive):
+    """Made-up events: one key holds half of all rows, and a column rides along."""
+    from pyspark.sql import Window
+    from nightwatch.plans.activity import bursts
+    gap = F.when(F.pmod(F.xxhash64("id"), F.lit(8)) == 0, 900).otherwise(F.pmod(F.xxhash64("id"), F.lit(60)))
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("object_id_anon"),
+        (F.lit("2018-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") * 160 + gap)).alias("dttm"),
+        (F.col("id") % 3).cast("smallint").alias("mess_low"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        types = spark.createDataFrame([(0, "a", "b", True), (1, "a", "b", False)],
+                                      "mess_low smallint, alarm_mess string, category_name string, is_alarm boolean")
+        got = sorted(map(tuple, bursts(rows, types, max_gap_seconds=340, min_events=10).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    line = Window.partitionBy("object_id_anon").orderBy("dttm")
+    start = F.coalesce(F.col("dttm") > F.lag("dttm").over(line) + F.expr("INTERVAL 340 SECONDS"), F.lit(True))
+    runs = rows.withColumn("new", start.cast("int")).withColumn("run", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    want = runs.groupBy("object_id_anon", "run").agg(F.min("dttm"), F.max("dttm"), F.count("*").alias("n"),
+                                                     F.count_if(F.col("mess_low") == 0)).where("n >= 10").drop("run")
+    assert got and got == sorted(map(tuple, want.collect()))
+
+
+def test_seconds_between_ignores_the_session_zone(spark):
+    from nightwatch.operators.stats import seconds_between
+    times = [("2018-03-11 01:30:00", "2018-03-11 02:30:00", 3600), ("2018-03-11 02:30:00", "2018-03-11 03:10:00", 2400),
+             ("2018-03-12 00:00:00.5", "2018-03-10 00:00:00", -172800), ("2018-01-01 00:00:00", None, None)]
+    df = spark.createDataFrame(times, "a string, b string, s long")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = seconds_between(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
+        assert [(r.s, r.gap) for r in df.select("s", gap.alias("gap")).collect()] == [(t[2], t[2]) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_id_joins_copy_no_rows(spark, tmp_path):
+    from nightwatch.operators.joins import flag_existing_id
+    facts = spark.createDataFrame([(1, 5), (1, 6), (None, 7), (3, 8)], "event_id long, n int")
+    ids = spark.createDataFrame([(1,), (1,), (None,)], "event_id long")
+    flagged = flag_existing_id(facts, ids, "event_id", "known")
+    assert sorted((r.n, r.known) for r in flagged.collect()) == [(5, True), (6, True), (7, False), (8, False)]
+    assert "Generate" not in flagged._jdf.queryExecution().executedPlan().toString()

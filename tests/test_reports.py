@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from nightwatch.plans import activity, privacy, quality, reports, sketches
 from nightwatch.plans.archive import Archive
+from nightwatch.schemas import source_schema
 from tests.conftest import assert_matches_sql, data_dir
-from tests.test_builds import py_hardware, py_mask, py_name, py_normalize, py_residential
 
 SQL_REPORTS = {
     "orphan_events_by_month": (reports.orphan_events_by_month, reports.ORPHAN_EVENTS_BY_MONTH_SQL),
@@ -86,38 +86,34 @@ def test_alarms_enriched_keeps_every_incident(spark):
         assert r.result_description == outcomes.get(r.result_code)
 
 
-def test_masking_jobs_match_brute_force(spark):
-    a = Archive(spark, data_dir("sf0.1"))
-    props = {r.KOD: r.PROPERTY for r in a.source("obj_property").collect()}
-    objs = {(r.GRP, r.MDM): r for r in a.defobj.collect()}
-    names = {(r.grp, r.mdm): r.object_name for r in privacy.mask_names(spark, data_dir("sf0.1")).collect()}
-    norm = {(r.grp, r.mdm): r.address for r in privacy.normalize_addresses(spark, data_dir("sf0.1")).collect()}
-    masked = {(r.grp, r.mdm): r.address for r in privacy.mask_addresses(spark, data_dir("sf0.1")).collect()}
-    for k, o in objs.items():
-        cat = props.get(o.KATEG)
-        assert names[k] == py_name(o.NAIMOBJ, cat)
-        assert norm[k] == py_normalize(o.ADROBJ)
-        assert masked[k] == py_mask(py_normalize(o.ADROBJ), cat)
+# Names and addresses below are made up for the tests.
+UNMASKED = [
+    ("ПЕТРОВ П.П.", "upper_case_surname"), ("ПЕТРОВА  П. П. и дети", "upper_case_surname"), ("П.П. Петров", "initials_first"),
+    ("Петров Пётр Петрович", "full_name"), ("Петров Пётр", None), ("ООО Ромашка", None), ("Петров П.П.", None),
+    (None, None), ("  ", None), ("ИП Сидоров Сидор Сидорович", None),
+]
 
 
-def test_address_and_name_audits(spark):
-    folder = data_dir("sf0.1")
-    a = Archive(spark, folder)
-    props = {r.KOD: r.PROPERTY for r in a.source("obj_property").collect()}
-    per = collections.defaultdict(lambda: [0, 0, 0, 0])
-    for o in a.defobj.collect():
-        m = py_mask(py_normalize(o.ADROBJ), props.get(o.KATEG))
-        p = per[o.KATEG]
-        p[0] += 1
-        p[1] += m is not None
-        p[2] += m is not None and any(ch.isdigit() and ch.isascii() for ch in m)
-        p[3] += m is not None and "кв." in m.lower()
-    got = {r.kateg_code: [r.objects, r.masked, r.with_digit, r.with_flat]
-           for r in privacy.address_mask_audit(spark, folder).collect()}
-    assert got == dict(per)
-    audit = privacy.name_mask_audit(spark, folder).collect()
-    labels = {"Частное лицо", "ИП", "Физическое лицо"}
-    assert all(r.object_name not in labels and r.reason for r in audit)
+def objects_with(spark, column, values, category=0):
+    """Object cards that differ in one column only."""
+    schema = source_schema("defobj")
+    base = {"GRP": 1, "KODORG": 1, "KATEG": category, "GUARD": 1}
+    rows = [tuple((base | {"MDM": k, column: v}).get(f.name) for f in schema.fields) for k, v in enumerate(values)]
+    return spark.createDataFrame(rows, schema), spark.createDataFrame([(0, "Объект"), (1, "Квартира")], source_schema("obj_property"))
+
+
+def test_name_audit_lists_exactly_the_personal_names(spark):
+    got = privacy.name_audit(*objects_with(spark, "NAIMOBJ", [n for n, _ in UNMASKED])).collect()
+    assert sorted((r.mdm, r.object_name, r.reason) for r in got) \
+        == [(k, name, reason) for k, (name, reason) in enumerate(UNMASKED) if reason]
+
+
+def test_address_audit_counts_what_still_shows(spark):
+    shown = ["г.Тверь,ул.Ленина,12", "г. Тверь, ул. Мира д.5", "г. Тверь кв.7", None, " "]
+    got = privacy.address_audit(*objects_with(spark, "ADROBJ", shown)).first()
+    assert tuple(got)[:5] == (0, 5, 3, 2, 1)
+    hidden = privacy.address_audit(*objects_with(spark, "ADROBJ", shown, category=1)).first()
+    assert tuple(hidden)[:5] == (1, 5, 3, 0, 0)
 
 
 def test_fill_rates_against_direct_counts(spark):
@@ -130,27 +126,15 @@ def test_fill_rates_against_direct_counts(spark):
             assert got[(table, c)] == (len(rows), sum(getattr(r, c) is not None for r in rows))
 
 
+HARDWARE = {None: (None, "null"), "7": (7, "ok"), "07": (7, "not_canonical"), " 7": (7, "not_canonical"),
+            "12.0": (12, "not_canonical"), "41": (41, "no_model"), "300": (None, "out_of_range"), "пульт": (None, "unparsable")}
+
+
 def test_hardware_audit_classes(spark):
-    folder = data_dir("sf0.1")
-    a = Archive(spark, folder)
-    models = {r.BLKHARDWARE for r in a.source("sp_blkhard").collect()}
-    counts = collections.Counter(r.BLKHARDWARE for r in a.defobj.collect())
-    for r in quality.hardware_code_audit(spark, folder).collect():
-        t = r.blkhardware
-        code = py_hardware(t)
-        assert r.objects == counts[t]
-        if t is None:
-            assert r.issue == "null"
-        elif code == "bad":
-            assert r.issue == "out_of_range"
-        elif code is None:
-            assert r.issue == "unparsable"
-        elif t != str(code):
-            assert r.issue == "not_canonical"
-        elif t not in models:
-            assert r.issue == "no_model"
-        else:
-            assert r.issue == "ok"
+    defobj, _ = objects_with(spark, "BLKHARDWARE", [*HARDWARE, "7"])
+    models = spark.createDataFrame([("7", "Передатчик 7"), ("07", None)], source_schema("sp_blkhard"))
+    got = {r.blkhardware: (r.hardware_code, r.issue, r.objects) for r in quality.hardware_audit(defobj, models).collect()}
+    assert got == {text: (*want, 2 if text == "7" else 1) for text, want in HARDWARE.items()}
 
 
 def test_validation_report_counts_odd_rows(spark):
@@ -206,7 +190,7 @@ def test_object_rollups_brute_force(spark):
     for o in objs:
         for key in (("pair", o.kateg_name, o.status_name), ("category", o.kateg_name, None), ("total", None, None)):
             exp[key] += 1
-            res[key] += py_residential(o.kateg_name)
+            res[key] += (o.kateg_name or "").strip() in ("Квартира", "МХИГ")
     assert roll == {k: (v, res[k]) for k, v in exp.items()}
     inv = {r.year: r for r in reports.object_inventory_summary(spark, folder).collect()}
     years = collections.Counter(o.created_date.year for o in objs)

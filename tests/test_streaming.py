@@ -1,5 +1,6 @@
 """Streaming loads survive stops and restarts and equal the batch builds."""
 
+import os
 import tempfile
 import uuid
 
@@ -65,3 +66,19 @@ def test_hourly_counts_stream(spark):
     exp = ev.groupBy(F.date_trunc("hour", "dttm").cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.coalesce("is_alarm", F.lit(False))).alias("alarm_events"))
     assert rows_of(got) == rows_of(exp)
+
+
+def test_streams_start_after_an_interrupted_first_write(spark):
+    """The sinks hold only the temporary folder that a stopped write leaves behind."""
+    root = tempfile.mkdtemp(prefix="nightwatch-stream-")
+    a = Archive(spark, data_dir("sf0.001"))
+    a.event_data.write.parquet(f"{root}/in")
+    for sink in ("alerts", "state/counted", "state/counts"):
+        os.makedirs(f"{root}/{sink}/_temporary/0")
+    assert streams.read_alerts(spark, f"{root}/alerts").collect() == []
+    assert streams.hourly_counts(spark, f"{root}/state").collect() == []
+    streams.start_orphan_alerts(spark, f"{root}/in", a.defobj, f"{root}/alerts", f"{root}/cp1", available_now=True).awaitTermination()
+    streams.start_hourly_counts(spark, f"{root}/in", a.dim_event_types, f"{root}/state", f"{root}/cp2",
+                                available_now=True).awaitTermination()
+    assert streams.read_alerts(spark, f"{root}/alerts").count() == a.raw_events.where("not has_object_ref").count()
+    assert streams.hourly_counts(spark, f"{root}/state").agg(F.sum("events")).first()[0] == a.raw_events.count()
