@@ -6,6 +6,8 @@ runs inside Spark's generated code with no Python per row.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,12 @@ def pseudonymize_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return hashed_keys(a.defobj, a.event_data, a.alarm)
 
 
-_KEY = ("CASE WHEN GRP IS NULL OR MDM IS NULL THEN 'unknown_id' WHEN GRP = 0 THEN 'system_id' "
+KEY_SQL = ("CASE WHEN GRP IS NULL OR MDM IS NULL THEN 'unknown_id' WHEN GRP = 0 THEN 'system_id' "
         "ELSE substr(sha256(CAST(GRP AS VARCHAR) || '-' || CAST(MDM AS VARCHAR)), 1, 8) END")
 PSEUDONYMIZE_KEYS_SQL = f"""
-SELECT 'defobj' AS source, NULL::BIGINT AS row_id, GRP AS grp, MDM AS mdm, {_KEY} AS object_id_anon FROM defobj
-UNION ALL SELECT 'event_data', EVENTID, GRP, MDM, {_KEY} FROM event_data
-UNION ALL SELECT 'alarm', ALARMID, GRP, MDM, {_KEY} FROM alarm"""
+SELECT 'defobj' AS source, NULL::BIGINT AS row_id, GRP AS grp, MDM AS mdm, {KEY_SQL} AS object_id_anon FROM defobj
+UNION ALL SELECT 'event_data', EVENTID, GRP, MDM, {KEY_SQL} FROM event_data
+UNION ALL SELECT 'alarm', ALARMID, GRP, MDM, {KEY_SQL} FROM alarm"""
 
 
 def with_category(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ WITH p AS (SELECT GRP, MDM, max(d) AS d FROM (
     SELECT DISTINCT GRP, MDM, 1 AS d FROM defobj UNION ALL SELECT DISTINCT GRP, MDM, 0 FROM event_data
     UNION ALL SELECT DISTINCT GRP, MDM, 0 FROM alarm) u
   WHERE GRP IS NOT NULL AND MDM IS NOT NULL AND GRP <> 0 GROUP BY GRP, MDM),
-h AS (SELECT {_KEY} AS object_id_anon, count(*) AS key_count, sum(d) AS in_defobj FROM p GROUP BY 1 HAVING count(*) >= 2)
+h AS (SELECT {KEY_SQL} AS object_id_anon, count(*) AS key_count, sum(d) AS in_defobj FROM p GROUP BY 1 HAVING count(*) >= 2)
 SELECT object_id_anon, key_count::BIGINT AS key_count, in_defobj::BIGINT AS in_defobj,
        (SELECT count(*) FROM event_data e WHERE e.GRP IS NOT NULL AND e.MDM IS NOT NULL AND e.GRP <> 0
           AND substr(sha256(CAST(e.GRP AS VARCHAR) || '-' || CAST(e.MDM AS VARCHAR)), 1, 8) = h.object_id_anon
@@ -161,3 +163,34 @@ def name_mask_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Object names left unmasked that still look like personal names."""
     a = Archive(spark, source_dir)
     return name_audit(a.defobj, a.source("obj_property"))
+
+
+# Published object columns that someone may know of an object, with the source column of each.
+PUBLISHED = {"address": "address", "client_id": "KODORG", "tipoobj": "TIPOBJ", "created_date": "CREATED", "contract_number": "NDOG"}
+
+
+def identifying_columns(defobj: DataFrame, obj_property: DataFrame) -> DataFrame:
+    """For every set of published columns: its distinct combinations and the objects that one singles out.
+
+    Equal objects are counted as one row first; one pass then groups them by
+    all sets of columns.  NULL is a value like any other.
+    """
+    objects = with_masked_address(with_category(defobj, obj_property), "ADROBJ", "kateg_name", "address")
+    alike = objects.groupBy(*[F.col(c).alias(name) for name, c in PUBLISHED.items()]).agg(F.count(F.lit(1)).alias("__n"))
+    groups = alike.cube(*PUBLISHED).agg(F.sum("__n").alias("__n"), F.grouping_id().alias("left_out"))
+    stats = groups.groupBy("left_out").agg(F.sum("__n").alias("objects"), F.count(F.lit(1)).alias("combinations"),
+                                           F.count_if(F.col("__n") == 1).alias("unique_objects"))
+    names = list(PUBLISHED)
+    # The first column has the highest bit, which is set where the column is left out.
+    sets = [(sum(1 << (len(names) - 1 - k) for k, name in enumerate(names) if name not in chosen), "+".join(chosen))
+            for size in range(1, len(names) + 1) for chosen in combinations(names, size)]
+    every = defobj.sparkSession.createDataFrame(sets, "left_out bigint, attributes string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("objects", "combinations", "unique_objects")]
+    return every.join(stats, "left_out", "left").select(
+        "attributes", *counts, F.try_divide(F.col("unique_objects").cast("double"), F.col("objects").cast("double")).alias("unique_share"))
+
+
+def reidentification_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which published object columns single out individual objects."""
+    a = Archive(spark, source_dir)
+    return identifying_columns(a.defobj, a.source("obj_property"))

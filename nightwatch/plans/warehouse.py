@@ -17,16 +17,17 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import DEFAULT_CUTOFF, ts_literal
 from nightwatch.operators.dedup import latest_by_key, latest_by_key_in_month
+from nightwatch.operators.joins import flag_existing
 from nightwatch.plans import builds
 from nightwatch.plans.archive import Archive
 from nightwatch.plans.quality import rejected_rows
 from nightwatch.schemas import WAREHOUSE, TableSpec
-from nightwatch.session import fresh_dir, hadoop_path, path_exists
+from nightwatch.session import fresh_dir, hadoop_path, path_exists, store
 
 
 def _ddl_nullable(spec: TableSpec) -> str:
@@ -177,6 +178,37 @@ def publish(df: DataFrame, spec: TableSpec, database: str, months: Iterable[int]
     spark.catalog.refreshTable(full)
 
 
+ID_RANGES = "table_name string, yyyymm int, low bigint, high bigint"
+
+
+def _ranges_path(spark: SparkSession, database: str) -> str:
+    return f"{database_location(spark, database).rstrip('/')}/_id_ranges"
+
+
+def note_id_ranges(rows: DataFrame, database: str, table: str) -> None:
+    """Note the smallest and largest id per month of rows about to be stored.
+
+    Lookups by id then open only the months that can hold the ids.  Every
+    writer of a monthly table calls this before it writes; a range noted for
+    a write that failed only makes lookups read more than they need.
+    """
+    spec = WAREHOUSE[table]
+    ranges = rows.groupBy(spec.month_col).agg(F.min(spec.id_col), F.max(spec.id_col)).toDF("yyyymm", "low", "high")
+    ranges.select(F.lit(table).alias("table_name"), "*").coalesce(1).write.mode("append").parquet(
+        _ranges_path(rows.sparkSession, database))
+
+
+def months_with_ids(spark: SparkSession, database: str, table: str, ids: DataFrame) -> list[int]:
+    """Stored months that can hold any of ``ids``, a DataFrame with one column."""
+    path = _ranges_path(spark, database)
+    if not path_exists(spark, path):
+        return []
+    ranges = spark.read.schema(ID_RANGES).parquet(path).where(F.col("table_name") == table)
+    # One row per calendar month.
+    ranges = F.broadcast(ranges.groupBy("yyyymm").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return _months(ids.toDF("__id").join(ranges, F.col("__id").between(F.col("low"), F.col("high"))), "yyyymm")
+
+
 def _months(staged: DataFrame, month_col: str) -> list[int]:
     """Distinct months of a staged batch: one pass over a single column, and a
     list bounded by the calendar."""
@@ -221,6 +253,7 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
                 months = _months(staged, spec.month_col)
                 if not months:
                     return
+                note_id_ranges(staged, database, table)
                 old = list(_month_locations(spark, full, months, spec.month_col).values())
                 merged = staged if not old else stored.where(F.col(spec.month_col).isin(months)).unionByName(staged)
                 merged = latest_by_key_in_month(merged, spec.keys, spec.month_col)
@@ -305,6 +338,8 @@ def append(rows: DataFrame, database: str, table: str, folder: str) -> None:
     rows.select(*spec.columns).write.parquet(folder)
     _log_append(spark, database, table, folder, "begun")
     staged = spark.read.schema(spec.schema).parquet(folder)
+    if spec.month_col:
+        note_id_ranges(staged, database, table)
     insert(sorted_for_storage(staged, spec, partitions_for(spark, stored_bytes(spark, [folder]))), f"{database}.{table}")
     _log_append(spark, database, table, folder, "done")
     _remove(spark, folder)
@@ -324,6 +359,7 @@ def finish_appends(spark: SparkSession, database: str, table: str) -> None:
         staged = spark.read.schema(spec.schema).parquet(folder)
         stored, keys = spark.table(f"{database}.{table}"), list(spec.keys)
         if spec.month_col:
+            note_id_ranges(staged, database, table)
             stored = stored.where(F.col(spec.month_col).isin(_months(staged, spec.month_col)))
             keys.append(spec.month_col)
         insert(sorted_for_storage(staged.join(stored.select(*keys), keys, "left_anti"), spec), f"{database}.{table}")
@@ -424,34 +460,80 @@ def months_between(start: str | dt.datetime, end: str | dt.datetime) -> list[int
     return months
 
 
-def lookup_events(spark: SparkSession, database: str, ids: Iterable[int] = (),
+def _lookup(spark: SparkSession, database: str, table: str, ids: Iterable[int] | DataFrame,
+            start: str | dt.datetime | None, end: str | dt.datetime | None) -> DataFrame:
+    """Stored rows of a monthly table with an id in ``ids`` or a time in [start, end), each once.
+
+    Both parts read only months that can hold their rows.  A list of ids
+    becomes a filter of the Parquet scan, which skips files and row groups by
+    their statistics; a DataFrame of ids, however large, is joined.
+    """
+    spec = WAREHOUSE[table]
+    stored = spark.table(f"{database}.{table}").select(*spec.columns)
+    month, key, time_col = F.col(spec.month_col), F.col(spec.id_col), F.col(spec.time_col)
+    if isinstance(ids, DataFrame):
+        wanted = ids.toDF(spec.id_col)
+        by_id = stored.join(wanted, spec.id_col, "left_semi")
+    else:
+        ids = sorted({int(i) for i in ids})
+        wanted = spark.createDataFrame([(i,) for i in ids], f"{spec.id_col} bigint")
+        by_id = stored.where(key.isin(ids))
+    by_id = by_id.where(month.isin(months_with_ids(spark, database, table, wanted)))
+    if start is None or end is None:
+        return by_id
+    in_period = (time_col >= ts_literal(start)) & (time_col < ts_literal(end))
+    return stored.where(month.isin(months_between(start, end)) & in_period).unionByName(by_id.where(~in_period))
+
+
+def lookup_events(spark: SparkSession, database: str, ids: Iterable[int] | DataFrame = (),
                   start: str | dt.datetime | None = None, end: str | dt.datetime | None = None) -> DataFrame:
-    """Stored events with an id in ``ids`` or a time in [start, end), each once.
+    """Stored events with an id in ``ids`` or a time in [start, end), each once (see ``_lookup``)."""
+    return _lookup(spark, database, "raw_events", ids, start, end)
 
-    The period reads only its months' folders; the id list is pushed to the
-    Parquet scan, where sorted files and row groups outside the ids' range
-    are skipped by their statistics.  The two parts are disjoint, so no
-    de-duplication is needed.
+
+def lookup_incidents(spark: SparkSession, database: str, event_types: DataFrame, ids: Iterable[int] | DataFrame = (),
+                     start: str | dt.datetime | None = None, end: str | dt.datetime | None = None) -> DataFrame:
+    """Stored incidents with an id in ``ids`` or created in [start, end), with their events in time order.
+
+    One row per incident and stored event, numbered by time and then id; an
+    incident without stored events has one row with NULL event columns.
+    ``event_types`` gives the text (``alarm_mess``) of each code (``mess_low``).
     """
-    table = spark.table(f"{database}.raw_events").select(*WAREHOUSE["raw_events"].columns)
-    ids = sorted({int(i) for i in ids})
-    parts = []
-    in_period = None
-    if start is not None and end is not None:
-        in_period = (F.col("dttm") >= ts_literal(start)) & (F.col("dttm") < ts_literal(end))
-        months = months_between(start, end)
-        parts.append(table.where(F.col("yyyymm").isin(months) & in_period))
-    if ids:
-        by_id = table.where(F.col("event_id").isin(ids))
-        if in_period is not None:
-            by_id = by_id.where(~in_period)
-        parts.append(by_id)
-    if not parts:
-        return table.limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    incidents = _lookup(spark, database, "raw_alarms", ids, start, end).drop("yyyymm", "loaded_at")
+    links = spark.table(f"{database}.fact_alarm_events").select("alarm_id", "event_id")
+    # Stored, since the linked events decide which months of events are opened.
+    links = store(links.join(incidents.select("alarm_id"), "alarm_id", "left_semi"), "links")
+    events = lookup_events(spark, database, links.select("event_id").distinct()).select("event_id", "dttm", "mess_low")
+    # Event types are keyed by a smallint code.
+    texts = F.broadcast(event_types.select("mess_low", "alarm_mess"))
+    order = Window.partitionBy("alarm_id").orderBy("dttm", "event_id")
+    linked = links.join(events, "event_id").join(texts, "mess_low", "left").withColumn("event_no", F.row_number().over(order))
+    return incidents.join(linked, "alarm_id", "left").select(
+        *incidents.columns, "event_no", "event_id", "dttm", "mess_low", "alarm_mess")
+
+
+def refresh_object_flags(spark: SparkSession, database: str, defobj: DataFrame, *,
+                         loaded_at: str | dt.datetime | None = None) -> list[int]:
+    """Correct ``has_object_ref`` of stored events after object cards came or went.
+
+    Only months in which a flag changes are rewritten and published as a new
+    version; only changed rows get the new ``loaded_at``.  Returns those months.
+    """
+    spec, full = WAREHOUSE["raw_events"], f"{database}.raw_events"
+    stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
+    current = lambda rows: flag_existing(rows, builds.object_keys(defobj), "object_id_anon", "known")
+    stale = F.col("known") != F.col("has_object_ref")
+    with writer_lock(spark, database, "raw_events"):
+        stored = spark.table(full).select(*spec.columns)
+        kinds = stored.select("object_id_anon", "has_object_ref", spec.month_col).distinct()
+        months = _months(current(kinds).where(stale), spec.month_col)
+        if months:
+            rows = current(stored.where(F.col(spec.month_col).isin(months)))
+            rows = rows.withColumn("loaded_at", F.when(stale, ts_literal(stamp)).otherwise(F.col("loaded_at"))) \
+                .withColumn("has_object_ref", F.col("known"))
+            old = _month_locations(spark, full, months, spec.month_col).values()
+            publish(rows, spec, database, months, partitions_for(spark, stored_bytes(spark, old)))
+    return months
 
 
 class StoredWarehouse:

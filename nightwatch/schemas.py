@@ -29,10 +29,13 @@ SOURCE_DDL = {
 
 SOURCE_TABLES = tuple(SOURCE_DDL)
 
+# Tables that only reports read; the load does not need them.
+REPORT_DDL = {"otvet_class": "KOD bigint, CLASS string"}
+
 
 def source_schema(name: str) -> T.StructType:
     """StructType of a source table; every column nullable."""
-    return T.StructType.fromDDL(SOURCE_DDL[name])
+    return T.StructType.fromDDL((SOURCE_DDL | REPORT_DDL)[name])
 
 
 @dataclass(frozen=True)

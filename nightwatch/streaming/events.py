@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightwatch.functions.conform import DEFAULT_CUTOFF, truncate
 from nightwatch.operators.joins import flag_existing
 from nightwatch.plans.builds import object_keys, prepare_events
-from nightwatch.plans.warehouse import insert, partitions_for, sorted_for_storage, writer_lock
+from nightwatch.plans.warehouse import insert, note_id_ranges, partitions_for, sorted_for_storage, writer_lock
 from nightwatch.schemas import WAREHOUSE, source_schema
 from nightwatch.session import path_exists
 
@@ -103,6 +103,7 @@ def start_raw_events_load(spark: SparkSession, source_path: str, defobj: DataFra
             # The batch is cached, so its row count is cheap; it bounds the rows written.
             tasks = partitions_for(session, ev.count() * ROW_BYTES)
             with writer_lock(session, database, "raw_events"):
+                note_id_ranges(ev, database, "raw_events")
                 insert(sorted_for_storage(_not_among(ev, session.table(full), months), spec, tasks), full)
         finally:
             ev.unpersist()

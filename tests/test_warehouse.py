@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from nightwatch.plans import builds, warehouse
 from nightwatch.plans.archive import Archive
-from nightwatch.schemas import WAREHOUSE
-from tests.conftest import data_dir, rows_of
+from nightwatch.schemas import WAREHOUSE, source_schema
+from tests.conftest import data_dir, rows_of, ts
 
 T1, T2 = "2020-01-01 00:00:00", "2020-02-01 00:00:00"
 
@@ -210,3 +210,30 @@ def test_write_tasks_follow_bytes(spark, wh):
     warehouse.upsert(spark, a.raw_events, database, "raw_events", staging)
     assert warehouse.stored_bytes(spark, [f"{location}/raw_events", f"{location}/missing"]) > 0
     assert warehouse.table_location(spark, f"{database}.raw_events").rstrip("/").endswith("raw_events")
+
+
+def test_lookup_by_id_opens_only_months_that_can_hold_it(spark, wh):
+    database, staging, _ = wh
+    a = Archive(spark, data_dir("sf0.01"))
+    warehouse.upsert(spark, a.raw_events, database, "raw_events", staging)
+    spans = a.raw_events.groupBy("yyyymm").agg(F.min("event_id"), F.max("event_id")).collect()
+    wanted = a.raw_events.orderBy("event_id").first().event_id
+    months = warehouse.months_with_ids(spark, database, "raw_events", spark.createDataFrame([(wanted,)], "id bigint"))
+    assert months == sorted(m for m, low, high in spans if low <= wanted <= high) and len(months) < len(spans)
+    as_rows = spark.createDataFrame([(wanted,), (-5,)], "id bigint")
+    for ids in ([wanted, -5], as_rows):
+        assert [r.event_id for r in warehouse.lookup_events(spark, database, ids).collect()] == [wanted]
+    assert warehouse.lookup_events(spark, database).count() == 0
+
+
+def test_refresh_rewrites_only_months_with_changed_flags(spark, wh):
+    database, staging, _ = wh
+    # made-up events of two objects in two months; the card of (2, 2) is new
+    rows = [(1, ts("2018-01-05"), 1, 1, 5), (2, ts("2018-02-05"), 1, 1, 5), (3, ts("2018-02-06"), 2, 2, 5)]
+    events = spark.createDataFrame(rows, source_schema("event_data"))
+    cards = spark.createDataFrame([(1, 1) + (None,) * 10, (2, 2) + (None,) * 10], source_schema("defobj"))
+    warehouse.upsert(spark, builds.build_raw_events(events, cards.where("GRP = 1"), T1), database, "raw_events", staging)
+    assert warehouse.refresh_object_flags(spark, database, cards, loaded_at=T2) == [201802]
+    assert warehouse.refresh_object_flags(spark, database, cards, loaded_at=T2) == []
+    got = {r.event_id: (r.has_object_ref, r.loaded_at) for r in stored(spark, database, "raw_events").collect()}
+    assert got == {1: (True, ts(T1)), 2: (True, ts(T1)), 3: (True, ts(T2))}
