@@ -185,17 +185,20 @@ def _ranges_path(spark: SparkSession, database: str) -> str:
     return f"{database_location(spark, database).rstrip('/')}/_id_ranges"
 
 
-def note_id_ranges(rows: DataFrame, database: str, table: str) -> None:
+def note_id_ranges(rows: DataFrame, database: str, table: str) -> list[int]:
     """Note the smallest and largest id per month of rows about to be stored.
 
     Lookups by id then open only the months that can hold the ids.  Every
     writer of a monthly table calls this before it writes; a range noted for
-    a write that failed only makes lookups read more than they need.
+    a write that failed only makes lookups read more than they need.  Returns
+    the months of the rows, a list bounded by the calendar.
     """
-    spec = WAREHOUSE[table]
-    ranges = rows.groupBy(spec.month_col).agg(F.min(spec.id_col), F.max(spec.id_col)).toDF("yyyymm", "low", "high")
-    ranges.select(F.lit(table).alias("table_name"), "*").coalesce(1).write.mode("append").parquet(
-        _ranges_path(rows.sparkSession, database))
+    spark, spec = rows.sparkSession, WAREHOUSE[table]
+    ranges = rows.groupBy(spec.month_col).agg(F.min(spec.id_col), F.max(spec.id_col)).collect()
+    if ranges:
+        noted = spark.createDataFrame([(table, *r) for r in ranges], ID_RANGES)
+        noted.coalesce(1).write.mode("append").parquet(_ranges_path(spark, database))
+    return sorted(r[0] for r in ranges)
 
 
 def months_with_ids(spark: SparkSession, database: str, table: str, ids: DataFrame) -> list[int]:
@@ -250,10 +253,9 @@ def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
             stored = spark.table(full).select(*spec.columns)
             months: list[int] = []
             if spec.month_col:
-                months = _months(staged, spec.month_col)
+                months = note_id_ranges(staged, database, table)
                 if not months:
                     return
-                note_id_ranges(staged, database, table)
                 old = list(_month_locations(spark, full, months, spec.month_col).values())
                 merged = staged if not old else stored.where(F.col(spec.month_col).isin(months)).unionByName(staged)
                 merged = latest_by_key_in_month(merged, spec.keys, spec.month_col)
@@ -359,8 +361,7 @@ def finish_appends(spark: SparkSession, database: str, table: str) -> None:
         staged = spark.read.schema(spec.schema).parquet(folder)
         stored, keys = spark.table(f"{database}.{table}"), list(spec.keys)
         if spec.month_col:
-            note_id_ranges(staged, database, table)
-            stored = stored.where(F.col(spec.month_col).isin(_months(staged, spec.month_col)))
+            stored = stored.where(F.col(spec.month_col).isin(note_id_ranges(staged, database, table)))
             keys.append(spec.month_col)
         insert(sorted_for_storage(staged.join(stored.select(*keys), keys, "left_anti"), spec), f"{database}.{table}")
         _log_append(spark, database, table, folder, "done")
