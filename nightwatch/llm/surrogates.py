@@ -1,7 +1,7 @@
 """Replacement of personal data by surrogates of the same kind.
 
 Mail addresses, telephone, card and social security numbers, network
-addresses, secret keys and names after a title are replaced everywhere by
+addresses, keys, passwords and names after a title are replaced everywhere by
 values drawn from a keyed digest of the entity.  Equal entities get equal
 surrogates, also when written in another format or case, and different ones
 never share one.  Digits, vowels and consonants stay such, within their
@@ -17,43 +17,89 @@ from pyspark.sql import functions as F
 from nightwatch.session import store
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+# Words before a number or value that tell what it is; they stay.
+PHONE_LABEL = r"(?<!\p{L})(?iu:tel[eé]fono|telephone|telefon|téléphone|phone|mobile|mobil|fax|tel|tél|телефон|тел)[.:]{0,2} ?"
+PASSWORD_LABEL = r"(?<![\p{L}\p{N}])(?iu:password|passwd|passphrase|passwort|pwd|mot de passe|contraseña|пароль)"
+TOKEN_LABEL = r"(?<![\p{L}\p{N}])(?i:(?:api|access|auth|private|client)[_ -]?(?:key|token|secret)|secret|token)"
+ASSIGNED = r"(?:[_-][A-Za-z]{1,12}){0,2}[\"']? ?[:=]{1,2}>? ?"
+LABEL = rf"{PHONE_LABEL}|(?:{PASSWORD_LABEL}|{TOKEN_LABEL}){ASSIGNED}[\"']?"
+# Keys that are known by how they begin.
+KEY_START = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AIza|hf_|[spr]k_(?:live|test)_|sk-"
+# A date and time is no telephone number.
+NO_DATE = r"(?![0-3][0-9][ ./-][01][0-9][ ./-](?:19|20)[0-9]{2}(?![0-9]))(?!(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9])"
+# Not within a longer number.
+NEW_NUMBER = r"(?<![\p{L}\p{N}+])(?<![0-9][ .,/-])"
 # Each kind's pattern; at one place in a text the first that matches counts.
 KINDS = {
     "mail": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])(?<![0-9]{32})",
     "address": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
                r"(?!\.?\p{N})",
-    "phone": r"(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![\p{L}\p{N}])",
+    # Prefixes in use: global, unique local and link-local addresses.
+    "address6": r"(?<![\p{L}\p{N}:.])(?=[23fF])(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)(?i:(?::[0-9a-f]{1,4}){7}"
+                r"|(?::[0-9a-f]{1,4}){0,6}::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5})?)(?![\p{L}\p{N}:])",
+    # With country code; with area code in brackets; in equal groups; with a leading zero.
+    "phone": r"(?:(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ ./-]?\(0\))?(?:[ .-]?\(?[0-9]\)?(?=[ .-]))?(?:[ ./-]?\(?[0-9]{2,4}\)?){2,5}"
+             rf"|{NEW_NUMBER}(?:[18][ .-]?)?\([2-9][0-9]{{1,2}}\) ?[0-9]{{3}}[ .-]?[0-9]{{2}}[ .-]?[0-9]{{2}}"
+             rf"|{NEW_NUMBER}(?:[18][ .-])?[2-9][0-9]{{2}}(?:-[0-9]{{3}}-|\.[0-9]{{3}}\.| [2-9][0-9]{{2}}[ -])[0-9]{{2}}-?[0-9]{{2}}"
+             rf"|{NEW_NUMBER}(?=\(?0[0-9]){NO_DATE}(?=\(?0(?:[ ./()-]{{0,2}}[0-9]){{8,13}}(?![ ./-]?[0-9]))"
+             r"(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}[ ./-]|00[1-9][0-9]{0,2}[ ./-])[0-9]{1,9}(?:[ ./-][0-9]{1,6}){0,5})"
+             r"(?![\p{L}\p{N}])",
     "social": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9]{13,19}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9]{13,19}(?![\p{L}\p{N}])"
+            r"|(?<![\p{L}\p{N}])3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}(?![\p{L}\p{N}])",
+    "token": rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
     "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
 }
-ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
+# Values known only by the label before them.  Bare words count as passwords
+# only if assigned; calls and references in program text do not.
+LABELLED = [
+    rf"{PHONE_LABEL}{NO_DATE}\(?[0-9](?:[ ./()-]{{0,2}}[0-9]){{5,13}}(?![\p{{L}}\p{{N}}])",
+    rf"{PASSWORD_LABEL}{ASSIGNED}(?:[\"'][^\"'\n]{{4,128}}(?=[\"'])"
+    r"|(?=[^\s\"'()\[\]<>,;]*[\p{L}\p{N}])(?=[^\s\"'()\[\]<>,;]*[0-9!#$%&*@^?][^\s])[^\s\"'()\[\]<>,;]{3,127}[^\s\"'()\[\]<>,;.:!?]"
+    r"|(?<==|= )\p{L}{6,64}(?![\p{L}\p{N}_.,(\[)=]))",
+    rf"{TOKEN_LABEL}{ASSIGNED}[\"']?(?=[A-Za-z_+/=.-]*[0-9])(?=[0-9_+/=.-]*[A-Za-z])[A-Za-z0-9_+/=.-]{{7,255}}[A-Za-z0-9_+/=-](?![(\[])",
+]
+ENTITY = "|".join(f"(?:{p})" for p in [*LABELLED, *KINDS.values()])
 # Every entity holds one of these; texts without them need no closer look.
-HINT = f"[0-9@]|{TITLES}"
+HINT = f"[0-9@]|::|{TITLES}|{PASSWORD_LABEL}"
 # Letters are exchanged within these groups.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
              "àáâãäåèéêëìíîïòóôõöùúûü"]
+TOKEN_ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 KINDS_BY_SYMBOLS = ("phone", "social", "card", "name")
 MAX_ATTEMPTS = 50
 
 
+def _bare(entity: Column) -> Column:
+    """An entity without the title or label before it."""
+    return F.regexp_replace(entity, rf"^(?:(?:{TITLES})\.? |{LABEL})", "")
+
+
 def _kind(entity: Column) -> Column:
-    out = F.lit("name")
+    out = F.when(entity.rlike(f"^{PHONE_LABEL}"), "phone").when(entity.rlike(f"^(?:{LABEL})"), "token").otherwise("name")
     for name, pattern in reversed(KINDS.items()):
         if name != "name":
-            out = F.when(entity.rlike(rf"^(?:{pattern})$"), name).otherwise(out)
+            out = F.when(_bare(entity).rlike(rf"^(?:{pattern})$"), name).otherwise(out)
     return out
 
 
-def _bare_name(entity: Column) -> Column:
-    return F.regexp_replace(entity, rf"^(?:{TITLES})\.? ", "")
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all its eight groups and their zeros."""
+    left, right = (F.array_remove(F.split(F.substring_index(address, "::", side), ":"), "") for side in (1, -1))
+    right = F.when(F.contains(address, F.lit("::")), right).otherwise(F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(left) - F.size(right), F.lit(0)))
+    return F.array_join(F.transform(F.concat(left, zeros, right), lambda g: F.lpad(g, 4, "0")), ":")
 
 
 def _identity(kind: Column, entity: Column) -> Column:
-    """What makes two mentions the same entity: letters and digits without case, title or separators."""
-    bare = F.when(kind == "name", _bare_name(entity)).otherwise(entity)
-    return F.lower(F.when(kind.isin(*KINDS_BY_SYMBOLS), F.regexp_replace(bare, r"[^\p{L}\p{N}]", "")).otherwise(bare))
+    """What makes two mentions the same entity: letters and digits without case, title or separators.
+
+    In keys and passwords every character counts.
+    """
+    bare = _bare(entity)
+    return F.when(kind == "token", bare).when(kind == "address6", _all_groups(F.lower(bare))) \
+        .otherwise(F.lower(F.when(kind.isin(*KINDS_BY_SYMBOLS), F.regexp_replace(bare, r"[^\p{L}\p{N}]", "")).otherwise(bare)))
 
 
 def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
@@ -66,21 +112,31 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
                          lambda c, n: F.struct(c.alias("c"), F.conv(n, 16, 10).cast("int").alias("n")))
 
     def exchange(x: Column, k: Column) -> Column:
-        out = x["c"]
-        for alphabet in ALPHABETS:
-            new = F.substring(F.lit(alphabet), x["n"] % len(alphabet) + 1, F.lit(1))
-            out = F.when(F.contains(F.lit(alphabet), x["c"]), new).otherwise(out)
-        # Name endings and the top-level domain of a mail address stay.
+        def within(alphabets: list[str], other: Column) -> Column:
+            for alphabet in alphabets:
+                new = F.substring(F.lit(alphabet), x["n"] % len(alphabet) + 1, F.lit(1))
+                other = F.when(F.contains(F.lit(alphabet), x["c"]), new).otherwise(other)
+            return other
+
+        # Other characters of a password become digits.
+        sign = F.when(x["c"].isin(*"_-./+="), x["c"]).otherwise((x["n"] % 10).cast("string"))
+        out = F.when(kind == "token", within(TOKEN_ALPHABETS, sign)).otherwise(within(ALPHABETS, x["c"]))
+        # Name endings, the top-level domain of a mail address, the zero before
+        # an area code and the known beginning of a key stay.
         fixed = ((kind == "name") & (k >= F.length(identity) - 2)) | \
-            ((kind == "mail") & (k >= F.length(identity) - F.length(F.substring_index(identity, ".", -1))))
+            ((kind == "mail") & (k >= F.length(identity) - F.length(F.substring_index(identity, ".", -1)))) | \
+            ((kind == "phone") & (k == 0) & (x["c"] == "0")) | \
+            ((kind == "token") & (k < F.length(F.regexp_extract(identity, f"^(?:{KEY_START})", 0))))
         return F.when(fixed, x["c"]).otherwise(out)
 
     drawn = F.array_join(F.transform(letters, exchange), "")
     # Short names and addresses have few neighbours; later attempts make them longer.
     longer = F.translate(F.substring(F.array_join(digests, ""), 1, 6), "0123456789abcdef", "bcdfghjklmnprstv")
-    drawn = F.when((attempt > 2) & kind.isin("name", "mail"), F.concat(longer, drawn)).otherwise(drawn)
+    drawn = F.when((attempt > 2) & kind.isin("name", "mail", "token"), F.concat(longer, drawn)).otherwise(drawn)
     octets = F.transform(F.slice(noise, 1, 4), lambda n: F.conv(n, 16, 10))
+    groups = F.regexp_replace(F.substring(F.array_join(digests, ""), 1, 28), "(.{4})", ":$1")
     return F.when(kind == "address", F.array_join(octets, ".")) \
+        .when(kind == "address6", F.concat(F.substring(identity, 1, 4), groups)) \
         .when(kind == "secret", F.substring(F.array_join(digests, ""), F.lit(1), F.length(identity))).otherwise(drawn)
 
 
@@ -109,7 +165,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
     """Put a surrogate's letters and digits into an entity's separators and case."""
-    bare = F.when(kind == "name", _bare_name(entity)).otherwise(entity)
+    bare = _bare(entity)
     start = F.struct(F.lit("").alias("out"), surrogate.alias("left"))
 
     def step(done: Column, c: Column) -> Column:
@@ -120,7 +176,7 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
             .otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["left"].alias("left")))
 
     filled = F.aggregate(F.split(bare, ""), start, step, lambda s: F.concat(s["out"], s["left"]))
-    whole = F.when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
+    whole = F.when((kind != "token") & (bare == F.upper(bare)), F.upper(surrogate)).otherwise(surrogate)
     title = F.substring(entity, F.lit(1), F.length(entity) - F.length(bare))
     return F.concat(title, F.when(kind.isin(*KINDS_BY_SYMBOLS), filled).otherwise(whole))
 
