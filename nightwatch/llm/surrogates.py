@@ -6,7 +6,8 @@ values drawn from a keyed digest of the entity.  Equal entities get equal
 surrogates, also when written in another format or case, and different ones
 never share one.  Digits, vowels and consonants stay such, within their
 script; titles and the last two letters of a name stay, since they show its
-gender.  Only DataFrame functions are used.
+gender.  Each part of a name has its own surrogate, which also replaces the
+part where it stands alone in the same text.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -17,6 +18,13 @@ from pyspark.sql import functions as F
 from nightwatch.session import store
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+# A name after one or more titles: initials, particles and capitalised parts, the last of which is a part.
+NAME_PART = r"(?!(?:The|He|She|It|They|We|You|In|On|At|An|And|But|This|That|Then|When|Der|Die|Das|Er|Sie|Es|Und|Il|Elle|Et|Он|Она|И)" \
+            r"(?!\p{L}))\p{Lu}(?:\p{L}|['’](?=\p{Lu}\p{L}))+"
+INITIAL = r"\p{Lu}(?:\. ?| )"
+PARTICLE = r"(?:v[ao]n(?: de[nrm]?| het)?|de(?: l[ao]s?)?|del|della|di|da|du|dos|ten|ter|af|bin|ibn|al|y) |al-|d['’]"
+TITLED = rf"(?<!\p{{L}})(?:(?:{TITLES})\.? )+((?:(?!(?:{TITLES})(?!\p{{L}}))(?:{INITIAL}|{PARTICLE}|{NAME_PART}[ -]))*" \
+         rf"(?!(?:{TITLES})(?!\p{{L}})){NAME_PART})"
 # Words before a number or value that tell what it is; they stay.
 PHONE_LABEL = r"(?<!\p{L})(?iu:tel[eé]fono|telephone|telefon|téléphone|phone|mobile|mobil|fax|tel|tél|телефон|тел)[.:]{0,2} ?"
 PASSWORD_LABEL = r"(?<![\p{L}\p{N}])(?iu:password|passwd|passphrase|passwort|pwd|mot de passe|contraseña|пароль)"
@@ -49,7 +57,6 @@ KINDS = {
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9]{13,19}(?![\p{L}\p{N}])"
             r"|(?<![\p{L}\p{N}])3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}(?![\p{L}\p{N}])",
     "token": rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
-    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
 }
 # Values known only by the label before them.  Bare words count as passwords
 # only if assigned; calls and references in program text do not.
@@ -72,15 +79,30 @@ MAX_ATTEMPTS = 50
 
 
 def _bare(entity: Column) -> Column:
-    """An entity without the title or label before it."""
-    return F.regexp_replace(entity, rf"^(?:(?:{TITLES})\.? |{LABEL})", "")
+    """An entity without the label or initials before it."""
+    return F.regexp_replace(entity, rf"^(?:{LABEL}|(?:{INITIAL})+(?=\p{{Lu}}[\p{{L}}'’]+$))", "")
+
+
+def _names(text: Column) -> Column:
+    """A pattern of the parts of all titled names in a text, wherever they stand; null without any.
+
+    Initials that the text uses in such a name belong to the part after them.
+    """
+    names = F.array_join(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), " ")
+    words = F.array_distinct(F.regexp_extract_all(names, F.lit(r"(?<!\p{L})\p{Lu}(?:\p{L}|['’](?=\p{Lu}))*"), F.lit(0)))
+    initials = F.array_join(F.filter(words, lambda w: F.length(w) == 1), "")
+    # Longer parts first; capitals are the same name, small letters are another word.
+    parts = F.transform(F.filter(words, lambda w: F.length(w) > 1), lambda w: F.concat(
+        F.substring(w, 1, 1), F.lit("(?iu:"), F.regexp_replace(F.substring(w, 2, 1 << 20), "['’]", "['’]"), F.lit(")")))
+    before = F.when(initials != "", F.concat(F.lit("(?:["), initials, F.lit(r"](?:\. ?| ))*"))).otherwise("")
+    return F.when(F.size(parts) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])"), before, F.lit("(?:"), F.array_join(parts, "|"),
+                                              F.lit(r")(?![\p{L}\p{N}])")))
 
 
 def _kind(entity: Column) -> Column:
     out = F.when(entity.rlike(f"^{PHONE_LABEL}"), "phone").when(entity.rlike(f"^(?:{LABEL})"), "token").otherwise("name")
     for name, pattern in reversed(KINDS.items()):
-        if name != "name":
-            out = F.when(_bare(entity).rlike(rf"^(?:{pattern})$"), name).otherwise(out)
+        out = F.when(_bare(entity).rlike(rf"^(?:{pattern})$"), name).otherwise(out)
     return out
 
 
@@ -123,7 +145,7 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
         out = F.when(kind == "token", within(TOKEN_ALPHABETS, sign)).otherwise(within(ALPHABETS, x["c"]))
         # Name endings, the top-level domain of a mail address, the zero before
         # an area code and the known beginning of a key stay.
-        fixed = ((kind == "name") & (k >= F.length(identity) - 2)) | \
+        fixed = ((kind == "name") & (k >= F.greatest(F.length(identity) - 2, F.lit(1)))) | \
             ((kind == "mail") & (k >= F.length(identity) - F.length(F.substring_index(identity, ".", -1)))) | \
             ((kind == "phone") & (k == 0) & (x["c"] == "0")) | \
             ((kind == "token") & (k < F.length(F.regexp_extract(identity, f"^(?:{KEY_START})", 0))))
@@ -163,7 +185,17 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"entities still share surrogates after {MAX_ATTEMPTS} draws")
 
 
-def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
+def _other_initials(initials: Column, surrogate: Column, key: str) -> Column:
+    """Initials shifted along the alphabet by a keyed number of places."""
+    out = initials
+    for alphabet in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"):
+        places = F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), surrogate), 256), 1, 6), 16, 10).cast("int")
+        shifted = F.substring(F.lit(alphabet * 2), places % (len(alphabet) - 1) + 2, F.lit(len(alphabet)))
+        out = F.call_function("translate", out, F.lit(alphabet), shifted)
+    return out
+
+
+def _written_like(entity: Column, kind: Column, surrogate: Column, key: str) -> Column:
     """Put a surrogate's letters and digits into an entity's separators and case."""
     bare = _bare(entity)
     start = F.struct(F.lit("").alias("out"), surrogate.alias("left"))
@@ -177,20 +209,25 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
 
     filled = F.aggregate(F.split(bare, ""), start, step, lambda s: F.concat(s["out"], s["left"]))
     whole = F.when((kind != "token") & (bare == F.upper(bare)), F.upper(surrogate)).otherwise(surrogate)
-    title = F.substring(entity, F.lit(1), F.length(entity) - F.length(bare))
-    return F.concat(title, F.when(kind.isin(*KINDS_BY_SYMBOLS), filled).otherwise(whole))
+    before = F.substring(entity, F.lit(1), F.length(entity) - F.length(bare))
+    before = F.when(kind == "name", _other_initials(before, surrogate, key)).otherwise(before)
+    return F.concat(before, F.when(kind.isin(*KINDS_BY_SYMBOLS), filled).otherwise(whole))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` as struct ``document`` with their new ``text`` and ``n_entities``.
 
-    ``docs`` needs ``text``; null and empty texts stay.  Texts without
+    ``docs`` needs ``text``; null and empty texts stay.  Every part of a name
+    counts as an entity each time it is mentioned.  Texts without
     entities are passed on as they are; the others are stored once with a row
     number and put together again from the pieces between their entities.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text")) \
-        .withColumn("found", F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-                    .otherwise(F.array().cast("array<string>")))
+        .withColumn("names", F.when(F.col("text").rlike(TITLED), _names(F.col("text"))))
+    # Texts with names have a pattern of their own.
+    pattern = F.when(F.col("names").isNull(), F.lit(ENTITY)).otherwise(F.concat(F.lit(ENTITY + "|"), F.col("names")))
+    rows = rows.withColumn("found", F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", pattern, F.lit(0)))
+                           .otherwise(F.array().cast("array<string>")))
     clean = rows.where(F.size("found") == 0).select("document", "text", F.lit(0).cast("long").alias("n_entities"))
     hit = store(rows.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()), "personal")
     mentions = hit.select("row", F.posexplode("found").alias("place", "entity")) \
@@ -198,9 +235,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("identity", _identity(F.col("kind"), F.col("entity")))
     table = surrogate_table(mentions, key)
     new = mentions.join(table, ["kind", "identity"]) \
-        .withColumn("new", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate"))) \
+        .withColumn("new", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate"), key)) \
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("new"))
-    pieces = F.zip_with(F.split("text", ENTITY, -1), F.col("new.new"),
+    pieces = F.zip_with(F.split("text", pattern, -1), F.col("new.new"),
                         lambda piece, entity: F.concat(piece, F.coalesce(entity, F.lit(""))))
     replaced = hit.join(new, "row").select("document", F.array_join(pieces, "").alias("text"),
                                            F.size("found").cast("long").alias("n_entities"))
