@@ -3,12 +3,14 @@
 Besides simple limits, each document's histograms of character classes and
 of common words are compared with those of all documents of its language by
 the Jensen-Shannon distance.  Texts of symbols, capitals or bare word lists
-lie far from running prose in one of the two.  Short texts give no reliable
-histogram and are not judged by it.
+lie far from running prose in one of the two.  The few words of a short text
+scatter around the shares of its language, so its limit is wider.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,12 @@ CHARACTER_CLASSES = {"capitals": r"\p{Lu}", "digits": r"\p{Nd}", "punctuation":
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Documents with fewer words are not judged by their histograms.
-MIN_HISTOGRAM_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.28
+# The squared distance of n words drawn from the reference itself is about
+# chi-square / (8 n ln 2) with 16 degrees of freedom, one less than the
+# histogram's bins.  One draw in a thousand exceeds this value / n.
+WORD_NOISE = 39.3 / (8 * math.log(2))
 
 
 def _without(text: Column, pattern: str) -> Column:
@@ -132,9 +136,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     for name, column in (("character_distance", "characters"), ("word_distance", "common")):
         judged = judged.withColumn("p", _shares(F.col(column))).withColumn("q", _shares(F.col(f"all_{column}"))) \
             .withColumn(name, jensen_shannon(F.col("p"), F.col("q")))
-    far = (F.col("n_words") >= MIN_HISTOGRAM_WORDS) & (
-        (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE)
-        | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE))
+    word_limit = F.greatest(F.lit(MAX_WORD_DISTANCE), F.sqrt(WORD_NOISE / F.greatest("n_words", F.lit(1))))
+    far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) \
+        | (F.coalesce("word_distance", F.lit(0.0)) > word_limit)
     return judged.select("document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "character_distance", "word_distance", "base_failed",
                          (~F.col("base_failed") & ~far).alias("kept"))

@@ -41,3 +41,15 @@ def test_symbols_and_word_lists_are_told_from_prose(spark):
     assert all(got[i] for i, _, _ in rows) and not any(got[i] for i, _, _ in junk)
     assert (got[2000], got[2001], got[2002], got[2003]) == (True, True, False, False)
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_short_prose_is_kept_and_short_word_lists_are_not(spark):
+    """Every text is drawn from the same shares, so only chance sets the short ones apart."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 9)))
+    prose = lambda n: " ".join(rng.choice(COMMON_WORDS["en"]) if rng.random() < 0.4 else word() for _ in range(n))
+    rows = [(i, prose(50 + i % 50)) for i in range(1000)] + [(i, prose(400)) for i in range(1000, 1200)]
+    lists = [(i, " ".join(word() for _ in range(50 + i % 50))) for i in range(2000, 2050)]
+    df = spark.createDataFrame([(*r, "en") for r in rows + lists], "doc_id long, text string, lang string")
+    kept = {r.document.doc_id for r in judge_quality(df).where("kept").collect()}
+    assert sum(i < 1000 for i in kept) >= 995 and not any(i >= 2000 for i in kept)
