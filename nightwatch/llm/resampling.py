@@ -23,8 +23,6 @@ FEATURES = 10_000
 ORDERS = (1, 2)
 # The target model is fitted on at most this many labelled documents.
 MAX_TARGET_DOCUMENTS = 50_000
-# Share of the documents with words that the sample keeps.
-KEPT_SHARE = 0.85
 # Ratios are averaged over a text's n-grams and count as those of this many,
 # so that a long text is not drawn or dropped for its length.
 COUNTED_GRAMS = 100
@@ -105,7 +103,7 @@ def largest(rows: DataFrame, column: str, count: int) -> DataFrame:
     return rows.where(F.col(column) >= low)
 
 
-def resample(docs: DataFrame, targets: DataFrame, share: float = KEPT_SHARE, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, share: float = 1.0, seed: int = 0) -> DataFrame:
     """Draw the given share of the documents that have words.
 
     Returns ``doc_id``, ``log_ratio`` and the ``draw`` it was selected by.
@@ -119,7 +117,13 @@ def resample(docs: DataFrame, targets: DataFrame, share: float = KEPT_SHARE, see
 
 
 def training_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents drawn by their likeness to those labelled as good and harmless."""
+    """Documents drawn by their likeness to those labelled as good and harmless.
+
+    As large a share is drawn as the labelled documents have good ones;
+    without any label everything is.
+    """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    return resample(docs, labels.where("quality = 1 and toxic = 0"))
+    good = F.expr("quality = 1 and toxic = 0")
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    return resample(docs, labels.where(good), 1.0 if share is None else share)

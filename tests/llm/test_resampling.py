@@ -29,6 +29,18 @@ def test_held_out_documents_are_told_apart(spark):
     assert resampling.resample(docs, targets.limit(0), share=1).count() == 600
 
 
+@pytest.mark.parametrize("junk", [0, 2, 5])
+def test_sample_is_as_large_as_the_labelled_share_of_good_documents(spark, tmp_path, junk):
+    """Of ten documents so many are junk; half of all are labelled."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{'b' if i % 10 < junk else 'g'}{rng.randrange(50)}" for _ in range(60))) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 10 >= junk), 0) for i in range(300)], "doc_id long, quality int, toxic int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id for r in resampling.training_sample(spark, str(tmp_path)).collect()}
+    assert got == {i for i in range(600) if i % 10 >= junk}
+
+
 @pytest.mark.parametrize("values", [[1.0] * 50, [float(i % 7) for i in range(500)], [math.exp(i / 9) for i in range(700)], []])
 def test_largest_rows_equal_those_of_a_sort(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
