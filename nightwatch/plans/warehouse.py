@@ -1,270 +1,29 @@
-"""Storing the warehouse: create, upsert, full and incremental loads, expiry and lookups.
-
-Tables live in a Spark catalog database as managed Parquet tables.  The two
-facts are partitioned by month and sorted by id inside each month, so month
-filters prune folders and id filters skip files and row groups by their
-min/max statistics.  A rewrite puts its rows into a new folder and then
-switches the table, or each touched month, to that folder: readers see the old
-rows or the new ones, and a failed write leaves the old ones in place.  Folders
-of earlier versions stay on disk until the owner of the warehouse removes them.
+"""Loading the stored warehouse: full and incremental loads, expiry, lookups, corrections and erasure.
+
+Tables are stored in parts (see ``nightwatch.plans.parts``): the two facts by
+month, the links by ranges of incident ids.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import DEFAULT_CUTOFF, ts_literal
-from nightwatch.operators.dedup import latest_by_key, latest_by_key_in_month
-from nightwatch.operators.joins import flag_existing
+from nightwatch.operators.dedup import latest_by_key
+from nightwatch.operators.joins import broadcast_if_small, flag_existing, flag_existing_id
+from nightwatch.operators.validate import guard
 from nightwatch.plans import builds
 from nightwatch.plans.archive import Archive
+from nightwatch.plans.parts import (append, create_warehouse, current_parts, drop_slices, keys_hash, parts_with_ids,
+                                    remove_replaced, rewrite, rows_of_parts, slice_of, upsert, writer_lock)
 from nightwatch.plans.quality import rejected_rows
-from nightwatch.schemas import WAREHOUSE, TableSpec
-from nightwatch.session import fresh_dir, hadoop_path, path_exists, store
-
-
-def _ddl_nullable(spec: TableSpec) -> str:
-    # File-based tables do not enforce NOT NULL; the builds' checks do.
-    return spec.ddl.replace(" not null", "")
-
-
-def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the database and the six tables if they do not exist yet."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    for spec in WAREHOUSE.values():
-        part = f" PARTITIONED BY ({spec.month_col})" if spec.month_col else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({_ddl_nullable(spec)}) USING parquet{part}")
-
-
-def database_location(spark: SparkSession, database: str) -> str:
-    return spark.catalog.getDatabase(database).locationUri
-
-
-# A lock older than this was left by a job that died.
-LOCK_EXPIRY_SECONDS = 6 * 3600
-
-
-def _write_text(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
-    hpath, fs = hadoop_path(spark, path)
-    out = fs.create(hpath, overwrite)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    hpath, fs = hadoop_path(spark, path)
-    source = fs.open(hpath)
-    try:
-        return bytes(source.readAllBytes()).decode()
-    finally:
-        source.close()
-
-
-@contextlib.contextmanager
-def writer_lock(spark: SparkSession, database: str, table: str,
-                expiry_seconds: int = LOCK_EXPIRY_SECONDS) -> Iterator[None]:
-    """Allow one writer per table: a lock file that names its owner, removed on exit.
-
-    A lock older than ``expiry_seconds`` is taken over, so a job that died
-    does not block later ones.
-    """
-    path = f"{database_location(spark, database).rstrip('/')}/_locks/{table}.lock"
-    hpath, fs = hadoop_path(spark, path)
-    owner = uuid.uuid4().hex
-    try:
-        _write_text(spark, path, owner, overwrite=False)
-    except Exception:
-        if not fs.exists(hpath) or time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000 < expiry_seconds:
-            raise RuntimeError(f"{database}.{table} is being written by another job") from None
-        _write_text(spark, path, owner, overwrite=True)
-    if _read_text(spark, path) != owner:
-        raise RuntimeError(f"{database}.{table} is being written by another job")
-    try:
-        yield
-    finally:
-        if fs.exists(hpath) and _read_text(spark, path) == owner:
-            fs.delete(hpath, False)
-
-
-# Bytes of Parquet each write task aims for; a task writes about one file.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-def sorted_for_storage(df: DataFrame, spec: TableSpec, num_partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort rows by (month, id) so every file covers a narrow id range.
-
-    ``num_partitions`` (from ``partitions_for``) sizes the tasks by the bytes
-    being written; without it the session's shuffle partition count is used.
-    """
-    order = ([spec.month_col] if spec.month_col else []) + list(spec.keys)
-    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
-
-
-def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    """Total size of the files under ``paths`` (missing paths count 0), from file system metadata."""
-    total = 0
-    for path in paths:
-        hpath, fs = hadoop_path(spark, path)
-        if fs.exists(hpath):
-            total += int(fs.getContentSummary(hpath).getLength())
-    return total
-
-
-def partitions_for(spark: SparkSession, byte_count: int, target: int = TARGET_FILE_BYTES) -> int | None:
-    """Write tasks for ``byte_count`` bytes of Parquet, one per ``target`` bytes.
-
-    ``None`` when the session's shuffle partitions already give tasks of at
-    most ``target`` bytes: then AQE is left free to coalesce small tasks.
-    """
-    needed = -(-byte_count // target)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return needed if needed > configured else None
-
-
-def table_location(spark: SparkSession, full_name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()
-    return next(r.data_type for r in rows if r.col_name == "Location")
-
-
-def insert(df: DataFrame, full_name: str, overwrite: bool = False) -> None:
-    """Write ``df`` into a catalog table, matching columns by name.
-
-    ``insertInto`` matches by position, and a partitioned table keeps its
-    month column last, so columns are put in the table's order first.
-    """
-    order = df.sparkSession.table(full_name).columns
-    df.select(*order).write.insertInto(full_name, overwrite=overwrite)
-
-
-def _month_locations(spark: SparkSession, full_name: str, months: Iterable[int], month_col: str) -> dict[int, str]:
-    """Folder of each of the given months that the table holds."""
-    held = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {full_name}").collect()}
-    out = {}
-    for m in held & set(months):
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name} PARTITION ({month_col} = {m})").collect()
-        out[m] = next(r.data_type for r in rows if r.col_name == "Location")
-    return out
-
-
-def publish(df: DataFrame, spec: TableSpec, database: str, months: Iterable[int] = (), tasks: int | None = None) -> None:
-    """Write ``df`` into a new folder, then switch the table or its ``months`` to it.
-
-    ``df`` holds all rows of what is replaced.  Each switch is one change in
-    the catalog.
-    """
-    spark, full = df.sparkSession, f"{database}.{spec.name}"
-    root = database_location(spark, database).rstrip("/")
-    rows = sorted_for_storage(df.select(*spark.table(full).columns), spec, tasks)
-    if spec.month_col:
-        folder = f"{root}/{spec.name}/_version-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(spec.month_col).parquet(folder)
-        held = _month_locations(spark, full, months, spec.month_col)
-        for m in months:
-            part, place = f"PARTITION ({spec.month_col} = {m})", f"LOCATION '{folder}/{spec.month_col}={m}'"
-            spark.sql(f"ALTER TABLE {full} {part} SET {place}" if m in held else f"ALTER TABLE {full} ADD {part} {place}")
-    else:
-        folder = f"{root}/{spec.name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
-    spark.catalog.refreshTable(full)
-
-
-ID_RANGES = "table_name string, yyyymm int, low bigint, high bigint"
-
-
-def _ranges_path(spark: SparkSession, database: str) -> str:
-    return f"{database_location(spark, database).rstrip('/')}/_id_ranges"
-
-
-def note_id_ranges(rows: DataFrame, database: str, table: str) -> list[int]:
-    """Note the smallest and largest id per month of rows about to be stored.
-
-    Lookups by id then open only the months that can hold the ids.  Every
-    writer of a monthly table calls this before it writes; a range noted for
-    a write that failed only makes lookups read more than they need.  Returns
-    the months of the rows, a list bounded by the calendar.
-    """
-    spark, spec = rows.sparkSession, WAREHOUSE[table]
-    ranges = rows.groupBy(spec.month_col).agg(F.min(spec.id_col), F.max(spec.id_col)).collect()
-    if ranges:
-        noted = spark.createDataFrame([(table, *r) for r in ranges], ID_RANGES)
-        noted.coalesce(1).write.mode("append").parquet(_ranges_path(spark, database))
-    return sorted(r[0] for r in ranges)
-
-
-def months_with_ids(spark: SparkSession, database: str, table: str, ids: DataFrame) -> list[int]:
-    """Stored months that can hold any of ``ids``, a DataFrame with one column."""
-    path = _ranges_path(spark, database)
-    if not path_exists(spark, path):
-        return []
-    ranges = spark.read.schema(ID_RANGES).parquet(path).where(F.col("table_name") == table)
-    # One row per calendar month.
-    ranges = F.broadcast(ranges.groupBy("yyyymm").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-    return _months(ids.toDF("__id").join(ranges, F.col("__id").between(F.col("low"), F.col("high"))), "yyyymm")
-
-
-def _months(staged: DataFrame, month_col: str) -> list[int]:
-    """Distinct months of a staged batch: one pass over a single column, and a
-    list bounded by the calendar."""
-    return sorted(r[0] for r in staged.select(month_col).distinct().collect())
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    hpath, fs = hadoop_path(spark, path)
-    fs.delete(hpath, True)
-
-
-def default_staging(spark: SparkSession, database: str) -> str:
-    """Staging folder inside the database location, for callers that name none."""
-    return f"{database_location(spark, database).rstrip('/')}/_staging"
-
-
-def upsert(spark: SparkSession, batch: DataFrame, database: str, table: str,
-           staging_dir: str | None = None) -> None:
-    """Merge ``batch`` into a stored table by its version key.
-
-    New keys are added, stored keys are replaced by their batch row when the
-    batch's ``loaded_at`` is newer, and stored keys missing from the batch
-    stay.  The batch is computed once, into a staging folder under
-    ``staging_dir`` (its validation guards run there, before the table is
-    touched).  For the monthly facts only the months found in the staged
-    batch are read and rewritten; other months' files are left alone.  The
-    merged rows are published as a new version (see ``publish``).  Only one
-    writer may hold a table at a time.  The staging folder is made and
-    removed by this call.
-    """
-    spec = WAREHOUSE[table]
-    full = f"{database}.{table}"
-    staging_dir = staging_dir or default_staging(spark, database)
-    stage = f"{staging_dir.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-    with writer_lock(spark, database, table):
-        try:
-            batch.select(*spec.columns).write.parquet(stage)
-            staged = spark.read.schema(spec.schema).parquet(stage)
-            stored = spark.table(full).select(*spec.columns)
-            months: list[int] = []
-            if spec.month_col:
-                months = note_id_ranges(staged, database, table)
-                if not months:
-                    return
-                old = list(_month_locations(spark, full, months, spec.month_col).values())
-                merged = staged if not old else stored.where(F.col(spec.month_col).isin(months)).unionByName(staged)
-                merged = latest_by_key_in_month(merged, spec.keys, spec.month_col)
-            else:
-                old = [table_location(spark, full)]
-                merged = latest_by_key(stored.unionByName(staged), spec.keys)
-            publish(merged, spec, database, months, partitions_for(spark, stored_bytes(spark, [stage, *old])))
-        finally:
-            _remove(spark, stage)
+from nightwatch.schemas import WAREHOUSE
+from nightwatch.session import fresh_dir, store
 
 
 def validation_report(a: Archive) -> DataFrame:
@@ -288,7 +47,7 @@ def stored_summary(spark: SparkSession, database: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, source: str | Mapping[str, DataFrame], database: str, *, location: str | None = None,
-             staging_dir: str, loaded_at: str | dt.datetime | None = None,
+             loaded_at: str | dt.datetime | None = None,
              cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Full load: validate all six builds, then upsert each into the warehouse.
 
@@ -306,7 +65,7 @@ def load_all(spark: SparkSession, source: str | Mapping[str, DataFrame], databas
         raise ValueError(f"source rows fail validation, nothing written: {detail}")
     create_warehouse(spark, database, location)
     for name, df in a.tables().items():
-        upsert(spark, df, database, name, staging_dir)
+        upsert(spark, df, database, name)
     return stored_summary(spark, database)
 
 
@@ -314,127 +73,90 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load into a new database under the shared folder; returns the stored summary."""
     root = fresh_dir(spark, "warehouse")
     database = f"nightwatch_{uuid.uuid4().hex[:12]}"
-    return load_all(spark, source_dir, database, location=f"{root}/db", staging_dir=f"{root}/staging",
-                    loaded_at=builds.DEFAULT_LOADED_AT)
+    return load_all(spark, source_dir, database, location=f"{root}/db", loaded_at=builds.DEFAULT_LOADED_AT)
 
 
-APPENDS = "table_name string, folder string, state string"
-
-
-def _appends_path(spark: SparkSession, database: str) -> str:
-    return f"{database_location(spark, database).rstrip('/')}/_appends"
-
-
-def _log_append(spark: SparkSession, database: str, table: str, folder: str, state: str) -> None:
-    spark.createDataFrame([(table, folder, state)], APPENDS).write.mode("append").parquet(_appends_path(spark, database))
-
-
-def append(rows: DataFrame, database: str, table: str, folder: str) -> None:
-    """Append rows so that a stop at any point is made good by ``finish_appends``.
-
-    The rows are written to ``folder`` first and the append is recorded, then
-    they go into the table and the record is closed.  The folder is removed
-    once the table holds them.
-    """
-    spark, spec = rows.sparkSession, WAREHOUSE[table]
-    rows.select(*spec.columns).write.parquet(folder)
-    _log_append(spark, database, table, folder, "begun")
-    staged = spark.read.schema(spec.schema).parquet(folder)
-    if spec.month_col:
-        note_id_ranges(staged, database, table)
-    insert(sorted_for_storage(staged, spec, partitions_for(spark, stored_bytes(spark, [folder]))), f"{database}.{table}")
-    _log_append(spark, database, table, folder, "done")
-    _remove(spark, folder)
-
-
-def finish_appends(spark: SparkSession, database: str, table: str) -> None:
-    """Add the rows that an interrupted ``append`` has not stored yet.
-
-    Afterwards the largest stored id is again the largest one ever loaded.
-    """
-    path, spec = _appends_path(spark, database), WAREHOUSE[table]
-    if not path_exists(spark, path):
-        return
-    log = spark.read.schema(APPENDS).parquet(path).where(F.col("table_name") == table)
-    begun = log.groupBy("folder").agg(F.max(F.col("state") == "done").alias("done")).where("not done").collect()
-    for folder in (r.folder for r in begun):
-        staged = spark.read.schema(spec.schema).parquet(folder)
-        stored, keys = spark.table(f"{database}.{table}"), list(spec.keys)
-        if spec.month_col:
-            stored = stored.where(F.col(spec.month_col).isin(note_id_ranges(staged, database, table)))
-            keys.append(spec.month_col)
-        insert(sorted_for_storage(staged.join(stored.select(*keys), keys, "left_anti"), spec), f"{database}.{table}")
-        _log_append(spark, database, table, folder, "done")
-
-
-def _stored_bound(spark: SparkSession, database: str, table: str, bound) -> int | None:
-    return spark.table(f"{database}.{table}").agg(bound(WAREHOUSE[table].id_col)).first()[0]
+def _largest_id(spark: SparkSession, database: str, table: str) -> int | None:
+    """Largest stored id; only the part that holds it is read."""
+    parts = current_parts(spark, database, table)
+    last = [max(parts, key=lambda p: p.high)] if parts else []
+    return rows_of_parts(spark, database, table, last).agg(F.max(WAREHOUSE[table].id_col)).first()[0]
 
 
 def load_events_increment(spark: SparkSession, event_data: DataFrame, defobj: DataFrame, database: str, *,
                           loaded_at: str | dt.datetime | None = None,
-                          cutoff: str | dt.datetime = DEFAULT_CUTOFF, staging_dir: str | None = None) -> int | None:
+                          cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> int | None:
     """Append events with an id above the largest stored one; returns the new largest id.
 
-    An append that an earlier run left unfinished is completed first.  With
-    an empty table everything is loaded.  The id filter is a literal, so it
-    reaches the Parquet scan of the source.  Corrections to already stored
-    ids are not picked up.
+    A run adds all its events at once or none, so one that was stopped is
+    simply repeated.  With an empty table everything is loaded.  The id filter
+    is a literal, so it reaches the Parquet scan of the source.  Corrections
+    to already stored ids are not picked up (see ``repair``).
     """
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
-    stage = f"{(staging_dir or default_staging(spark, database)).rstrip('/')}/increment-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, "raw_events"):
-        finish_appends(spark, database, "raw_events")
-        mark = _stored_bound(spark, database, "raw_events", F.max)
+        mark = _largest_id(spark, database, "raw_events")
         source = event_data if mark is None else event_data.where(F.col("EVENTID") > F.lit(mark))
-        append(builds.build_raw_events(source, defobj, stamp, cutoff), database, "raw_events", stage)
-        return _stored_bound(spark, database, "raw_events", F.max)
+        append(builds.build_raw_events(source, defobj, stamp, cutoff), database, "raw_events")
+        return _largest_id(spark, database, "raw_events")
+
+
+def _missing_links(spark: SparkSession, alarm_event: DataFrame, database: str, first: int) -> DataFrame:
+    """Source links from incident ``first`` on that are not stored.
+
+    Source and stored links are compared by number and combined hash per
+    range of incident ids; stored links are read only where these differ.
+    """
+    spec = WAREHOUSE["fact_alarm_events"]
+    links = guard(alarm_event.where(F.col("ALARMID") >= F.lit(first)), builds.link_checks()) \
+        .select(F.col("ALARMID").alias("alarm_id"), F.col("EVENTID").alias("event_id")).distinct()
+    stored: dict[int, tuple[int, int]] = {}
+    parts = current_parts(spark, database, spec.name)
+    for p in parts:
+        rows, combined = stored.get(p.slice, (0, 0))
+        stored[p.slice] = rows + p.rows, combined ^ p.keys_hash
+    # One row per range of ids.
+    ranges = links.groupBy(slice_of(spec)).agg(F.count("*"), keys_hash(spec)).collect()
+    changed = [s for s, *found in ranges if stored.get(s) != tuple(found)]
+    if not changed:
+        return links.limit(0)
+    links = links.where((F.col("alarm_id") >= min(changed) * spec.id_range) & slice_of(spec).isin(changed))
+    known = rows_of_parts(spark, database, spec.name, [p for p in parts if p.slice in changed])
+    return links.join(known.select("alarm_id", "event_id"), ["alarm_id", "event_id"], "left_anti")
 
 
 def load_incidents_increment(spark: SparkSession, alarm: DataFrame, alarm_event: DataFrame, database: str, *,
                              loaded_at: str | dt.datetime | None = None,
-                             cutoff: str | dt.datetime = DEFAULT_CUTOFF, staging_dir: str | None = None) -> int | None:
+                             cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> int | None:
     """Append incidents above the largest stored id, and links not stored yet.
 
     Links count from the smallest stored incident on, as in a full load, and
-    may name events or incidents that are absent.  Unfinished appends of an
-    earlier run are completed first.  Returns the largest stored incident id.
+    may name events or incidents that are absent; a link without an event id
+    fails the run.  A stopped run is simply repeated.  Returns the largest
+    stored incident id.
     """
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
-    stage = f"{(staging_dir or default_staging(spark, database)).rstrip('/')}/increment-{uuid.uuid4().hex[:12]}"
     with writer_lock(spark, database, "raw_alarms"), writer_lock(spark, database, "fact_alarm_events"):
-        finish_appends(spark, database, "raw_alarms")
-        finish_appends(spark, database, "fact_alarm_events")
-        mark = _stored_bound(spark, database, "raw_alarms", F.max)
+        mark = _largest_id(spark, database, "raw_alarms")
         source = alarm if mark is None else alarm.where(F.col("ALARMID") > F.lit(mark))
-        append(builds.build_raw_alarms(source, stamp, cutoff), database, "raw_alarms", f"{stage}-incidents")
-        first = _stored_bound(spark, database, "raw_alarms", F.min)
-        known = spark.table(f"{database}.fact_alarm_events").select("alarm_id", "event_id")
-        links = alarm_event.where(F.col("ALARMID") >= F.lit(first)).select(
-            F.col("ALARMID").alias("alarm_id"), F.col("EVENTID").alias("event_id")).distinct() \
-            .join(known, ["alarm_id", "event_id"], "left_anti").withColumn("loaded_at", F.lit(str(stamp)).cast("timestamp_ntz"))
-        append(links, database, "fact_alarm_events", f"{stage}-links")
-        return _stored_bound(spark, database, "raw_alarms", F.max)
+        append(builds.build_raw_alarms(source, stamp, cutoff), database, "raw_alarms")
+        first = min((p.low for p in current_parts(spark, database, "raw_alarms")), default=None)
+        if first is not None:
+            links = _missing_links(spark, alarm_event, database, first)
+            append(links.withColumn("loaded_at", ts_literal(stamp)), database, "fact_alarm_events")
+        return _largest_id(spark, database, "raw_alarms")
 
 
 def expire(spark: SparkSession, database: str, before_yyyymm: int,
            tables: Iterable[str] = ("raw_events", "raw_alarms")) -> None:
-    """Drop whole months older than ``before_yyyymm`` from month-partitioned tables.
+    """Remove whole months older than ``before_yyyymm``, with all files that earlier writes of them left.
 
-    Months are dropped through the catalog, which removes their folders; the
-    remaining months and unpartitioned tables are not touched.
+    The remaining months and tables without months are not touched.
     """
     for table in tables:
-        spec = WAREHOUSE[table]
-        if not spec.month_col:
+        if not WAREHOUSE[table].month_col:
             raise ValueError(f"{table} is not partitioned by month")
-        full = f"{database}.{table}"
-        with writer_lock(spark, database, table):
-            parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()]
-            old = sorted(int(p.split("=", 1)[1]) for p in parts if int(p.split("=", 1)[1]) < before_yyyymm)
-            if old:
-                specs = ", ".join(f"PARTITION ({spec.month_col} = {m})" for m in old)
-                spark.sql(f"ALTER TABLE {full} DROP IF EXISTS {specs}")
+        drop_slices(spark, database, table, lambda month: month < before_yyyymm)
 
 
 def month_counts(spark: SparkSession, database: str, tables: Iterable[str] = ("raw_events", "raw_alarms")) -> DataFrame:
@@ -465,24 +187,20 @@ def _lookup(spark: SparkSession, database: str, table: str, ids: Iterable[int] |
             start: str | dt.datetime | None, end: str | dt.datetime | None) -> DataFrame:
     """Stored rows of a monthly table with an id in ``ids`` or a time in [start, end), each once.
 
-    Both parts read only months that can hold their rows.  A list of ids
+    Both kinds of search read only parts that can hold their rows.  A list of ids
     becomes a filter of the Parquet scan, which skips files and row groups by
     their statistics; a DataFrame of ids, however large, is joined.
     """
     spec = WAREHOUSE[table]
-    stored = spark.table(f"{database}.{table}").select(*spec.columns)
     month, key, time_col = F.col(spec.month_col), F.col(spec.id_col), F.col(spec.time_col)
-    if isinstance(ids, DataFrame):
-        wanted = ids.toDF(spec.id_col)
-        by_id = stored.join(wanted, spec.id_col, "left_semi")
-    else:
+    if not isinstance(ids, DataFrame):
         ids = sorted({int(i) for i in ids})
-        wanted = spark.createDataFrame([(i,) for i in ids], f"{spec.id_col} bigint")
-        by_id = stored.where(key.isin(ids))
-    by_id = by_id.where(month.isin(months_with_ids(spark, database, table, wanted)))
+    by_id = rows_of_parts(spark, database, table, parts_with_ids(spark, database, table, ids))
+    by_id = by_id.join(ids.toDF(spec.id_col), spec.id_col, "left_semi") if isinstance(ids, DataFrame) else by_id.where(key.isin(ids))
     if start is None or end is None:
         return by_id
     in_period = (time_col >= ts_literal(start)) & (time_col < ts_literal(end))
+    stored = spark.table(f"{database}.{table}")
     return stored.where(month.isin(months_between(start, end)) & in_period).unionByName(by_id.where(~in_period))
 
 
@@ -501,9 +219,10 @@ def lookup_incidents(spark: SparkSession, database: str, event_types: DataFrame,
     ``event_types`` gives the text (``alarm_mess``) of each code (``mess_low``).
     """
     incidents = _lookup(spark, database, "raw_alarms", ids, start, end).drop("yyyymm", "loaded_at")
-    links = spark.table(f"{database}.fact_alarm_events").select("alarm_id", "event_id")
-    # Stored, since the linked events decide which months of events are opened.
-    links = store(links.join(incidents.select("alarm_id"), "alarm_id", "left_semi"), "links")
+    wanted = incidents.select("alarm_id")
+    links = rows_of_parts(spark, database, "fact_alarm_events", parts_with_ids(spark, database, "fact_alarm_events", wanted))
+    # Stored, since the linked events decide which parts of the events are opened.
+    links = store(links.select("alarm_id", "event_id").join(wanted, "alarm_id", "left_semi"), "links")
     events = lookup_events(spark, database, links.select("event_id").distinct()).select("event_id", "dttm", "mess_low")
     # Event types are keyed by a smallint code.
     texts = F.broadcast(event_types.select("mess_low", "alarm_mess"))
@@ -517,26 +236,97 @@ def refresh_object_flags(spark: SparkSession, database: str, defobj: DataFrame,
                          loaded_at: str | dt.datetime | None = None) -> list[int]:
     """Correct ``has_object_ref`` of stored events after object cards came or went.
 
-    Only months in which a flag changes are rewritten and published as a new
-    version; only changed rows get the new ``loaded_at``.  Returns those months.
+    Only months in which a flag changes are rewritten; only changed rows get
+    the new ``loaded_at``.  Returns those months.
     """
-    spec, full = WAREHOUSE["raw_events"], f"{database}.raw_events"
     stamp = loaded_at or dt.datetime.now().isoformat(sep=" ")
     current = lambda rows: flag_existing(rows, builds.object_keys(defobj), "object_id_anon", "known")
     stale = F.col("known") != F.col("has_object_ref")
     with writer_lock(spark, database, "raw_events"):
-        stored = spark.table(full).select(*spec.columns)
-        kinds = stored.select("object_id_anon", "has_object_ref", spec.month_col).distinct()
-        months = _months(current(kinds).where(stale), spec.month_col)
+        stored = spark.table(f"{database}.raw_events")
+        kinds = stored.select("object_id_anon", "has_object_ref", "yyyymm").distinct()
+        # Bounded by the calendar.
+        months = sorted(r[0] for r in current(kinds).where(stale).select("yyyymm").distinct().collect())
         if months:
-            rows = current(stored.where(F.col(spec.month_col).isin(months)))
+            rows = current(stored.where(F.col("yyyymm").isin(months)))
             rows = rows.withColumn("loaded_at", F.when(stale, ts_literal(stamp)).otherwise(F.col("loaded_at"))) \
                 .withColumn("has_object_ref", F.col("known"))
-            old = _month_locations(spark, full, months, spec.month_col).values()
-            publish(rows, spec, database, months, partitions_for(spark, stored_bytes(spark, old)))
+            rewrite(rows, database, "raw_events", dict.fromkeys(months, 0))
     return months
 
 
+# Columns that a reload may change although the source row is the same.
+LOAD_COLUMNS = ("loaded_at", "has_object_ref")
+
+
+def repair(spark: SparkSession, database: str, table: str, expected: DataFrame) -> DataFrame:
+    """Make a stored monthly fact match ``expected``, the rows that its source gives now.
+
+    Lost rows are added and differing ones replaced, also across months; rows
+    whose source row is gone stay.  Only months with such rows are rewritten,
+    and all of them change at once.  Returns ``table_name``, ``row_id``,
+    ``finding`` (``lost``, ``differs`` or ``source_gone``) and the row's
+    month after the repair.
+    """
+    spec = WAREHOUSE[table]
+    compared = [c for c in spec.columns if c not in LOAD_COLUMNS]
+    with writer_lock(spark, database, table):
+        stored = spark.table(f"{database}.{table}")
+        now = expected.select(F.col(spec.id_col).alias("row_id"), F.struct(compared).alias("now"))
+        then = stored.select(F.col(spec.id_col).alias("row_id"), F.struct(compared).alias("then"))
+        finding = F.when(F.col("then").isNull(), "lost").when(F.col("now").isNull(), "source_gone") \
+            .when(F.col("now") != F.col("then"), "differs")
+        found = now.join(then, "row_id", "full").withColumn("finding", finding).where("finding is not null").select(
+            F.lit(table).alias("table_name"), "row_id", "finding", F.coalesce("now.yyyymm", "then.yyyymm").alias("yyyymm"),
+            F.col("then.yyyymm").alias("stored_in"))
+        found = store(found, "findings")
+        wrong = found.where("finding != 'source_gone'")
+        ids = wrong.select(F.col("row_id").alias(spec.id_col)).distinct()
+        # Rows that each month gains; bounded by the calendar.
+        months = {r.yyyymm: r.n for r in wrong.groupBy("yyyymm").agg(F.count("*").alias("n")).collect()}
+        months = dict.fromkeys((r[0] for r in wrong.where("stored_in is not null").select("stored_in").distinct().collect()), 0) | months
+        if months:
+            kept = stored.where(F.col("yyyymm").isin(list(months))).join(ids, spec.id_col, "left_anti")
+            right = expected.select(spec.columns).join(ids, spec.id_col, "left_semi")
+            rewrite(kept.unionByName(right), database, table, months)
+    return found.drop("stored_in").distinct()
+
+
+def _erase(rows: DataFrame, database: str, table: str) -> None:
+    """Rewrite the slices of a table without the rows marked ``erased``; ``rows`` are all its rows."""
+    spark, spec = rows.sparkSession, WAREHOUSE[table]
+    with writer_lock(spark, database, table):
+        slices = [r[0] for r in rows.where("erased").select(slice_of(spec)).distinct().collect()]
+        if slices:
+            rewrite(rows.where(~F.col("erased") & slice_of(spec).isin(slices)), database, table, dict.fromkeys(slices, 0))
+    remove_replaced(spark, database, table, grace_seconds=0)
+
+
+def erase_objects(spark: SparkSession, database: str, ids: DataFrame) -> None:
+    """Remove objects with all their events and incidents, and the links to those, from the stored tables.
+
+    ``ids`` has one column, ``object_id_anon``.  Earlier versions of the rows
+    are removed from disk at once, so no query should still read the tables.
+    Links go first, since only events and incidents tell which they are: a
+    run that was stopped is completed by the next one.
+    """
+    ids = store(ids.distinct(), "erased")
+    rows = {t: spark.table(f"{database}.{t}") for t in ("dim_objects", "raw_events", "raw_alarms", "fact_alarm_events")}
+    marked = {t: flag_existing(rows[t], ids, "object_id_anon", "erased") for t in ("raw_events", "raw_alarms", "dim_objects")}
+    links = rows["fact_alarm_events"]
+    for table, key in (("raw_events", "event_id"), ("raw_alarms", "alarm_id")):
+        links = flag_existing_id(links, marked[table].where("erased"), key, f"erased_{key}")
+    _erase(links.withColumn("erased", F.col("erased_event_id") | F.col("erased_alarm_id")), database, "fact_alarm_events")
+    for table, flagged in marked.items():
+        _erase(flagged, database, table)
+
+
+def client_objects(defobj: DataFrame, clients: DataFrame) -> DataFrame:
+    """Hashed ids of all objects of some clients; ``clients`` has one column, their numbers."""
+    own = defobj.where("GRP != 0").join(broadcast_if_small(clients.toDF("KODORG").distinct()), "KODORG", "left_semi")
+    return builds.object_keys(own).distinct()
+
+
 class StoredWarehouse:
     """The stored warehouse tables, with the same attributes as ``Archive``.
 

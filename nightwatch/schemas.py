@@ -48,6 +48,8 @@ class TableSpec:
     month_col: str | None = None
     id_col: str | None = None
     time_col: str | None = None
+    # Width of the id ranges that a table without months is stored in.
+    id_range: int | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -91,7 +93,7 @@ WAREHOUSE = {
     "fact_alarm_events": TableSpec(
         "fact_alarm_events",
         "alarm_id bigint not null, event_id bigint not null, loaded_at timestamp_ntz not null",
-        keys=("alarm_id", "event_id"), id_col="alarm_id"),
+        keys=("alarm_id", "event_id"), id_col="alarm_id", id_range=1_000_000),
 }
 
 WAREHOUSE_TABLES = tuple(WAREHOUSE)

@@ -26,15 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from nightwatch.functions.conform import DEFAULT_CUTOFF, truncate
 from nightwatch.operators.joins import flag_existing
 from nightwatch.plans.builds import object_keys, prepare_events
-from nightwatch.plans.warehouse import insert, note_id_ranges, partitions_for, sorted_for_storage, writer_lock
+from nightwatch.plans.parts import append, writer_lock
 from nightwatch.schemas import WAREHOUSE, source_schema
 from nightwatch.session import path_exists
 
 
-# Upper estimate of a stored event row's size in Parquet, for sizing write tasks.
-ROW_BYTES = 64
-
-
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event extract files (Parquet) under ``path`` as a stream, with the declared schema."""
     reader = spark.readStream.schema(source_schema("event_data"))
@@ -99,12 +95,8 @@ def start_raw_events_load(spark: SparkSession, source_path: str, defobj: DataFra
             if not months:
                 return
             session = batch.sparkSession
-            session.catalog.refreshTable(full)
-            # The batch is cached, so its row count is cheap; it bounds the rows written.
-            tasks = partitions_for(session, ev.count() * ROW_BYTES)
             with writer_lock(session, database, "raw_events"):
-                note_id_ranges(ev, database, "raw_events")
-                insert(sorted_for_storage(_not_among(ev, session.table(full), months), spec, tasks), full)
+                append(_not_among(ev, session.table(full), months), database, "raw_events")
         finally:
             ev.unpersist()
 
@@ -146,14 +138,8 @@ def start_orphan_alerts(spark: SparkSession, source_path: str, defobj: DataFrame
 
 
 def read_stored_events(spark: SparkSession, database: str) -> DataFrame:
-    """The stored raw_events table as the stream has written it so far.
-
-    Micro-batches write from the stream's own session, so the table's file
-    listing is refreshed before reading.
-    """
-    full = f"{database}.raw_events"
-    spark.catalog.refreshTable(full)
-    return spark.table(full).select(*WAREHOUSE["raw_events"].columns)
+    """The stored raw_events table as the stream has written it so far."""
+    return spark.table(f"{database}.raw_events").select(*WAREHOUSE["raw_events"].columns)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from nightwatch.plans import warehouse
+from nightwatch.plans import parts
 from nightwatch.plans.archive import Archive
 from nightwatch.streaming import events as streams
 from tests.conftest import data_dir, rows_of
@@ -24,7 +24,7 @@ def deliver(event_data, landing, start, files=4):
 def test_raw_events_stream_equals_build(spark):
     root = tempfile.mkdtemp(prefix="nightwatch-stream-")
     database = f"s_{uuid.uuid4().hex[:10]}"
-    warehouse.create_warehouse(spark, database, f"{root}/db")
+    parts.create_warehouse(spark, database, f"{root}/db")
     a = Archive(spark, data_dir("sf0.001"))
     deliver(a.event_data, f"{root}/in", lambda: streams.start_raw_events_load(
         spark, f"{root}/in", a.defobj, database, f"{root}/cp", available_now=True, max_files_per_trigger=1))
@@ -36,7 +36,7 @@ def test_replayed_batch_adds_nothing(spark):
     """Running a new stream (fresh checkpoint) over the same files again finds every row stored."""
     root = tempfile.mkdtemp(prefix="nightwatch-stream-")
     database = f"s_{uuid.uuid4().hex[:10]}"
-    warehouse.create_warehouse(spark, database, f"{root}/db")
+    parts.create_warehouse(spark, database, f"{root}/db")
     a = Archive(spark, data_dir("sf0.001"))
     a.event_data.write.parquet(f"{root}/in")
     for cp in ("cp1", "cp2"):
