@@ -6,15 +6,18 @@ j / w and has to be placed by slot (j + 1) / w.  Serving the earliest
 deadline among the released blocks keeps every source less than one block
 away from its target at any point of the mixture.
 
-The schedule repeats after a fixed number of slots, so the driver works out
-one period, whatever the number of documents; all else is arithmetic on each
-document's rank within its source.
+Weights are whole-numbered shares, so the schedule repeats exactly after as
+many slots as they add up to, and no deviation builds up from one period to
+the next.  The driver works out one period, whatever the number of documents;
+all else is arithmetic on each document's rank within its source.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
+from numbers import Real
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,20 +25,36 @@ from pyspark.sql import functions as F
 BLOCK_DOCUMENTS = 16
 # Weights are proportional to size to this power, which lifts small sources.
 SIZE_POWER = 0.7
-MIN_PERIOD, MAX_PERIOD = 1024, 1 << 18
-MAX_SOURCES = 10_000
+# Slots after which the schedule repeats at the latest.
+MAX_PERIOD = 1 << 18
+# Slots in which sources without given weights have their turns.
+DEFAULT_PERIOD = 1 << 14
+MAX_SOURCES = 100_000
 ROWS_PER_GROUP = 4_000
 
 
-def shares_of(weights: dict[str, float]) -> dict[str, int]:
-    """Whole slots per period for each weight: at least one, largest remainders first."""
-    total = sum(weights.values())
-    period = min(max(MIN_PERIOD, math.ceil(8 * total / min(weights.values())), 2 * len(weights)), MAX_PERIOD)
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(out.values())]:
-        out[s] += 1
-    return out
+def shares_of(weights: dict[str, Real]) -> dict[str, int]:
+    """The smallest whole numbers in the same proportions as ``weights``.
+
+    Weights count as written: 0.1 is a tenth.  An error tells if no whole
+    numbers that add up to at most ``MAX_PERIOD`` have these proportions.
+    """
+    exact = {s: w if isinstance(w, Fraction) else Fraction(str(w)) for s, w in weights.items()}
+    if any(w <= 0 for w in exact.values()):
+        raise ValueError("weights must be positive")
+    whole = math.lcm(*(w.denominator for w in exact.values()))
+    shares = {s: int(w * whole) for s, w in exact.items()}
+    common = math.gcd(*shares.values())
+    if sum(shares.values()) > MAX_PERIOD * common:
+        raise ValueError(f"weights need a schedule of more than {MAX_PERIOD} slots; give them with fewer digits")
+    return {s: n // common for s, n in shares.items()}
+
+
+def weights_by_size(sizes: dict[str, int]) -> dict[str, int]:
+    """Whole-numbered weights in proportion to a power of the sources' sizes, at least one."""
+    powers = {s: float(n) ** SIZE_POWER for s, n in sizes.items()}
+    total = sum(powers.values())
+    return {s: max(1, round(DEFAULT_PERIOD * p / total)) for s, p in powers.items()}
 
 
 def one_period(shares: dict[str, int]) -> dict[str, list[int]]:
@@ -73,7 +92,7 @@ def _ranked(docs: DataFrame, seed: int, rows: int) -> DataFrame:
         .select("document", "mix_source", (F.col("start") + F.col("number")).alias("rank"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK_DOCUMENTS,
+def mix_sources(docs: DataFrame, weights: dict[str, Real] | None = None, block: int = BLOCK_DOCUMENTS,
                 seed: int = 0) -> DataFrame:
     """Place every document of ``docs`` in a mixture of its sources.
 
@@ -81,8 +100,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     ``document``, the number of its ``pass`` through the source, the ``slot``
     of its block and its ``position`` in the mixture.  The mixture ends when
     every document has appeared; sources that run out sooner begin another
-    pass.  ``weights`` must name every source; by default they follow from
-    the sizes.  Null and empty sources are one unnamed source.
+    pass.  ``weights`` must name every source (see ``shares_of``); by default
+    they follow from the sizes.  Null and empty sources are one unnamed source.
     """
     spark = docs.sparkSession
     docs = docs.select(F.struct("*").alias("document")) \
@@ -91,10 +110,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
              .limit(MAX_SOURCES + 1).collect()}
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; put small ones together first")
-    weights = {s: float(n) ** SIZE_POWER for s, n in sizes.items()} if weights is None else \
-        {s: weights[s] for s in sizes}
-    if any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be positive")
+    weights = weights_by_size(sizes) if weights is None else {s: weights[s] for s in sizes}
     shares = shares_of(weights) if weights else {}
     slots, period = one_period(shares), sum(shares.values())
     blocks = {s: -(-n // block) for s, n in sizes.items()}

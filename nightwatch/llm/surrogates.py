@@ -1,17 +1,24 @@
 """Replacement of personal data by surrogates of the same kind.
 
-Mail addresses, telephone, card and social security numbers, network
-addresses, keys, passwords and names after a title are replaced everywhere by
-values drawn from a keyed digest of the entity.  Equal entities get equal
+Mail addresses, telephone, card, account, passport and social security
+numbers, network addresses, keys, passwords and names after a title are
+replaced everywhere by values drawn from a keyed digest of the entity.  Equal entities get equal
 surrogates, also when written in another format or case, and different ones
 never share one.  Digits, vowels and consonants stay such, within their
 script; titles and the last two letters of a name stay, since they show its
 gender.  Each part of a name has its own surrogate, which also replaces the
-part where it stands alone in the same text.  Only DataFrame functions are used.
+part where it stands alone in the same text.  Card and account numbers (IBAN)
+count only with valid check digits, and get valid ones.  Only DataFrame
+functions are used.
+
+Patterns repeat nothing more often than a real entity can, or never give back
+what they took, so that no text makes them slow or exhausts the stack.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +27,19 @@ from nightwatch.session import store
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 # A name after one or more titles: initials, particles and capitalised parts, the last of which is a part.
 NAME_PART = r"(?!(?:The|He|She|It|They|We|You|In|On|At|An|And|But|This|That|Then|When|Der|Die|Das|Er|Sie|Es|Und|Il|Elle|Et|Он|Она|И)" \
-            r"(?!\p{L}))\p{Lu}(?:\p{L}|['’](?=\p{Lu}\p{L}))+"
+            r"(?!\p{L}))\p{Lu}(?:\p{L}|['’](?=\p{Lu}\p{L})){1,40}+(?!\p{L})"
 INITIAL = r"\p{Lu}(?:\. ?| )"
 PARTICLE = r"(?:v[ao]n(?: de[nrm]?| het)?|de(?: l[ao]s?)?|del|della|di|da|du|dos|ten|ter|af|bin|ibn|al|y) |al-|d['’]"
-TITLED = rf"(?<!\p{{L}})(?:(?:{TITLES})\.? )+((?:(?!(?:{TITLES})(?!\p{{L}}))(?:{INITIAL}|{PARTICLE}|{NAME_PART}[ -]))*" \
+TITLED = rf"(?<!\p{{L}})(?:(?:{TITLES})\.? ){{1,5}}((?:(?!(?:{TITLES})(?!\p{{L}}))(?:{INITIAL}|{PARTICLE}|{NAME_PART}[ -])){{0,12}}" \
          rf"(?!(?:{TITLES})(?!\p{{L}})){NAME_PART})"
 # Words before a number or value that tell what it is; they stay.
 PHONE_LABEL = r"(?<!\p{L})(?iu:tel[eé]fono|telephone|telefon|téléphone|phone|mobile|mobil|fax|tel|tél|телефон|тел)[.:]{0,2} ?"
 PASSWORD_LABEL = r"(?<![\p{L}\p{N}])(?iu:password|passwd|passphrase|passwort|pwd|mot de passe|contraseña|пароль)"
 TOKEN_LABEL = r"(?<![\p{L}\p{N}])(?i:(?:api|access|auth|private|client)[_ -]?(?:key|token|secret)|secret|token)"
+PASSPORT_LABEL = r"(?<![\p{L}\p{N}])(?iu:passport|reisepass|passeport|pasaporte|паспорт)" \
+                 r"(?iu:[ -]?(?:no|nr|num|number|nummer|numéro|número|номер|№))?[.:#]{0,2} ?"
 ASSIGNED = r"(?:[_-][A-Za-z]{1,12}){0,2}[\"']? ?[:=]{1,2}>? ?"
-LABEL = rf"{PHONE_LABEL}|(?:{PASSWORD_LABEL}|{TOKEN_LABEL}){ASSIGNED}[\"']?"
+LABEL = rf"{PHONE_LABEL}|{PASSPORT_LABEL}|(?:{PASSWORD_LABEL}|{TOKEN_LABEL}){ASSIGNED}[\"']?"
 # Keys that are known by how they begin.
 KEY_START = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AIza|hf_|[spr]k_(?:live|test)_|sk-"
 # A date and time is no telephone number.
@@ -39,7 +48,8 @@ NO_DATE = r"(?![0-3][0-9][ ./-][01][0-9][ ./-](?:19|20)[0-9]{2}(?![0-9]))(?!(?:1
 NEW_NUMBER = r"(?<![\p{L}\p{N}+])(?<![0-9][ .,/-])"
 # Each kind's pattern; at one place in a text the first that matches counts.
 KINDS = {
-    "mail": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "mail": r"(?<![\p{L}\p{N}_%+-])(?<![\p{L}\p{N}_%+-]\.)(?=[\p{L}\p{N}._%+-]{1,256}+@)[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@"
+            r"(?:[\p{L}\p{N}-]{1,63}+\.){1,20}\p{L}{2,63}+",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])(?<![0-9]{32})",
     "address": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
                r"(?!\.?\p{N})",
@@ -54,18 +64,21 @@ KINDS = {
              r"(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}[ ./-]|00[1-9][0-9]{0,2}[ ./-])[0-9]{1,9}(?:[ ./-][0-9]{1,6}){0,5})"
              r"(?![\p{L}\p{N}])",
     "social": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9]{13,19}(?![\p{L}\p{N}])"
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,4})?(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![\p{L}\p{N}])"
+            r"|(?<![\p{L}\p{N}])(?<![0-9][.,])[0-9]{13,19}(?![\p{L}\p{N}]|[.,][0-9])"
             r"|(?<![\p{L}\p{N}])3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}(?![\p{L}\p{N}])",
-    "token": rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
+    "token": rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[A-Za-z_-]{{0,255}}[0-9])[A-Za-z0-9_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
 }
 # Values known only by the label before them.  Bare words count as passwords
 # only if assigned; calls and references in program text do not.
 LABELLED = [
     rf"{PHONE_LABEL}{NO_DATE}\(?[0-9](?:[ ./()-]{{0,2}}[0-9]){{5,13}}(?![\p{{L}}\p{{N}}])",
     rf"{PASSWORD_LABEL}{ASSIGNED}(?:[\"'][^\"'\n]{{4,128}}(?=[\"'])"
-    r"|(?=[^\s\"'()\[\]<>,;]*[\p{L}\p{N}])(?=[^\s\"'()\[\]<>,;]*[0-9!#$%&*@^?][^\s])[^\s\"'()\[\]<>,;]{3,127}[^\s\"'()\[\]<>,;.:!?]"
+    r"|(?=[^\s\"'()\[\]<>,;]{0,127}[\p{L}\p{N}])(?=[^\s\"'()\[\]<>,;]{0,127}[0-9!#$%&*@^?][^\s])[^\s\"'()\[\]<>,;]{3,127}[^\s\"'()\[\]<>,;.:!?]"
     r"|(?<==|= )\p{L}{6,64}(?![\p{L}\p{N}_.,(\[)=]))",
-    rf"{TOKEN_LABEL}{ASSIGNED}[\"']?(?=[A-Za-z_+/=.-]*[0-9])(?=[0-9_+/=.-]*[A-Za-z])[A-Za-z0-9_+/=.-]{{7,255}}[A-Za-z0-9_+/=-](?![(\[])",
+    rf"{TOKEN_LABEL}{ASSIGNED}[\"']?(?=[A-Za-z_+/=.-]{{0,255}}[0-9])(?=[0-9_+/=.-]{{0,255}}[A-Za-z])[A-Za-z0-9_+/=.-]{{7,255}}[A-Za-z0-9_+/=-](?![(\[])",
+    rf"{PASSPORT_LABEL}(?=(?:[A-Z]{{0,4}}[0-9]){{4}})[A-Z0-9]{{6,10}}(?![\p{{L}}\p{{N}}])",
 ]
 ENTITY = "|".join(f"(?:{p})" for p in [*LABELLED, *KINDS.values()])
 # Every entity holds one of these; texts without them need no closer look.
@@ -74,7 +87,7 @@ HINT = f"[0-9@]|::|{TITLES}|{PASSWORD_LABEL}"
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
              "àáâãäåèéêëìíîïòóôõöùúûü"]
 TOKEN_ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
-KINDS_BY_SYMBOLS = ("phone", "social", "card", "name")
+KINDS_BY_SYMBOLS = ("phone", "social", "card", "iban", "name")
 MAX_ATTEMPTS = 50
 
 
@@ -94,8 +107,8 @@ def _names(text: Column) -> Column:
     # Longer parts first; capitals are the same name, small letters are another word.
     parts = F.transform(F.filter(words, lambda w: F.length(w) > 1), lambda w: F.concat(
         F.substring(w, 1, 1), F.lit("(?iu:"), F.regexp_replace(F.substring(w, 2, 1 << 20), "['’]", "['’]"), F.lit(")")))
-    before = F.when(initials != "", F.concat(F.lit("(?:["), initials, F.lit(r"](?:\. ?| ))*"))).otherwise("")
-    return F.when(F.size(parts) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])"), before, F.lit("(?:"), F.array_join(parts, "|"),
+    before = F.when(initials != "", F.concat(F.lit("(?:["), initials, F.lit(r"](?:\. ?| )){0,8}"))).otherwise("")
+    return F.when(F.size(parts) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{Lu})"), before, F.lit("(?:"), F.array_join(parts, "|"),
                                               F.lit(r")(?![\p{L}\p{N}])")))
 
 
@@ -106,6 +119,24 @@ def _kind(entity: Column) -> Column:
     return out
 
 
+def _luhn_sum(digits: Column) -> Column:
+    """Sum of a card number's digits, every second one from the right doubled; valid numbers give a multiple of ten."""
+    value = lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(c.cast("int") * 2 - F.when(c >= "5", 9).otherwise(0))
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b)
+
+
+def _iban_rest(account: Column) -> Column:
+    """Remainder by 97 of an account number in small letters, its first four characters last; valid ones give 1."""
+    moved = F.split(F.concat(F.substring(account, 5, 40), F.substring(account, 1, 4)), "")
+    return F.aggregate(moved, F.lit(0), lambda rest, c: F.when(c <= "9", rest * 10 + c.cast("int"))
+                       .otherwise(rest * 100 + F.ascii(c) - 87) % 97)
+
+
+def _is_real(kind: Column, identity: Column) -> Column:
+    """Whether a number's check digits are right; entities of other kinds have none."""
+    return F.when(kind == "card", _luhn_sum(identity) % 10 == 0).when(kind == "iban", _iban_rest(identity) == 1).otherwise(True)
+
+
 def _all_groups(address: Column) -> Column:
     """An IPv6 address with all its eight groups and their zeros."""
     left, right = (F.array_remove(F.split(F.substring_index(address, "::", side), ":"), "") for side in (1, -1))
@@ -147,7 +178,7 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
         # an area code and the known beginning of a key stay.
         fixed = ((kind == "name") & (k >= F.greatest(F.length(identity) - 2, F.lit(1)))) | \
             ((kind == "mail") & (k >= F.length(identity) - F.length(F.substring_index(identity, ".", -1)))) | \
-            ((kind == "phone") & (k == 0) & (x["c"] == "0")) | \
+            ((kind == "iban") & (k < 2)) | ((kind == "phone") & (k == 0) & (x["c"] == "0")) | \
             ((kind == "token") & (k < F.length(F.regexp_extract(identity, f"^(?:{KEY_START})", 0))))
         return F.when(fixed, x["c"]).otherwise(out)
 
@@ -157,7 +188,12 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     drawn = F.when((attempt > 2) & kind.isin("name", "mail", "token"), F.concat(longer, drawn)).otherwise(drawn)
     octets = F.transform(F.slice(noise, 1, 4), lambda n: F.conv(n, 16, 10))
     groups = F.regexp_replace(F.substring(F.array_join(digests, ""), 1, 28), "(.{4})", ":$1")
+    body = F.substring(drawn, F.lit(1), F.length(drawn) - 1)
+    country, account = F.substring(drawn, 1, 2), F.substring(drawn, 5, 40)
+    checked = F.lpad((98 - _iban_rest(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
     return F.when(kind == "address", F.array_join(octets, ".")) \
+        .when(kind == "card", F.concat(body, (F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))).cast("string"))) \
+        .when(kind == "iban", F.concat(country, checked, account)) \
         .when(kind == "address6", F.concat(F.substring(identity, 1, 4), groups)) \
         .when(kind == "secret", F.substring(F.array_join(digests, ""), F.lit(1), F.length(identity))).otherwise(drawn)
 
@@ -214,37 +250,40 @@ def _written_like(entity: Column, kind: Column, surrogate: Column, key: str) ->
     return F.concat(before, F.when(kind.isin(*KINDS_BY_SYMBOLS), filled).otherwise(whole))
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """The rows of ``docs`` as struct ``document`` with their new ``text`` and ``n_entities``.
 
     ``docs`` needs ``text``; null and empty texts stay.  Every part of a name
-    counts as an entity each time it is mentioned.  Texts without
-    entities are passed on as they are; the others are stored once with a row
-    number and put together again from the pieces between their entities.
+    counts as an entity each time it is mentioned.  Who knows ``key`` can
+    recompute the surrogates of guessed values, so by default each call draws
+    a new one; calls with the same key give equal surrogates.  The rows are
+    stored once with the entities found, and texts put together again from the
+    pieces between these.
     """
-    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text")) \
-        .withColumn("names", F.when(F.col("text").rlike(TITLED), _names(F.col("text"))))
+    key = key or secrets.token_hex(32)
+    text = F.col("document.text").cast("string")
+    rows = docs.select(F.struct("*").alias("document")).withColumn("names", F.when(text.rlike(TITLED), _names(text)))
     # Texts with names have a pattern of their own.
     pattern = F.when(F.col("names").isNull(), F.lit(ENTITY)).otherwise(F.concat(F.lit(ENTITY + "|"), F.col("names")))
-    rows = rows.withColumn("found", F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", pattern, F.lit(0)))
-                           .otherwise(F.array().cast("array<string>")))
-    clean = rows.where(F.size("found") == 0).select("document", "text", F.lit(0).cast("long").alias("n_entities"))
-    hit = store(rows.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()), "personal")
+    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    rows = store(rows.withColumn("found", found).withColumn("row", F.monotonically_increasing_id()), "personal")
+    clean = rows.where(F.size("found") == 0).select("document", text.alias("text"), F.lit(0).cast("long").alias("n_entities"))
+    hit = rows.where(F.size("found") > 0)
     mentions = hit.select("row", F.posexplode("found").alias("place", "entity")) \
         .withColumn("kind", _kind(F.col("entity"))) \
-        .withColumn("identity", _identity(F.col("kind"), F.col("entity")))
-    table = surrogate_table(mentions, key)
-    new = mentions.join(table, ["kind", "identity"]) \
-        .withColumn("new", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate"), key)) \
-        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("new"))
-    pieces = F.zip_with(F.split("text", pattern, -1), F.col("new.new"),
+        .withColumn("identity", _identity(F.col("kind"), F.col("entity"))) \
+        .withColumn("kind", F.when(_is_real(F.col("kind"), F.col("identity")), F.col("kind")))
+    table = surrogate_table(mentions.where("kind is not null"), key)
+    written = F.when(F.col("surrogate").isNull(), F.col("entity")) \
+        .otherwise(_written_like(F.col("entity"), F.col("kind"), F.col("surrogate"), key))
+    new = mentions.join(table, ["kind", "identity"], "left").withColumn("new", written).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", "new"))).alias("new"), F.count("surrogate").alias("n_entities"))
+    pieces = F.zip_with(F.split(text, pattern, -1), F.col("new.new"),
                         lambda piece, entity: F.concat(piece, F.coalesce(entity, F.lit(""))))
-    replaced = hit.join(new, "row").select("document", F.array_join(pieces, "").alias("text"),
-                                           F.size("found").cast("long").alias("n_entities"))
-    return clean.unionByName(replaced)
+    return clean.unionByName(hit.join(new, "row").select("document", F.array_join(pieces, "").alias("text"), "n_entities"))
 
 
-def documents_without_personal_data(spark: SparkSession, source_dir: str, key: str = "change me") -> DataFrame:
+def documents_without_personal_data(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     return replace_personal_data(docs, key).select("document.doc_id", "text", "n_entities")

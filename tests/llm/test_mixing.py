@@ -1,20 +1,40 @@
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
-from nightwatch.llm.mixing import mix_sources, one_period, shares_of
+from nightwatch.llm.mixing import mix_sources, one_period, shares_of, weights_by_size
 
 
-def test_every_source_stays_within_one_block_of_its_target():
-    for weights in ({"a": 1.0}, {"a": 5, "b": 3, "c": 1.5, "d": 0.1}, {str(i): 1 + i % 7 for i in range(60)}):
-        shares = shares_of(weights)
-        period, slots = sum(shares.values()), one_period(shares)
-        assert sorted(x for s in slots.values() for x in s) == list(range(period))
-        owner = {x: s for s, xs in slots.items() for x in xs}
+def test_every_source_stays_within_one_block_of_its_target_for_100_periods():
+    cases = [{"a": 1.0}, {"a": 5, "b": 3, "c": 1.5, "d": 0.1}, {"a": 0.7, "b": 0.2, "c": 0.1}, {"a": Fraction(1, 3), "b": Fraction(2, 3)},
+             {str(i): 1 + i % 7 for i in range(60)}]
+    for weights in cases:
+        total, period = sum(weights.values()), sum(shares_of(weights).values())
+        owner = {x: s for s, xs in one_period(shares_of(weights)).items() for x in xs}
+        assert sorted(owner) == list(range(period))
         done = Counter()
-        for t in range(period):
-            done[owner[t]] += 1
-            assert all(abs(done[s] - shares[s] * (t + 1) / period) < 1 for s in shares)
+        for t in range(100 * period):
+            done[owner[t % period]] += 1
+            assert abs(done[owner[t % period]] - weights[owner[t % period]] / total * (t + 1)) < 1
+            if t % 97 == 0 or t == 100 * period - 1:
+                assert all(abs(done[s] - weights[s] / total * (t + 1)) < 1 for s in weights)
+
+
+def test_default_weights_lift_small_sources():
+    weights = weights_by_size({"big": 10**9, "small": 10**6, "tiny": 1})
+    assert weights["tiny"] == 1 and weights["big"] > weights["small"] > weights["big"] / 1000
+    assert len(weights_by_size({str(i): 5 for i in range(50_000)})) == 50_000 == sum(shares_of(dict.fromkeys(map(str, range(50_000)), 5)).values())
+
+
+def test_the_mixture_follows_given_weights(spark):
+    df = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'a', 'b') AS source")
+    got = mix_sources(df, {"a": 0.3, "b": 0.7}, block=4).select("document.source", "slot").distinct().orderBy("slot").collect()
+    done = Counter()
+    for t, r in enumerate(got, 1):
+        done[r.source] += 1
+        assert abs(done["a"] - 0.3 * t) < 1
+    assert len(got) > 1000
 
 
 def test_mixture_holds_every_document_and_has_no_gap(spark):
@@ -34,3 +54,5 @@ def test_weights_are_checked_and_empty_tables_pass(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string")).collect() == []
     with pytest.raises(ValueError):
         mix_sources(spark.createDataFrame([(1, "a")], "doc_id long, source string"), {"a": 0})
+    with pytest.raises(ValueError, match="fewer digits"):
+        shares_of({"a": 0.123456789, "b": 1})
