@@ -41,8 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace personal data in the texts and correct their lengths."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "change me")
+    """Replace personal data in the texts and correct their lengths.
+
+    Without a key in the session's settings, each run draws its own.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     replaced = replace_personal_data(docs, key)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return replaced.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
