@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import (DEFAULT_CUTOFF, month_key, parse_number, since, ts_literal,
                                           whole_in_range)
+from nightwatch.operators.buckets import with_bucket
 from nightwatch.operators.joins import broadcast_if_small
 from nightwatch.operators.stats import seconds_between
 from nightwatch.operators.validate import count_violations
@@ -80,34 +81,25 @@ SELECT 'alarm_event', EVENTID, ALARMID, count(*), true FROM alarm_event GROUP BY
 
 
 def late_arrivals(event_data: DataFrame, start: str = "2016-01-01 00:00:00", end: str = "2021-01-01 00:00:00",
-                  min_lateness_seconds: int = 3600, rows_per_block: int = 1_000_000) -> DataFrame:
+                  min_lateness_seconds: int = 3600) -> DataFrame:
     """Events whose time lies well behind the latest time of events that arrived before them.
 
     The high-water mark is a running maximum in id order, computed in two
-    levels so that no task sees the whole table: ids are cut at their quantiles
-    into blocks of about ``rows_per_block`` rows, however unevenly they lie; each block takes a running max
-    inside itself, and the maxima of all earlier blocks come from a window
-    over the small per-block table.
+    levels so that no task sees the whole table: rows are stored in range
+    partitions of the id, each takes a running max inside itself, and the
+    maxima of all earlier ones come from a window over one row per partition.
     """
     ev = (event_data.where((F.col("DTTM") >= ts_literal(start)) & (F.col("DTTM") < ts_literal(end)))
           .select("EVENTID", "DTTM").dropDuplicates(["EVENTID"]))
-    rows = ev.count()
-    cuts = [k * rows_per_block / rows for k in range(1, -(-rows // rows_per_block))] if rows else []
-    borders = sorted(set(ev.approxQuantile("EVENTID", cuts, rows_per_block / rows / 4))) if cuts else []
-    # The borders, one per block, are sorted: a row's block is the number of borders below its id.
-    block = F.size(F.filter(F.lit(borders), lambda b: b < F.col("EVENTID"))) if borders else F.lit(0)
-    ev = ev.withColumn("__block", block)
-    w_in = Window.partitionBy("__block").orderBy("EVENTID").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("__in_block", F.max("DTTM").over(w_in))
-    per_block = ev.groupBy("__block").agg(F.max("DTTM").alias("__block_max"))
-    # One row per block: a bounded table, so a window over all of it is cheap.
-    w_before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select("__block", F.max("__block_max").over(w_before).alias("__before"))
-    ev = ev.join(carried, "__block", "inner")
-    hw = F.greatest(F.col("__in_block"), F.col("__before"))
-    out = ev.select(F.col("EVENTID").alias("event_id"), F.col("DTTM").alias("dttm"), hw.alias("high_water"))
+    ev = with_bucket(ev, "EVENTID", "DTTM")
+    per_bucket = ev.groupBy("__bucket").agg(F.max("DTTM").alias("__last"))
+    w_before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("__bucket", F.max("__last").over(w_before).alias("__before"))
+    w_in = Window.partitionBy("__bucket").orderBy("EVENTID").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.join(carried, "__bucket").withColumn("high_water", F.greatest(F.max("DTTM").over(w_in), "__before"))
     limit = F.expr(f"INTERVAL {int(min_lateness_seconds)} SECONDS")
-    return (out.where(F.col("high_water") > F.col("dttm") + limit)
+    return (ev.select(F.col("EVENTID").alias("event_id"), F.col("DTTM").alias("dttm"), "high_water")
+            .where(F.col("high_water") > F.col("dttm") + limit)
             .withColumn("lateness_seconds", seconds_between(F.col("dttm"), F.col("high_water"))))
 
 

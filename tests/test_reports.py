@@ -1,7 +1,9 @@
 """Reports compared with reference SQL, brute force over collected rows, and each other."""
 
 import collections
+import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -304,6 +306,39 @@ def test_incident_clusters_match_union_find(spark):
     assert max(sizes.values()) > 1
 
 
+def test_links_of_an_event_that_most_incidents_share_are_spread(spark):
+    from nightwatch.plans import clusters
+    links = spark.range(400_000).selectExpr("id AS alarm_id", "IF(id % 10 < 9, 0, id) AS event_id")
+    sizes = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        edges = clusters.shared_event_edges(links)
+        tasks = edges.where("v = 0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t["count"] for t in tasks) == 359_999
+    assert len(tasks) > 3 and max(t["count"] for t in tasks) < 180_000
+
+
+def test_late_events_over_many_partitions_equal_a_running_maximum(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2018, 1, 1)
+    rows = [(i * i, start + dt.timedelta(minutes=i + rng.choice([0, 0, 0, -300, 200]))) for i in range(3000)]
+    high, want = start, {}
+    for i, time in rows:
+        if high - time > dt.timedelta(hours=1):
+            want[i] = high
+        high = max(high, time)
+    df = spark.createDataFrame(rows + rows[:50], "EVENTID long, DTTM timestamp_ntz").repartition(5)
+    got = {r.event_id: r.high_water for r in quality.late_arrivals(df).collect()}
+    assert want and got == want
+
+
 def test_collision_report_finds_colliding_keys(spark):
     from nightwatch.schemas import source_schema
     from tests.conftest import ts
