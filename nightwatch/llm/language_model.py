@@ -33,7 +33,7 @@ SLICE_TEXT = 2 << 20
 TEXT_PER_PARTITION = 6 << 20
 KEY_BITS = 40
 
-SLICES = "slice string, n_words long, docs binary, lengths binary, texts binary"
+SLICES = "slice string, n_words long, docs array<long>, lengths binary, texts binary"
 
 
 def _press(values: np.ndarray) -> bytes:
@@ -53,12 +53,12 @@ def _slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", SLICE_TEXT):
         data, offsets = column_bytes(batch.column("text"))
         words = split_words(data, offsets)
-        ids = np.asarray(batch.column("row"))
-        row = [uuid.uuid4().hex, len(words.row), ids.tobytes(), np.diff(offsets).tobytes(),
+        row = [uuid.uuid4().hex, len(words.row), batch.column("row").to_pylist(), np.diff(offsets).tobytes(),
                zstandard.ZstdCompressor(level=3).compress(data.tobytes())]
         yield pa.RecordBatch.from_pylist([dict(zip(("slice", "n_words", "docs", "lengths", "texts"), row))],
                                          pa.schema([("slice", pa.string()), ("n_words", pa.int64()),
-                                                    *[(c, pa.binary()) for c in ("docs", "lengths", "texts")]]))
+                                                    ("docs", pa.list_(pa.int64())), ("lengths", pa.binary()),
+                                                    ("texts", pa.binary())]))
 
 
 def _words(row: dict) -> Words:
@@ -138,7 +138,7 @@ def _finish(left: pa.Table, right: pa.Table, order: int, partitions: int, total:
         parts = np.asarray(right.column("part"))
         answers = right.column("others").to_pylist()
         others = np.concatenate([_expand(answers[k]) for k in np.argsort(parts)]) if answers else np.zeros(0, np.int64)
-        return pa.table({"row": np.frombuffer(row["docs"], np.int64), "n_words": np.diff(words.row_bounds()),
+        return pa.table({"row": pa.array(row["docs"], pa.int64()), "n_words": np.diff(words.row_bounds()),
                          "log_score": _score(words, grams, others, order, total)})
     return pa.table({"row": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
 
@@ -149,11 +149,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_words``,
     ``log_score`` (natural logarithm, summed over the words) and
     ``mean_log_score``, which is null for texts without words.  Null texts
-    have none.  Copies of a document are other documents and predict it.  Rows
-    without a ``doc_id`` are neither counted nor scored.
+    have none.  Every row is a document of its own: copies predict each other, and
+    rows without a ``doc_id`` are counted and scored like all others.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string").alias("text"))
-    cut = store(rows.where("row is not null").mapInArrow(_slice, SLICES), "slices")
+    cut = store(rows.mapInArrow(_slice, SLICES), "slices")
     size, total = cut.agg(F.sum(F.octet_length("texts")), F.sum("n_words")).first()
     partitions = 1 + 3 * (size or 0) // TEXT_PER_PARTITION
     total = total or 0
