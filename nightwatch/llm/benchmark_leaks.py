@@ -4,7 +4,8 @@ Documents and benchmark items are compared by greedy string tiling: the
 longest stretch of words that both still have unmarked is marked first, then
 the next, until none of the least length is left.  Rolling (Karp-Rabin)
 hashes of that least length find where the two can match at all.  An item
-counts as leaked if the tiles cover most of it.
+counts as leaked if the tiles cover most of it.  Phrases that many items share
+are no reason to compare: a document must also repeat a rarer part of the item.
 
 The benchmark is a query set: it goes to all tasks in blocks of bounded size,
 and documents pass through without a shuffle.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightwatch.llm.words import Words, column_bytes, hasher, slices, split_words, whole_windows, window_hashes
+from nightwatch.llm.words import Words, column_bytes, hasher, ranges, slices, split_words, whole_windows, window_hashes
 
 TILE_WORDS = 5
 MIN_COVERAGE = 0.5
@@ -41,27 +42,48 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 class Benchmark:
-    """Rolling hashes of a block of items, ready to be looked up."""
+    """Rolling hashes of a block of items, and the rarest of them to look items up by."""
 
-    def __init__(self, item_ids: list[int], texts: pa.Array, size: int):
+    def __init__(self, item_ids: list[int], texts: pa.Array, size: int, least: float):
         words = _plain_words(texts)
-        hashes = hasher(0)(words)
         at = np.flatnonzero(whole_windows(words.row, size))
-        keys = window_hashes(hashes, size)[at]
-        order = np.argsort(keys, kind="stable")
-        self.ids, self.size = item_ids, size
-        self.keys, self.item = keys[order], words.row[at][order]
-        self.place = (at - words.row_bounds()[words.row[at]])[order]
+        self.ids, self.size, self.least = item_ids, size, least
         self.lengths = np.diff(words.row_bounds())
+        self.keys, item = window_hashes(hasher(0)(words), size)[at], words.row[at]
+        self.place = at - words.row_bounds()[item]
+        self.first = np.searchsorted(item, np.arange(words.rows + 1))
+        rare = np.flatnonzero(self._rare(item))
+        rare = rare[np.argsort(self.keys[rare], kind="stable")]
+        self.probes, self.probed = self.keys[rare], item[rare]
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[keys & np.uint64((1 << 20) - 1)] = True
+        self.maybe[self.probes & np.uint64((1 << 20) - 1)] = True
+
+    def _rare(self, item: np.ndarray) -> np.ndarray:
+        """Windows of which a document must hold at least one to cover enough of their item.
+
+        The most frequent windows are left out as long as all of them together
+        cover too little of the item to make it a leak.
+        """
+        _, which, counts = np.unique(self.keys, return_inverse=True, return_counts=True)
+        often, rare = counts[which], np.ones(len(item), bool)
+        for level in 2 ** np.arange(int(often.max(initial=1)).bit_length()):
+            common = np.flatnonzero(often > level)
+            reach = np.full(len(common), self.size)
+            same = np.flatnonzero(np.diff(item[common]) == 0)
+            reach[same] = np.minimum(np.diff(self.place[common])[same], self.size)
+            covered = np.bincount(item[common], reach, len(self.lengths))
+            rare[common[(covered < self.least * self.lengths)[item[common]]]] = False
+        return rare
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions in ``keys`` that some item has too."""
+        """Positions in ``keys`` that are a rare window of some item."""
         at = np.flatnonzero(self.maybe[keys & np.uint64((1 << 20) - 1)])
-        hit = np.searchsorted(self.keys, keys[at])
-        return at[(hit < len(self.keys)) & (self.keys[np.minimum(hit, len(self.keys) - 1)] == keys[at])] \
-            if len(self.keys) else at[:0]
+        return at[np.searchsorted(self.probes, keys[at], side="right") > np.searchsorted(self.probes, keys[at])]
+
+    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        """Items that have one of these rare windows."""
+        low, high = np.searchsorted(self.probes, keys), np.searchsorted(self.probes, keys, side="right")
+        return np.unique(self.probed[ranges(low, high - low)])
 
 
 def tile(item: np.ndarray, doc: np.ndarray, length: int, size: int) -> int:
@@ -95,29 +117,29 @@ def tile(item: np.ndarray, doc: np.ndarray, length: int, size: int) -> int:
     return int(in_item.sum())
 
 
-def _leaks(words: Words, bench: Benchmark, least: float) -> list[list[dict]]:
+def _leaks(words: Words, bench: Benchmark) -> list[list[dict]]:
     """Items that each row repeats, with the share of their words covered."""
     out: list[list[dict]] = [[] for _ in range(words.rows)]
-    keys = window_hashes(hasher(0)(words), bench.size)
+    keys, bounds = window_hashes(hasher(0)(words), bench.size), words.row_bounds()
     found = bench.find(keys)
     found = found[whole_windows(words.row, bench.size)[found]]
     heads = np.flatnonzero(np.diff(words.row[found], prepend=-1))
     for at in np.split(found, heads[1:]) if len(found) else []:
         row = words.row[at[0]]
-        low, high = np.searchsorted(bench.keys, keys[at]), np.searchsorted(bench.keys, keys[at], side="right")
-        hits = np.concatenate([np.arange(a, b) for a, b in zip(low.tolist(), high.tolist())])
-        place = np.repeat(at - at[0], high - low)
-        order = np.argsort(bench.item[hits], kind="stable")
-        item = bench.item[hits][order]
-        for part in np.split(order, np.flatnonzero(np.diff(item)) + 1):
-            k = int(bench.item[hits[part[0]]])
-            windows = np.unique(bench.place[hits[part]])
+        own = keys[bounds[row]:bounds[row + 1] - bench.size + 1]
+        order = np.argsort(own, kind="stable")
+        own = own[order]
+        for k in bench.candidates(np.unique(keys[at])).tolist():
+            windows, place = (x[bench.first[k]:bench.first[k + 1]] for x in (bench.keys, bench.place))
+            low = np.searchsorted(own, windows)
+            times = np.searchsorted(own, windows, side="right") - low
             # Tiles cannot cover more than the shared windows do.
-            reach = bench.size + int(np.minimum(np.diff(windows), bench.size).sum())
-            if reach >= least * bench.lengths[k]:
-                covered = tile(bench.place[hits[part]], place[part], int(bench.lengths[k]), bench.size)
-                if covered >= least * bench.lengths[k]:
-                    out[row].append({"item_id": bench.ids[k], "coverage": covered / int(bench.lengths[k])})
+            reach = bench.size + int(np.minimum(np.diff(place[times > 0]), bench.size).sum())
+            length = int(bench.lengths[k])
+            if reach >= bench.least * length:
+                covered = tile(np.repeat(place, times), order[ranges(low, times)], length, bench.size)
+                if covered >= bench.least * length:
+                    out[row].append({"item_id": bench.ids[k], "coverage": covered / length})
     return out
 
 
@@ -139,15 +161,15 @@ def mark_leaks(docs: DataFrame, items: DataFrame, size: int = TILE_WORDS, least:
     schema = out.schema
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        sent = spark.sparkContext.broadcast(Benchmark([r.item_id for r in rows], pa.array([r.text for r in rows], pa.string()), size))
-        out = out.mapInArrow(_marker(sent, least), schema)
+        sent = spark.sparkContext.broadcast(Benchmark([r.item_id for r in rows], pa.array([r.text for r in rows], pa.string()), size, least))
+        out = out.mapInArrow(_marker(sent), schema)
     return out.drop("text")
 
 
-def _marker(sent, least: float):
+def _marker(sent):
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = _leaks(_plain_words(batch.column("text")), sent.value, least)
+            found = _leaks(_plain_words(batch.column("text")), sent.value)
             leaks = batch.column("leaks")
             if any(found):
                 leaks = pa.array([a + b for a, b in zip(leaks.to_pylist(), found)], leaks.type)

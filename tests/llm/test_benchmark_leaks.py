@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from nightwatch.llm.benchmark_leaks import mark_leaks, tile
+from nightwatch.llm.benchmark_leaks import Benchmark, mark_leaks, tile
 
 
 def plain_tiling(item, doc, size):
@@ -46,3 +47,30 @@ def test_whole_and_reordered_items_are_found(spark):
     assert got == {1: both, 2: both, 3: [], 4: [], 5: [], 6: [], None: both}
     assert mark_leaks(df.limit(0), items).collect() == []
     assert all(r.leaks == [] for r in mark_leaks(df, items.limit(0)).collect())
+
+
+def test_items_with_shared_phrases_equal_a_comparison_of_all_pairs(spark):
+    """Made-up items start with one of two stock phrases; documents repeat pieces of them."""
+    rng = random.Random(4)
+    stock = [[f"s{i}" for i in range(a, a + 8)] for a in (0, 5)]
+    items = [rng.choice(stock) + [f"w{rng.randrange(300)}" for _ in range(rng.choice([0, 3, 7, 9, 20]))] for _ in range(60)]
+    docs = [rng.choice(stock) + ["x"] for _ in range(10)]
+    for _ in range(60):
+        item = rng.choice(items)
+        cut, start = rng.randrange(len(item)), rng.randrange(len(item))
+        docs.append(["y"] * rng.randrange(3) + item[cut:] + ["z"] + item[:cut] + ["z"] + rng.choice(items)[start:])
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {r.document.doc_id: {x.item_id: x.coverage for x in r.leaks} for r in mark_leaks(df, rows).collect()}
+    want = {}
+    for i, doc in enumerate(docs):
+        shares = {k: plain_tiling(item, doc, 5) / len(item) for k, item in enumerate(items)}
+        want[i] = {k: share for k, share in shares.items() if share >= 0.5}
+    assert got == want and any(want.values())
+
+
+def test_phrase_shared_by_all_items_is_not_looked_up():
+    texts = [" ".join(["answer the following question with one word", *(f"w{i}x{k}" for k in range(20))]) for i in range(500)]
+    bench = Benchmark(list(range(500)), pa.array(texts), 5, 0.5)
+    assert np.bincount(bench.probed).tolist() == [20] * 500
+    assert len(np.unique(bench.probes)) == len(bench.probes)
