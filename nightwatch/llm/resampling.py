@@ -23,8 +23,8 @@ FEATURES = 10_000
 ORDERS = (1, 2)
 # The target model is fitted on at most this many labelled documents.
 MAX_TARGET_DOCUMENTS = 50_000
-# Ratios are averaged over a text's n-grams and count as those of this many,
-# so that a long text is not drawn or dropped for its length.
+# A text's ratio counts in full up to this many n-grams; that of a longer text
+# is scaled down to them, so that it is not drawn or dropped for its length.
 COUNTED_GRAMS = 100
 BINS = 4096
 
@@ -51,16 +51,19 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _weigh(batches: Iterable[pa.RecordBatch], ratio: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Mean log ratio of every document's n-grams; null without words."""
+    """Mean log ratio and number of every document's n-grams; the mean is null without words."""
     for batch in slices(batches, "text"):
         row, feature = _features(split_words(*column_bytes(batch.column("text"))))
         count = np.bincount(row, minlength=batch.num_rows)
         mean = np.bincount(row, ratio[feature], batch.num_rows) / np.maximum(count, 1)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(mean, mask=count == 0)], ["doc_id", "log_ratio"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(mean, mask=count == 0), pa.array(count)],
+                                         ["doc_id", "log_ratio", "n_grams"])
 
 
 def log_ratios(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """``doc_id`` and mean ``log_ratio`` of target to raw likelihood for every row of ``docs``.
+    """``doc_id``, mean ``log_ratio`` of target to raw likelihood and ``n_grams`` for every row of ``docs``.
+
+    Their product is the ratio of the whole text.
 
     ``targets`` lists the ``doc_id`` of known good documents, of which a
     bounded sample is used.  Every document counts in the raw model.
@@ -73,7 +76,7 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).orderBy("feature").collect()
     raw, target = (np.array([r[c] for r in counts] or np.zeros(FEATURES), float) + 1 for c in ("raw", "target"))
     ratio = np.log(target / target.sum()) - np.log(raw / raw.sum())
-    return texts.mapInArrow(lambda batches: _weigh(batches, ratio), "doc_id long, log_ratio double")
+    return texts.mapInArrow(lambda batches: _weigh(batches, ratio), "doc_id long, log_ratio double, n_grams long")
 
 
 def largest(rows: DataFrame, column: str, count: int) -> DataFrame:
@@ -106,13 +109,13 @@ def largest(rows: DataFrame, column: str, count: int) -> DataFrame:
 def resample(docs: DataFrame, targets: DataFrame, share: float = 1.0, seed: int = 0) -> DataFrame:
     """Draw the given share of the documents that have words.
 
-    Returns ``doc_id``, ``log_ratio`` and the ``draw`` it was selected by.
+    Returns ``doc_id``, ``log_ratio``, ``n_grams`` and the ``draw`` it was selected by.
     Null texts and texts without words are never drawn; repeated rows are
     drawn together.
     """
     ratios = log_ratios(docs, targets).where("log_ratio is not null")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / float(2**52)
-    drawn = store(ratios.withColumn("draw", F.col("log_ratio") * COUNTED_GRAMS - F.log(-F.log(uniform))), "draws")
+    drawn = store(ratios.withColumn("draw", F.col("log_ratio") * F.least("n_grams", F.lit(COUNTED_GRAMS)) - F.log(-F.log(uniform))), "draws")
     return largest(drawn, "draw", round(share * drawn.count()))
 
 

@@ -1,9 +1,12 @@
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
 from nightwatch.llm import resampling
+from nightwatch.llm.words import WORD_PATTERN
 
 
 def labelled_texts(count=600):
@@ -29,6 +32,37 @@ def test_held_out_documents_are_told_apart(spark):
     assert resampling.resample(docs, targets.limit(0), share=1).count() == 600
 
 
+def test_ratios_equal_two_models_counted_by_hand(spark):
+    """Few enough distinct n-grams that none share a feature."""
+    rng = random.Random(6)
+    texts = [(i, " ".join(rng.choice("abcde") for _ in range(rng.choice([1, 2, 30, 400])))) for i in range(60)]
+    rows = texts + texts[:5] + [(None, "a b c"), (70, None), (71, "\n")]
+    grams = []
+    for _, text in rows:
+        words = re.findall(WORD_PATTERN, text or "")
+        grams.append(Counter([(w,) for w in words] + list(zip(words, words[1:]))))
+    raw = sum(grams, Counter())
+    target = sum((g for (i, _), g in zip(rows, grams) if i is not None and i < 20), Counter())
+    chance = lambda model, gram: (model[gram] + 1) / (sum(model.values()) + resampling.FEATURES)
+    want = [(i, sum(n * math.log(chance(target, x) / chance(raw, x)) for x, n in g.items()) if g else None)
+            for (i, _), g in zip(rows, grams)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = resampling.log_ratios(docs, docs.where("doc_id < 20")).selectExpr("doc_id", "log_ratio * n_grams").collect()
+    place = lambda r: (r[0] is None, r[0] or 0, r[1] or 0)
+    got, want = sorted(map(tuple, got), key=place), sorted(want, key=place)
+    assert [r[0] for r in got] == [r[0] for r in want]
+    assert all(g == w if w is None else math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9) for (_, g), (_, w) in zip(got, want))
+
+
+def test_short_texts_count_for_no_more_than_their_own_words(spark):
+    docs = spark.createDataFrame(labelled_texts(200) + [(900, "b1"), (901, "b1 b2")], "doc_id long, text string")
+    rows = resampling.resample(docs, docs.where("doc_id % 4 > 0 and doc_id < 200"), share=1).collect()
+    again = {r.doc_id: r for r in rows}
+    noise = {i: r.draw - r.log_ratio * min(r.n_grams, 100) for i, r in again.items()}
+    assert again[900].n_grams == 1 and again[901].n_grams == 3 and len(rows) == 202
+    assert again[900].log_ratio < 0 and all(-3 < x < 15 for x in noise.values())
+
+
 @pytest.mark.parametrize("junk", [0, 2, 5])
 def test_sample_is_as_large_as_the_labelled_share_of_good_documents(spark, tmp_path, junk):
     """Of ten documents so many are junk; half of all are labelled."""
