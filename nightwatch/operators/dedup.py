@@ -1,4 +1,4 @@
-"""Versioned deduplication: keep the newest copy of every key."""
+"""Deduplication: one row per id, or the newest copy of every key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightwatch.operators.joins import shuffle_tasks
+
+
+def one_per_id(df: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, an id that few rows share.
+
+    Hardly any rows could be combined before the shuffle, and trying would
+    keep all ids of a file split in memory.  Large inputs are therefore dealt
+    by id first, over tasks of bounded size.
+    """
+    tasks = shuffle_tasks(df)
+    return (df.repartition(tasks, key) if tasks else df).dropDuplicates([key])
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """One row per key: the one with the greatest ``version``.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A side is broadcast if Spark estimates its plan at no more bytes than this.
 BROADCAST_MAX_BYTES = 16 << 20
+# Bytes of source files behind the rows that one task of a large shuffle holds in memory.
+SHUFFLE_TASK_BYTES = 8 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,6 +23,19 @@ def input_bytes(df: DataFrame) -> int:
     return sum(s for s in sizes if s < 1 << 62)
 
 
+def shuffle_tasks(df: DataFrame) -> int | None:
+    """Tasks for a shuffle of ``df``, at least one per ``SHUFFLE_TASK_BYTES`` it reads, so that none grows with the input.
+
+    ``None`` for inputs of at most that size per core, which Spark cuts into
+    small tasks by itself.
+    """
+    spark = df.sparkSession
+    needed = -(-input_bytes(df) // SHUFFLE_TASK_BYTES)
+    if needed <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only if its estimated size is small.
 

@@ -17,6 +17,7 @@ from nightwatch.functions.conform import (DEFAULT_CUTOFF, decode_flag, load_time
                                           parse_number, since, whole_in_range, whole_second)
 from nightwatch.functions.keys import pseudonymize
 from nightwatch.functions.names import with_masked_name
+from nightwatch.operators.dedup import one_per_id
 from nightwatch.operators.joins import (bound_links, broadcast_if_small, code_lookup, flag_existing,
                                         left_lookup, min_key)
 from nightwatch.operators.validate import Check, guard, is_null, out_of_range
@@ -157,11 +158,10 @@ def prepare_events(event_data: DataFrame, cutoff: str | dt.datetime = DEFAULT_CU
     """Kept events, one row per id, before the orphan flag: cutoff, hash, whole seconds.
 
     The cutoff is a plain comparison, so it reaches the Parquet scan.  Copies
-    of an id are identical, so keeping any one of them is exact; the
-    de-duplication combines map-side before its shuffle on the id.
+    of an id are identical, so keeping any one of them is exact.
     """
     ev = guard(event_data.where(since(F.col("DTTM"), cutoff)), event_checks())
-    ev = ev.dropDuplicates(["EVENTID"])
+    ev = one_per_id(ev, "EVENTID")
     dttm = whole_second(F.col("DTTM"))
     return ev.select(
         F.col("EVENTID").alias("event_id"),

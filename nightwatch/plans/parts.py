@@ -41,7 +41,7 @@ GRACE_SECONDS = 24 * 3600
 # A lock older than this was left by a job that died.
 LOCK_EXPIRY_SECONDS = 6 * 3600
 # Bytes of source data each write task aims for.
-TASK_BYTES = 256 << 20
+TASK_BYTES = 32 << 20
 
 
 class Part(NamedTuple):

@@ -6,11 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from nightwatch.operators import joins
 from nightwatch.operators.buckets import number_runs, with_previous_time
 from nightwatch.operators.components import connected_components
 from nightwatch.operators.stats import nearest_rank
 from nightwatch.operators.validate import Check, count_violations, guard
 from nightwatch.plans.activity import longest_silence
+from nightwatch.plans.builds import prepare_events
 from nightwatch.plans.quality import late_arrivals
 from nightwatch.schemas import source_schema
 
@@ -71,6 +73,24 @@ def test_previous_time_and_longest_silence(spark):
         assert got[key] == (len(times), int(best), start)
 
 
+def most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def large_events(spark, tmp_path, monkeypatch):
+    """Stored events of a few objects, treated as an input of 40 tasks."""
+    rows = [(i, t, 1 if key == "hot" else ord(key), 1, 5) for i, (key, t) in enumerate(timeline(seed=5, n=6000))]
+    spark.createDataFrame(rows, source_schema("event_data")).coalesce(1).write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    monkeypatch.setattr(joins, "SHUFFLE_TASK_BYTES", joins.input_bytes(events) // 40)
+    return events, rows
+
+
+def test_large_inputs_are_dealt_by_id_over_more_tasks(large_events):
+    assert most_rows_in_a_task(prepare_events(large_events[0])) < 300
+
+
 def test_late_arrivals_with_many_blocks(spark):
     rnd = random.Random(11)
     base = dt.datetime(2018, 6, 1)
