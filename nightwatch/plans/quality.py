@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.conform import (DEFAULT_CUTOFF, month_key, parse_number, since, ts_literal,
                                           whole_in_range)
-from nightwatch.operators.buckets import with_bucket
-from nightwatch.operators.joins import broadcast_if_small
+from nightwatch.operators.buckets import gather_buckets, with_bucket
+from nightwatch.operators.dedup import one_per_id
+from nightwatch.operators.joins import broadcast_if_small, shuffle_tasks
 from nightwatch.operators.stats import seconds_between
 from nightwatch.operators.validate import count_violations
 from nightwatch.plans import builds
@@ -81,22 +82,25 @@ SELECT 'alarm_event', EVENTID, ALARMID, count(*), true FROM alarm_event GROUP BY
 
 
 def late_arrivals(event_data: DataFrame, start: str = "2016-01-01 00:00:00", end: str = "2021-01-01 00:00:00",
-                  min_lateness_seconds: int = 3600) -> DataFrame:
+                  min_lateness_seconds: int = 3600, rows_per_block: int | None = None) -> DataFrame:
     """Events whose time lies well behind the latest time of events that arrived before them.
 
     The high-water mark is a running maximum in id order, computed in two
     levels so that no task sees the whole table: rows are stored in range
     partitions of the id, each takes a running max inside itself, and the
     maxima of all earlier ones come from a window over one row per partition.
+    Their number follows the size of the input, or ``rows_per_block`` if given.
     """
     ev = (event_data.where((F.col("DTTM") >= ts_literal(start)) & (F.col("DTTM") < ts_literal(end)))
-          .select("EVENTID", "DTTM").dropDuplicates(["EVENTID"]))
-    ev = with_bucket(ev, "EVENTID", "DTTM")
+          .select("EVENTID", "DTTM"))
+    ev = one_per_id(ev, "EVENTID")
+    tasks = max(1, -(-ev.count() // rows_per_block)) if rows_per_block else shuffle_tasks(ev)
+    ev = with_bucket(ev, "EVENTID", "DTTM", tasks=tasks)
     per_bucket = ev.groupBy("__bucket").agg(F.max("DTTM").alias("__last"))
     w_before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("__bucket", F.max("__last").over(w_before).alias("__before"))
     w_in = Window.partitionBy("__bucket").orderBy("EVENTID").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.join(carried, "__bucket").withColumn("high_water", F.greatest(F.max("DTTM").over(w_in), "__before"))
+    ev = gather_buckets(ev.join(F.broadcast(carried), "__bucket"), tasks).withColumn("high_water", F.greatest(F.max("DTTM").over(w_in), "__before"))
     limit = F.expr(f"INTERVAL {int(min_lateness_seconds)} SECONDS")
     return (ev.select(F.col("EVENTID").alias("event_id"), F.col("DTTM").alias("dttm"), "high_water")
             .where(F.col("high_water") > F.col("dttm") + limit)

@@ -91,6 +91,17 @@ def test_large_inputs_are_dealt_by_id_over_more_tasks(large_events):
     assert most_rows_in_a_task(prepare_events(large_events[0])) < 300
 
 
+def test_large_timelines_have_more_tasks(large_events):
+    events, rows = large_events
+    assert most_rows_in_a_task(with_previous_time(events, "GRP", "DTTM")) < 600
+    runs = number_runs(events, "GRP", "DTTM", 300)
+    assert most_rows_in_a_task(runs) < 600
+    got = {}
+    for r in runs.groupBy("GRP", "run_no").agg(F.min("DTTM"), F.max("DTTM"), F.count(F.lit(1))).collect():
+        got.setdefault(r.GRP, []).append(tuple(r)[2:])
+    assert {k: sorted(v) for k, v in got.items()} == brute_runs([(r[2], r[1]) for r in rows], 300)
+
+
 def test_late_arrivals_with_many_blocks(spark):
     rnd = random.Random(11)
     base = dt.datetime(2018, 6, 1)
