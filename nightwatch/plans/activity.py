@@ -77,14 +77,11 @@ def longest_silence(events: DataFrame) -> DataFrame:
     """
     ev = with_previous_time(events.where(~is_marker(F.col("object_id_anon"))).select("object_id_anon", "dttm"),
                             "object_id_anon", "dttm")
-    gaps = ev.where(F.col("__prev").isNotNull()).select(
-        "object_id_anon", seconds_between(F.col("__prev"), F.col("dttm")).alias("gap"),
-        F.col("__prev").alias("gap_start"), F.col("dttm").alias("gap_end"))
-    best = gaps.groupBy("object_id_anon").agg(
-        F.min(F.struct((-F.col("gap")).alias("neg"), "gap_start", "gap_end")).alias("__b"))
-    counts = events.where(~is_marker(F.col("object_id_anon"))).groupBy("object_id_anon").agg(
-        F.count(F.lit(1)).alias("events"))
-    return best.join(counts, "object_id_anon").select(
+    gap = F.struct((-seconds_between(F.col("__prev"), F.col("dttm"))).alias("neg"),
+                   F.col("__prev").alias("gap_start"), F.col("dttm").alias("gap_end"))
+    best = ev.groupBy("object_id_anon").agg(F.min(F.when(F.col("__prev").isNotNull(), gap)).alias("__b"),
+                                            F.count(F.lit(1)).alias("events"))
+    return best.where(F.col("__b").isNotNull()).select(
         "object_id_anon", "events", (-F.col("__b.neg")).alias("max_gap_seconds"),
         F.col("__b.gap_start").alias("gap_start"), F.col("__b.gap_end").alias("gap_end"))
 

@@ -102,6 +102,11 @@ def test_large_timelines_have_more_tasks(large_events):
     assert {k: sorted(v) for k, v in got.items()} == brute_runs([(r[2], r[1]) for r in rows], 300)
 
 
+def test_longest_silence_reads_its_events_once(large_events):
+    events = large_events[0].withColumn("object_id_anon", F.col("GRP").cast("string")).withColumnRenamed("DTTM", "dttm")
+    assert not set(longest_silence(events).inputFiles()) & set(events.inputFiles())
+
+
 def test_late_arrivals_with_many_blocks(spark):
     rnd = random.Random(11)
     base = dt.datetime(2018, 6, 1)
